@@ -48,6 +48,18 @@ class StoredMarts:
         self.fuel_mix = DatedTable(folder / "fuel_mix", FUEL_MIX, "period_utc", order)
         self._marts = (_Mart(self.hourly, hourly_intensity), _Mart(self.fuel_mix, fuel_mix))
 
+    def by_name(self) -> dict[str, DatedTable]:
+        """The table behind each published mart.
+
+        `daily_rollup` has the hourly rows too: the dashboards that read it group by day
+        themselves. `analytics.rollups.daily_intensity` is the rollup with one row per day.
+        """
+        return {
+            "hourly_intensity": self.hourly,
+            "daily_rollup": self.hourly,
+            "fuel_mix": self.fuel_mix,
+        }
+
     def refresh(self, source: Source, factors: DataFrame) -> None:
         """Make both marts equal to a full rebuild from `source`.
 

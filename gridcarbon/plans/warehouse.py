@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcarbon.functions.time import utc_now
 from gridcarbon.plans.stored_marts import StoredMarts
 from gridcarbon.scratch import scratch_folder
+from gridcarbon.session import direct_listing
 from gridcarbon.sources.archive import PageArchive, PullArchive
 from gridcarbon.sources.folder import Folder
 from gridcarbon.sources.parquet import ParquetTable
@@ -51,15 +52,11 @@ class Warehouse:
         schema, view = self.schema_prefix + layer, self.view_name(layer, model)
         location = f"{self.folder.uri}/schemas/{layer}"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        with direct_listing(self.spark):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
 
     def publish_marts(self) -> None:
-        """Point the views of the marts at their current versions.
-
-        `daily_rollup` has the hourly rows too: dashboards that read it do their own grouping
-        by day. `analytics.rollups.daily_intensity` is the rollup with one row per day.
-        """
-        hourly = self.publish("marts", "hourly_intensity", self.marts.hourly.snapshot().sql())
-        self.publish("marts", "daily_rollup", f"SELECT * FROM {hourly}")
-        self.publish("marts", "fuel_mix", self.marts.fuel_mix.snapshot().sql())
+        """Point the views of the marts at their current versions."""
+        for name, table in self.marts.by_name().items():
+            self.publish("marts", name, table.snapshot().sql())

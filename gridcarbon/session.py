@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -18,9 +19,16 @@ DEFAULT_SETTINGS = {
     # Readings compress about twentyfold, so even a small Parquet file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One refresh runs more stages than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_DIRECT_LISTING_LIMIT = 256
+_listing_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,3 +60,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def direct_listing(spark: SparkSession) -> Iterator[None]:
+    """Within a block, list a few months of date folders without starting a Spark job for it.
+
+    Spark starts one from 33 folders on, which takes longer than the listing. A limit that the
+    session sets itself is respected.
+    """
+    with _listing_lock:
+        if spark.conf.get(_LISTING_SETTING, None):
+            yield
+            return
+        spark.conf.set(_LISTING_SETTING, _DIRECT_LISTING_LIMIT)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_SETTING)

@@ -10,13 +10,20 @@ from pyspark.sql.types import ArrayType, StructType
 
 from gridcarbon.functions.time import day_of, run_stamp
 from gridcarbon.schemas import FIELDS, INT, LONG, TEXT, UTC_TIME, schema_of
+from gridcarbon.session import direct_listing
 from gridcarbon.sources.envelopes import RECORDS, RESPONSE, as_response
 from gridcarbon.sources.folder import Folder
 
-ENVELOPE_RECORDS = 5000
+ENVELOPE_RECORDS = 1000
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = {**_JSON_OPTIONS, "mode": "FAILFAST", "ignoreCorruptFiles": "false"}
+_WRITE_OPTIONS = {
+    **_JSON_OPTIONS,
+    "ignoreNullFields": "false",
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+}
 
 
 class DamagedArchiveError(RuntimeError):
@@ -43,7 +50,8 @@ class _Archive:
         if folders:
             reader = reader.option("basePath", self.folder.uri)
         paths = [f"{self.folder.uri}/{name}" for name in folders]
-        return reader.load(paths, **_READ_OPTIONS)
+        with direct_listing(self.folder.spark):
+            return reader.load(paths, **_READ_OPTIONS)
 
     def _values(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.names(f"{self.partition}=*")]
@@ -58,8 +66,8 @@ class _Archive:
 
     def _append(self, envelopes: DataFrame) -> None:
         laid_out = envelopes.select(*self.schema.names).hint("rebalance", self.partition)
-        writer = laid_out.write.partitionBy(self.partition).options(**_JSON_OPTIONS)
-        writer.json(self.folder.uri, mode="append", compression="gzip", ignoreNullFields=False)
+        writer = laid_out.write.partitionBy(self.partition).options(**_WRITE_OPTIONS)
+        writer.json(self.folder.uri, mode="append")
 
 
 class PullArchive(_Archive):

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from gridcarbon.functions.columns import as_column
 from gridcarbon.functions.time import day_of
 from gridcarbon.schemas import DATE, TEXT
+from gridcarbon.session import direct_listing
 from gridcarbon.sources.folder import Folder
 
 
@@ -103,7 +104,10 @@ class Snapshot:
         schema = StructType(list(table.schema)).add("load", TEXT).add(table.date_column, DATE)
         paths = [f"{self._data}/{part}" for part in sorted(self._parts_of(dates))]
         reader = spark.read.schema(schema).format("parquet")
-        return (reader.option("basePath", self._data) if paths else reader).load(paths).drop("load")
+        if paths:
+            reader = reader.option("basePath", self._data)
+        with direct_listing(spark):
+            return reader.load(paths).drop("load")
 
     def sql(self) -> str:
         """A query for this version's rows, for use in a catalog view."""

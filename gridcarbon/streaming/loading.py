@@ -13,7 +13,7 @@ from gridcarbon.streaming.runner import saving_progress
 
 @dataclass(frozen=True)
 class StreamingLoad:
-    """Upserts each batch and, given `factors`, refreshes the marts for the dates it touched.
+    """Upserts each batch and, given `factors`, republishes the marts for the dates it touched.
 
     There is no watermark: a revision may come weeks late and must replace the first value, not
     be dropped as its duplicate. The table is the state, and as it keeps the latest record of
@@ -45,3 +45,4 @@ class StreamingLoad:
         stored = self.warehouse.readings.upsert(records)
         if self.factors is not None:
             self.warehouse.marts.refresh(stored, self.factors)
+            self.warehouse.publish_marts()

@@ -4,9 +4,7 @@ That state grows with the number of series and not with time, so no watermark ha
 and no late record is dropped. Both jobs take maxima, which ignore order and repeats.
 """
 
-from abc import ABC, abstractmethod
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,55 +40,34 @@ _SILENT = schema_of(
 )
 
 
-class _SeriesView(ABC):
-    """Aggregates valid records by series, leaving out those dated after their own pull."""
-
-    table: DatedTable
-
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        reported = valid_records(stream).where(F.col("period") <= F.col("pulled_at"))
-        state = reported.groupBy(*SERIES).agg(*self._aggregates())
-        writer = saving_progress(state, self.table.folder).outputMode("complete")
-        return [writer.foreachBatch(self._publish)]
-
-    def _publish(self, state: DataFrame, _batch_id: int) -> None:
-        with cached(state) as series:
-            self.table.snapshot().replace(self._view_of(series))
-
-    @abstractmethod
-    def _aggregates(self) -> list[Column]: ...
-
-    @abstractmethod
-    def _view_of(self, series: DataFrame) -> DataFrame: ...
-
-
-class CurrentIntensity(_SeriesView):
+class CurrentIntensity:
     """Each operator's intensity in its newest hour, from the fuels reported for it so far."""
 
     def __init__(self, folder: Folder, factors: DataFrame):
         self.table = DatedTable(folder, _CURRENT, "updated_at", ["respondent"], "updated_on")
         self._factors = factors
 
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        newest = F.max(F.struct("period", "pulled_at", "record_id", "type_name", "value"))
+        writer = _by_series(stream, self.table.folder, newest.alias("newest"))
+        return [writer.foreachBatch(self._publish)]
+
     def result(self) -> DataFrame:
         return self.table.read().select(*_CURRENT.names)
 
-    def _aggregates(self) -> list[Column]:
-        record = F.struct("period", "pulled_at", "record_id", "type_name", "value")
-        return [F.max(record).alias("newest")]
-
-    def _view_of(self, series: DataFrame) -> DataFrame:
-        readings = series.select("respondent", "newest.*")
-        rated = with_factor(readings.withColumnRenamed("type_name", "fuel_type_name"), self._factors)
+    def _publish(self, series: DataFrame, _batch_id: int) -> None:
+        readings = series.selectExpr("respondent", "newest.*", "newest.type_name AS fuel_type_name")
+        rated = with_factor(readings, self._factors)
         last_hours = rated.groupBy("respondent", F.col("period").alias("period_utc")).agg(
             F.count("*").alias("fuels"),
             *totals_and_intensity(co2_grams("value", FACTOR), "value"),
             F.max("pulled_at").alias("updated_at"),
         )
-        newest = F.max_by(F.struct(*last_hours.columns), "period_utc").alias("hour")
-        return last_hours.groupBy("respondent").agg(newest).select("hour.*")
+        newest = F.max_by(F.struct(*_CURRENT.names), "period_utc").alias("hour")
+        self.table.snapshot().replace(last_hours.groupBy("respondent").agg(newest).select("hour.*"))
 
 
-class SilentSeries(_SeriesView):
+class SilentSeries:
     """The series whose newest hour is too far behind the feed's newest pull.
 
     The feed is its own clock, so an outage of the whole feed does not flag every series.
@@ -100,13 +77,26 @@ class SilentSeries(_SeriesView):
         self.table = DatedTable(folder, _SILENT, "clock", SERIES, "clock_date")
         self._max_silence_hours = max_silence_hours
 
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        newest = F.max("period").alias("last_period"), F.max("pulled_at").alias("last_pulled_at")
+        return [_by_series(stream, self.table.folder, *newest).foreachBatch(self._publish)]
+
     def result(self) -> DataFrame:
         return self.table.read().select(*SERIES, "last_period", "silent_hours")
 
-    def _aggregates(self) -> list[Column]:
-        return [F.max("period").alias("last_period"), F.max("pulled_at").alias("last_pulled_at")]
-
-    def _view_of(self, series: DataFrame) -> DataFrame:
-        timed = series.withColumn("clock", series.agg(F.max("last_pulled_at")).scalar())
-        silent = timed.where(F.col("last_period") + hours(self._max_silence_hours) < F.col("clock"))
-        return silent.withColumn("silent_hours", whole_hours_between("last_period", "clock"))
+    def _publish(self, series: DataFrame, _batch_id: int) -> None:
+        last, clock = F.col("last_period"), F.col("clock")
+        with cached(series):
+            silent = (
+                series.withColumn("clock", series.agg(F.max("last_pulled_at")).scalar())
+                .where(last + hours(self._max_silence_hours) < clock)
+                .withColumn("silent_hours", whole_hours_between(last, clock))
+            )
+            self.table.snapshot().replace(silent)
+
+
+def _by_series(feed: DataFrame, folder: Folder, *aggregates: Column) -> DataStreamWriter:
+    """A writer of every series' aggregates, over the valid records not dated after their pull."""
+    reported = valid_records(feed).where(F.col("period") <= F.col("pulled_at"))
+    state = reported.groupBy(*SERIES).agg(*aggregates)
+    return saving_progress(state, folder).outputMode("complete")
