@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcarbon.functions.measures import ratio
+from gridcarbon.functions.measures import comparable, ratio
 from gridcarbon.functions.time import day_of
 from gridcarbon.scratch import materialize
 
@@ -29,17 +29,12 @@ def cluster_fuel_mixes(readings: DataFrame, clusters: int = 6, seed: int = 1) ->
         )
     )
     codes = days.select(F.explode("fuels.fueltype")).distinct().take(MAX_DIMENSIONS + 1)
-    if codes:
-        mixes = days.withColumn("features", _shares(sorted(code for (code,) in codes)))
-        learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
-        labelled = learner.fit(mixes).transform(mixes)
-    else:
-        labelled = days.withColumn("cluster", F.lit(0))
-    return labelled.select("respondent", "day", "leading_fuel", "cluster")
+    mixes = days.withColumn("shares", _shares(sorted(code for (code,) in codes)))
+    return _label(mixes, clusters, seed).select("respondent", "day", "leading_fuel", "cluster")
 
 
 def _shares(codes: list[str]) -> Column:
-    """A day's shares as a vector: one place per fuel code or, if they are too many, by hash."""
+    """A day's shares as an array: one place per fuel code or, if they are too many, by hash."""
     size = min(len(codes), MAX_DIMENSIONS)
 
     def place_of(code: Column) -> Column:
@@ -48,8 +43,21 @@ def _shares(codes: list[str]) -> Column:
         return F.array_position(F.lit(codes), code)
 
     def add(shares: Column, fuel: Column) -> Column:
-        place, share = place_of(fuel["fueltype"]), ratio(fuel["generation"], "total")
+        place, share = place_of(fuel["fueltype"]), comparable(ratio(fuel["generation"], "total"))
         changed = F.array(F.element_at(shares, place.cast("int")) + share)
         return F.concat(F.slice(shares, 1, place - 1), changed, F.slice(shares, place + 1, size))
 
-    return array_to_vector(F.aggregate("fuels", F.array_repeat(F.lit(0.0), size), add))
+    return F.aggregate(F.sort_array("fuels"), F.array_repeat(F.lit(0.0), size), add)
+
+
+def _label(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add `cluster`, learned from the distinct mixes weighted by their number of days."""
+    distinct = materialize(mixes.groupBy("shares").count())
+    # KMeans fails unless its seeding finds k different points. Each step finds at least one.
+    k = len(distinct.take(clusters))
+    if k < 2:
+        return mixes.withColumn("cluster", F.lit(0))
+    learner = KMeans(k=k, initSteps=k - 1, seed=seed, maxIter=50, tol=1e-3, weightCol="count")
+    features = array_to_vector("shares")
+    model = learner.fit(distinct.withColumn("features", features)).setPredictionCol("cluster")
+    return model.transform(mixes.withColumn("features", features))
