@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.time import MICROS_PER_HOUR, epoch_micros, hours
 from gridcarbon.operators.as_of import join_as_of, versions_in_force
+from gridcarbon.operators.joins import broadcast_if_small
 from gridcarbon.schemas import INTENSITY
 from gridcarbon.scratch import materialize
 
@@ -18,9 +19,8 @@ def intensity_at_plug_in(
     sessions: DataFrame, generating_hours: DataFrame, stale_after_hours: int = 24
 ) -> DataFrame:
     """The latest hour that had ended when each session began, and whether it was stale by then."""
-    known = materialize(generating_hours.select("respondent", "period_utc", INTENSITY))
-    ended_at = F.col("period_utc") + hours(1)
-    versions = versions_in_force(known, "respondent", ended_at, F.struct("period_utc", INTENSITY))
+    hour, ended_at = F.struct("period_utc", INTENSITY), F.col("period_utc") + hours(1)
+    versions = versions_in_force(generating_hours, "respondent", ended_at, hour)
     starts = sessions.select("session_id", "respondent", "plugged_at").distinct()
     is_stale = F.col("hour.period_utc") + hours(stale_after_hours) < F.col("plugged_at")
     found = join_as_of(starts, versions, "respondent", "plugged_at", "hour")
@@ -101,10 +101,12 @@ def _hours_of_stay(sessions: DataFrame, generating_hours: DataFrame, how: str) -
         F.col("max_kw").cast("double"),
     ).distinct()
 
-    earliest, latest = F.greatest(start - MICROS_PER_HOUR, "first_start"), F.least(end, "last_start")
+    earliest = F.greatest(start - MICROS_PER_HOUR, "first_start")
+    latest = F.least(end, "last_start")
     has_data = F.col("first_start").isNotNull() & (earliest <= latest)
     slots = F.when(has_data, F.sequence(_slot(earliest), _slot(latest)))
-    slotted = stays.join(spans, "respondent", how).withColumn("slot", F.explode_outer(slots))
+    spanned = stays.join(broadcast_if_small(spans), "respondent", how)
+    slotted = spanned.withColumn("slot", F.explode_outer(slots))
 
     overlap = F.least(end, hour_start + MICROS_PER_HOUR) - F.greatest(start, hour_start)
     in_slot = (F.col("grid") == F.col("respondent")) & (F.col("slot") == _slot(hour_start))

@@ -5,9 +5,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcarbon.operators.joins import as_lookup
 from gridcarbon.operators.timeline import BLOCK, WEEK_HOURS, block_of
 from gridcarbon.schemas import SERIES
-from gridcarbon.scratch import materialize
 
 _BLOCK_HOURS = 13 * WEEK_HOURS
 _PAIR = ("respondent", "fuel_a", "fuel_b")
@@ -24,7 +24,7 @@ def fuel_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     It is null if either is constant there. Readings are never paired up: each quarter of a
     grid's history becomes an hours-by-fuels matrix, and only its co-moments are shuffled.
     """
-    too_short = materialize(readings.groupBy(*SERIES).count().where(F.col("count") < min_hours))
+    too_short = as_lookup(readings.groupBy(*SERIES).count().where(F.col("count") < min_hours))
     values = readings.join(too_short, list(SERIES), "left_anti").select(
         *SERIES,
         "period",

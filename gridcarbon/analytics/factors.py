@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from gridcarbon.functions.measures import co2_grams, intensity
 from gridcarbon.functions.time import day_of
 from gridcarbon.operators.emissions import FALLBACK_FUEL, match_factors, with_emissions
-from gridcarbon.operators.joins import broadcast_if_small
+from gridcarbon.operators.joins import as_lookup, broadcast_if_small
 from gridcarbon.schemas import FACTOR, INTENSITY
-from gridcarbon.scratch import materialize
 
 
 def strict_emissions(readings: DataFrame, factors: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def restate(staged: DataFrame, factors: DataFrame, updates: DataFrame) -> DataFr
     A fuel's factor is its latest dated update, else its fixed one, else the fallback fuel's
     factor at that hour.
     """
-    timeline = broadcast_if_small(materialize(_factor_timeline(factors, updates)))
+    timeline = as_lookup(_factor_timeline(factors, updates))
     period = F.col("period_utc")
 
     def in_force(side: str, name: Column) -> Column:
@@ -96,7 +95,7 @@ def compare_editions(readings: DataFrame, reviewed_files: DataFrame) -> DataFram
         F.count("*").alias("readings"), F.sum("value").alias("generation")
     )
     roles = F.posexplode(F.array(F.lit(FALLBACK_FUEL), "type_name")).alias("role", "fuel_type_name")
-    rated = fuels.select("*", roles).join(editions, "fuel_type_name")
+    rated = fuels.select("*", roles).join(broadcast_if_small(editions), "fuel_type_name")
 
     is_base, at_fallback = F.col("role") == 0, co2_grams("generation", "fallback")
     correction = co2_grams("generation", "factor") - at_fallback

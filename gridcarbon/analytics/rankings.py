@@ -62,8 +62,8 @@ def daily_ranking(daily_intensity: DataFrame) -> DataFrame:
     system = days.groupBy("day").agg(
         intensity(F.sum("total_co2_grams"), F.sum("total_generation_mw")).alias("system_intensity")
     )
-    placed = days.join(value_positions(days, ["day"], "level"), ["day", "level"])
-    return placed.join(system, "day").select(
+    placed = days.join(value_positions(days, ["day"], "level"), ["day", "level"], "left")
+    return placed.join(system, "day", "left").select(
         "day",
         "respondent",
         INTENSITY,

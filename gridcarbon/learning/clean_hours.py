@@ -15,7 +15,8 @@ from gridcarbon.schemas import INTENSITY
 from gridcarbon.scratch import materialize
 
 _HISTORY_DAYS = 14
-_MIN_EXAMPLES = 240
+# The ridge penalty over all examples, so it matters only when they are few.
+_PENALTY = 10
 
 
 def predict_clean_hours(
@@ -34,8 +35,9 @@ def predict_clean_hours(
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The fitted probability as a plain expression, or the past rate if there is little to fit."""
-    if examples.count() < _MIN_EXAMPLES:
+    """The fitted probability as a plain expression, or the past rate with nothing to fit."""
+    count = examples.count()
+    if count == 0:
         return F.col("clean_rate")
     angle = F.hour("period_utc") * tau / 24
     waves = [wave(angle * cycles) for cycles in (1, 2) for wave in (F.sin, F.cos)]
@@ -44,7 +46,7 @@ def _fit(examples: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"),
         F.col("is_clean").cast("int").alias("label"),
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=12).fit(training)
+    model = LogisticRegression(regParam=_PENALTY / count, maxIter=12).fit(training)
     terms = zip(model.coefficients.tolist(), features, strict=True)
     log_odds = sum(weight * feature for weight, feature in terms) + model.intercept
     return 1 / (1 + F.exp(-log_odds))

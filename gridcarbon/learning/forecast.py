@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -15,9 +16,10 @@ from gridcarbon.scratch import materialize
 
 HORIZON_HOURS = 24
 
-_MIN_EXAMPLES = 100
-# With too little history to learn from, go half way towards the usual level of that hour.
-_UNTRAINED_WEIGHTS = (0.5, 0.0, 0.0)
+# Neighbouring hours are much alike, so a few hundred examples prove little. The fitted weights
+# count for half at this many, and the rest is a cautious step towards the clock hour's level.
+_EXAMPLES_FOR_HALF_TRUST = 1000
+_CAUTIOUS_WEIGHTS = np.array([0.3, 0.0, 0.0])
 
 
 def forecast_day_ahead(
@@ -78,7 +80,10 @@ def _level(window: WindowSpec, span_hours: int) -> Column:
 
 
 def _fit(examples: DataFrame) -> list[float]:
-    if examples.count() < _MIN_EXAMPLES:
-        return list(_UNTRAINED_WEIGHTS)
+    count = examples.count()
+    if count == 0:
+        return _CAUTIOUS_WEIGHTS.tolist()
     training = examples.select(array_to_vector("distances").alias("features"), "label")
-    return LinearRegression(fitIntercept=False, solver="normal").fit(training).coefficients.tolist()
+    fitted = LinearRegression(fitIntercept=False, solver="normal").fit(training).coefficients
+    trust = count / (count + _EXAMPLES_FOR_HALF_TRUST)
+    return (trust * fitted.toArray() + (1 - trust) * _CAUTIOUS_WEIGHTS).tolist()

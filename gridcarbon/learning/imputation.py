@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.measures import clip
 from gridcarbon.functions.time import epoch_micros, hourly_steps
-from gridcarbon.operators.timeline import along, with_nearest, with_previous
+from gridcarbon.operators.joins import as_lookup
+from gridcarbon.operators.timeline import along, known_neighbour, with_nearest, with_previous
 from gridcarbon.schemas import SERIES
 from gridcarbon.scratch import materialize
 
@@ -25,15 +26,15 @@ def estimate_missing(
     show how the series bends there, and each fuel learns from all its visible readings how much
     of that bend to believe: a lot for solar, which is smooth, and less than none for noise.
     """
-    timeline = _timeline(readings, F.lit(False) if held_out is None else held_out, max_distance_hours)
-    shapes = materialize(_local_shapes(timeline))
+    held_out = F.lit(False) if held_out is None else held_out
+    shapes = materialize(_local_shapes(_timeline(readings, held_out, max_distance_hours)))
     bend, miss = F.col("bend"), F.col("miss")
     weights = shapes.where(miss.isNotNull()).groupBy("fueltype")
     weights = weights.agg((F.sum(bend * miss) / (F.sum(bend * bend) + _RIDGE)).alias("weight"))
 
     correction = F.coalesce("weight", F.lit(0.0)) * bend * F.col("size")
     wanted = shapes.where((F.col("kind") == "gap") | F.col("baseline").isNotNull())
-    return wanted.join(weights, "fueltype", "left").select(
+    return wanted.join(as_lookup(weights), "fueltype", "left").select(
         *SERIES,
         "period",
         "kind",
@@ -48,10 +49,9 @@ def _timeline(readings: DataFrame, held_out: Column, max_distance_hours: int) ->
     kind = F.when(held_out, "held_out").otherwise("visible").alias("kind")
     present = readings.select(*SERIES, "period", kind, F.col("value").cast("double"))
     paired = with_previous(readings.select(*SERIES, "period"), SERIES, "period", max_distance_hours)
-    missing = paired.select(
-        *SERIES, F.explode(hourly_steps("previous.period", "period")), F.lit("gap"), F.lit(None)
-    )
-    timed = present.union(missing).withColumn("at", epoch_micros("period"))
+    steps = F.explode(hourly_steps("previous.period", "period")).alias("period")
+    missing = materialize(paired.select(*SERIES, steps)).withColumn("kind", F.lit("gap"))
+    timed = present.unionByName(missing, True).withColumn("at", epoch_micros("period"))
     return timed.withColumn("point", F.when(F.col("kind") == "visible", F.struct("at", "value")))
 
 
@@ -62,13 +62,10 @@ def _local_shapes(timeline: DataFrame) -> DataFrame:
     spikes dominate what is learned.
     """
     near = with_nearest(timeline, SERIES, "period", "point", before="left", after="right")
-
-    def next_out(side: str, order: Column) -> Column:
-        passed = along(SERIES, order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(F.when(F.col("point").isNotNull(), F.col(side)), True).over(passed)
-
-    far = near.withColumns(
-        {"far_right": next_out("right", F.desc("period")), "far_left": next_out("left", F.asc("period"))}
+    far = near.select(
+        "*",
+        known_neighbour("point", -2).over(along(SERIES, "period")).alias("far_left"),
+        known_neighbour("point", 2).over(along(SERIES, "period")).alias("far_right"),
     )
     line, size, one = F.col("line"), F.col("size"), F.lit(1.0)
     lined = far.withColumns(

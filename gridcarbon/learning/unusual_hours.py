@@ -55,7 +55,7 @@ def score_hours(emissions: DataFrame, day_part_hours: int = 3, threshold: float
         intensity=_deviation(INTENSITY, unit=usual_intensity),
         no_generation=F.when(is_dead, 2.0 * threshold),
     )
-    return hours.join(normals, list(_DAY_PART)).select(
+    return hours.join(normals, list(_DAY_PART), "left").select(
         *_GRID_HOUR,
         worst["score"].alias("score"),
         (worst["score"] >= threshold).alias("is_unusual"),
@@ -69,7 +69,7 @@ def score_hours(emissions: DataFrame, day_part_hours: int = 3, threshold: float
 
 def _describe_hours(shares: DataFrame, fuel_normals: DataFrame) -> DataFrame:
     """Each hour's totals, its `oddest` fuel, and the usual share that its fuels have `covered`."""
-    compared = shares.join(fuel_normals, [*_DAY_PART, "fuel_type"])
+    compared = shares.join(fuel_normals, [*_DAY_PART, "fuel_type"], "left")
     return compared.groupBy(*_GRID_HOUR, "day_part").agg(
         F.max(F.struct(_deviation("share").alias("deviation"), "fuel_type")).alias("oddest"),
         F.sum(F.abs("normal_share.usual")).alias("covered"),

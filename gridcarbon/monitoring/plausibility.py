@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.measures import comparable, estimated_quantiles, ratio
-from gridcarbon.operators.joins import broadcast_if_small
+from gridcarbon.operators.joins import as_lookup, broadcast_if_small, is_small
 from gridcarbon.operators.order_statistics import exact_quantiles
 from gridcarbon.schemas import FACTOR, INTENSITY, KEY, SERIES
 from gridcarbon.scratch import materialize
@@ -74,7 +74,7 @@ def spikes(readings: DataFrame, times_usual: int = 5, min_readings: int = 24) ->
     peaks = exact_quantiles(sized, SERIES, "magnitude", {"usual_peak": 0.95}, interpolate=False)
     judged = peaks.where((F.col("group_size") >= min_readings) & (F.col("usual_peak") > 0))
     return (
-        sized.join(materialize(judged), list(SERIES))
+        sized.join(as_lookup(judged), list(SERIES))
         .where(F.col("magnitude") > F.col("usual_peak") * times_usual)
         .select("id", *KEY, "value", "value_units", "usual_peak")
     )
@@ -99,17 +99,22 @@ def clipped_bounds(
     value = F.col(INTENSITY)
     values = materialize(generating_hours.select("respondent", value))
     mean, reach = F.avg(value), deviations * F.stddev_pop(value)
+    operators = values.select("respondent").distinct()
+    hand_on = F.broadcast if is_small(operators) else materialize
 
-    kept, all_hours = values, F.count("*")
+    # Passes group by a copy of the join key. Grouping by the key itself would tie the
+    # aggregation to the join's partitions, and a large operator could not be split.
+    kept, all_hours = values.withColumn("operator", F.col("respondent")), F.count("*")
     for _ in range(max_passes):
-        limits = kept.groupBy("respondent").agg(
+        limits = kept.groupBy("operator").agg(
+            F.col("operator").alias("respondent"),
             all_hours.alias("hours"),
             F.greatest(F.min(value), mean - reach - _ROUNDING_SLACK).alias("low"),
             F.least(F.max(value), mean + reach + _ROUNDING_SLACK).alias("high"),
         )
-        kept = values.join(limits, "respondent").where(value.between(F.col("low"), F.col("high")))
-        all_hours = F.max("hours")
-    return kept.groupBy("respondent").agg(
+        is_kept = value.between(F.col("low"), F.col("high"))
+        kept, all_hours = values.join(hand_on(limits), "respondent").where(is_kept), F.max("hours")
+    return kept.groupBy(F.col("operator").alias("respondent")).agg(
         all_hours.alias("hours"),
         F.count("*").alias("kept_hours"),
         mean.alias("mean_intensity"),

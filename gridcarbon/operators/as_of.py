@@ -8,30 +8,31 @@ only the few versions of its own slot, and a busy key is spread over its slots.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcarbon.operators.timeline import BLOCK, block_of, with_nearest
+from gridcarbon.operators.joins import broadcast_if_small
+from gridcarbon.operators.timeline import block_of, with_nearest
+from gridcarbon.scratch import materialize
 
 _SLOT_HOURS = 6
 
 
 def versions_in_force(rows: DataFrame, key: str, since: Column, version: Column) -> DataFrame:
     """Prepare the right side of `join_as_of`: each version lasts until the key's next begins."""
-    starts = rows.select(
-        F.col(key).alias("version_key"), since.alias("since"), version.alias("version")
-    )
-    return with_nearest(starts, ["version_key"], "since", "since", after="until").drop(BLOCK)
+    starts = materialize(rows.select(key, since, version).toDF("version_key", "since", "version"))
+    return materialize(with_nearest(starts, ["version_key"], "since", "since", after="until"))
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Add the column `name`: the key's latest version that began at or before `time`, or null."""
     slots = F.sequence(block_of("since", _SLOT_HOURS), block_of("until", _SLOT_HOURS))
     ended = versions.where(F.col("until").isNotNull()).withColumn("slot", F.explode(slots))
-    lasting = versions.where(F.col("until").isNull())
+    lasting = broadcast_if_small(versions.where(F.col("until").isNull()))
+    moment = F.col(time)
 
     def has_begun(side: str) -> Column:
-        return (F.col(f"{side}.version_key") == F.col(key)) & (F.col(f"{side}.since") <= F.col(time))
+        return (F.col(f"{side}.version_key") == F.col(key)) & (F.col(f"{side}.since") <= moment)
 
-    in_slot = F.col("ended.slot") == block_of(time, _SLOT_HOURS)
-    is_in_force = in_slot & has_begun("ended") & (F.col(time) < F.col("ended.until"))
+    in_slot = F.col("ended.slot") == block_of(moment, _SLOT_HOURS)
+    is_in_force = in_slot & has_begun("ended") & (moment < F.col("ended.until"))
     return (
         rows.join(ended.alias("ended"), is_in_force, "left")
         .join(lasting.alias("lasting"), has_begun("lasting"), "left")

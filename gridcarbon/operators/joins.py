@@ -1,15 +1,27 @@
-"""Join helpers."""
+"""Broadcasting behind a size check.
+
+A side that proves too large is left to a shuffle join, whose hot keys adaptive execution splits.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 10_000
+from gridcarbon.scratch import materialize
+
+# Lookups here are a few codes and numbers wide, so this is some tens of megabytes.
+BROADCAST_ROW_LIMIT = 250_000
+
+
+def is_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether there are at most `limit` rows. It reads no further than that."""
+    return rows.offset(limit).isEmpty()
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `rows` for broadcast if there prove to be at most `limit` of them.
+    """Mark rows that are cheap to read for broadcast, if they prove to be few."""
+    return F.broadcast(rows) if is_small(rows, limit) else rows
+
 
-    Larger inputs are left to a shuffle join, whose hot keys adaptive execution splits.
-    """
-    is_small = len(rows.select().take(limit + 1)) <= limit
-    return F.broadcast(rows) if is_small else rows
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join first, so that the larger need not be shuffled."""
+    return broadcast_if_small(materialize(rows))

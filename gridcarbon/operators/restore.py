@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcarbon.operators.joins import as_lookup, broadcast_if_small
 from gridcarbon.schemas import FIELDS, KEY, READING
 
 # Of several rows for one key the greatest by these columns is kept, nulls being least.
@@ -25,20 +26,25 @@ def best_per_key(export: DataFrame) -> DataFrame:
 def release_shared_ids(kept: DataFrame) -> DataFrame:
     """Null every id that several kept rows claim, so that each of them gets a new one."""
     claims = kept.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("claims"))
-    marked = kept.join(claims.where("claims > 1"), "id", "left")
+    marked = kept.join(as_lookup(claims.where("claims > 1")), "id", "left")
     return marked.withColumn("id", F.when(F.col("claims").isNull(), F.col("id"))).drop("claims")
 
 
 def set_aside(export: DataFrame, kept: DataFrame) -> DataFrame:
     """The distinct rows that were not kept, with their `reason` and their number of `copies`."""
     contested = kept.where("source_rows > 1").select(*KEY, F.struct(*PRECEDENCE).alias("best"))
-    suspects = export.join(contested, list(KEY), "left")
-    suspects = suspects.where(~_is_complete() | F.col("best").isNotNull())
-    is_best = F.struct(*PRECEDENCE).eqNullSafe(F.col("best"))
-    reason = F.when(~_is_complete(), "incomplete").when(is_best, "repeated").otherwise("superseded")
-    counted = suspects.groupBy(*READING.names, reason.alias("reason")).count()
-    copies = F.col("count") - (F.col("reason") == "repeated").cast("int")
-    return counted.select(*READING.names, "reason", copies.alias("copies")).where("copies > 0")
+    distinct = export.groupBy(*READING.names).count()
+    reason = (
+        F.when(~_is_complete(), "incomplete")
+        .when(F.struct(*PRECEDENCE) == F.col("best"), "repeated")
+        .when(F.col("best").isNotNull(), "superseded")
+    )
+    copies = F.col("count") - (reason == "repeated").cast("int")
+    return (
+        distinct.join(broadcast_if_small(contested), list(KEY), "left")
+        .select(*READING.names, reason.alias("reason"), copies.alias("copies"))
+        .where("copies > 0")
+    )
 
 
 def _is_complete() -> Column:

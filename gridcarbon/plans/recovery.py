@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.time import as_utc, utc_literal
+from gridcarbon.operators.joins import broadcast_if_small
 from gridcarbon.operators.records import valid_records
 from gridcarbon.operators.restore import best_per_key, release_shared_ids, set_aside
 from gridcarbon.plans.warehouse import Warehouse
@@ -43,6 +44,6 @@ def restore_export(warehouse: Warehouse, export: DataFrame) -> DataFrame:
         lambda: warehouse.keep("quarantine/export_rows", set_aside(export, kept)),
         lambda: warehouse.readings.import_rows(release_shared_ids(kept), last_id or 0),
     )
-    contested = kept.where("source_rows > 1").select(*KEY, "source_rows")
+    contested = broadcast_if_small(kept.where("source_rows > 1").select(*KEY, "source_rows"))
     counted = stored.read().join(contested, list(KEY), "left").fillna({"source_rows": 1})
     return counted.select(*READING.names, "source_rows")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridcarbon.operators.joins import broadcast_if_small
 from gridcarbon.schemas import FIELDS, KEY, LONG, READING, TEXT, schema_of
 from gridcarbon.session import small_frame
 
@@ -31,8 +32,8 @@ def read_ordered(spark: SparkSession, path: str) -> DataFrame:
     files = small_frame(
         spark, zip(names, firsts, strict=False), schema_of(file_name=TEXT, first_row=LONG)
     )
-    row_no = F.col("first_row") + F.col("row_index")
-    return placed.join(files, "file_name").select(row_no.alias("row_no"), *FIELDS)
+    row_no = (F.col("first_row") + F.col("row_index")).alias("row_no")
+    return placed.join(broadcast_if_small(files), "file_name").select(row_no, *FIELDS)
 
 
 def _task_number(file_name: str) -> int:

@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 import pytest
 
 from gridcarbon.cli import available_queries
+from gridcarbon.monitoring import plausibility
+from gridcarbon.operators import joins
 from gridcarbon.queries import loading
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_table, run_sql, write_tables
@@ -51,6 +53,26 @@ def test_on_empty_tables(spark, empty_data, name):
         assert QUERIES[name](spark, empty_data).collect() == expected
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "charging_footprint",
+        "factor_restatement",
+        "generation_spikes",
+        "ingest_rolling_window",
+        "intensity_at_plug_in",
+        "intensity_clipped_bounds",
+        "restore_from_export",
+    ],
+)
+def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, monkeypatch, name):
+    for module in (joins, plausibility):
+        monkeypatch.setattr(module, "is_small", lambda *_: False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(session, name, awkward_data)
+
+
 @pytest.fixture(scope="module")
 def data_without_fallback(tmp_path_factory):
     tables = awkward_tables()
