@@ -10,13 +10,14 @@ from gridcarbon.operators.joins import as_lookup, broadcast_if_small
 from gridcarbon.schemas import FACTOR, INTENSITY
 
 
-def strict_emissions(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add `emissions`, value × factor. A fuel without a factor fails the job and is named.
+def strict_emissions(readings: DataFrame, factors: DataFrame, fail: bool = False) -> DataFrame:
+    """Add `emissions`, value × factor, with no fallback and no × 1000.
 
-    There is no × 1000 here, so with factors in kilograms per kWh the unit is tonnes.
+    With factors in kilograms per kWh that is tonnes. Where a fuel has no factor it is null or,
+    if `fail` is set, the job fails and names the fuel.
     """
     matched = match_factors(readings.withColumn("fuel_type_name", F.col("type_name")), factors)
-    factor = F.coalesce("own_factor", _fail_for(F.col("type_name")))
+    factor = F.coalesce("own_factor", _fail_for(F.col("type_name")) if fail else F.lit(None))
     return matched.select(*readings.columns, (F.col("value") * factor).alias("emissions"))
 
 

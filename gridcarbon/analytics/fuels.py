@@ -1,18 +1,16 @@
 """How each grid's fuel mix moves over time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcarbon.functions.measures import comparable, ratio
-from gridcarbon.functions.time import day_of, hours
-from gridcarbon.operators.timeline import BLOCK, along, block_of
+from gridcarbon.functions.measures import comparable, intensity, ratio
+from gridcarbon.functions.time import day_of
+from gridcarbon.operators.runs import hourly_runs
 
 
 def share_trend(emissions: DataFrame) -> DataFrame:
     """Each fuel's daily shares of generation and CO2, and their change since it last reported."""
-    days = emissions.groupBy(day_of("period_utc").alias("day"), "respondent", "fuel_type").agg(
-        F.sum("generation_mw").alias("generation"), F.sum("co2_grams").alias("emissions")
-    )
+    days = _daily_by_fuel(emissions)
     grid_day = Window.partitionBy("day", "respondent")
     shares = {
         f"{amount}_share": ratio(amount, F.sum(amount).over(grid_day))
@@ -30,48 +28,58 @@ def share_trend(emissions: DataFrame) -> DataFrame:
     )
 
 
+def intensity_change_by_fuel(emissions: DataFrame) -> DataFrame:
+    """Split each change in an operator's intensity from one day to the next among its fuels.
+
+    A fuel raises the intensity when it gains share and is dirtier than the grid, or loses share
+    and is cleaner. The `contribution`s of a day add up to its change, and a fuel that starts or
+    stops reporting is included. Both days must have positive generation.
+    """
+    grid_day = Window.partitionBy("day", "respondent")
+    totalled = _daily_by_fuel(emissions).withColumn("total", F.sum("generation").over(grid_day))
+    # A day counts twice: as today for itself, and as yesterday for the day after.
+    twice = totalled.where(F.col("total") > 0).withColumn("age", F.explode(F.lit([0, 1])))
+    sign, part = 1 - 2 * F.col("age"), intensity("emissions", "total")
+    changes = twice.groupBy(F.date_add("day", "age").alias("day"), "respondent", "fuel_type").agg(
+        F.sum(sign * ratio("generation", "total")).alias("share_change"),
+        F.sum(sign * part).alias("part_change"),
+        F.sum(part / 2).alias("mean_part"),
+        F.min("age").alias("youngest"),
+        F.max("age").alias("oldest"),
+    )
+    mean_intensity = F.sum("mean_part").over(grid_day)
+    split = changes.withColumns(
+        {
+            "contribution": F.col("part_change") - mean_intensity * F.col("share_change"),
+            "intensity_change": F.sum("part_change").over(grid_day),
+            "has_both_days": F.min("youngest").over(grid_day) < F.max("oldest").over(grid_day),
+        }
+    )
+    return split.where("has_both_days").select(
+        "day", "respondent", "fuel_type", "share_change", "contribution", "intensity_change"
+    )
+
+
 def leading_fuel_spells(readings: DataFrame) -> DataFrame:
     """The longest runs of consecutive hours in which the same fuel generates most in a grid.
 
-    A missing hour ends a spell, and so does an hour in which nothing generates. Spells are
-    found week by week, and only the first and last of each week are then joined up.
+    A missing hour ends a spell, and so does an hour in which nothing generates.
     """
     grid_hours = readings.groupBy("respondent", "period").agg(
         F.min(F.struct(-F.col("value"), "fueltype", "value")).alias("top")
     )
-    single_hours = grid_hours.select(
+    leader = F.when(F.col("top.value") > 0, F.col("top.fueltype"))
+    return hourly_runs(grid_hours, ["respondent"], "period", leader, "top.value").select(
         "respondent",
-        block_of("period").alias(BLOCK),
-        F.col("period").alias("spell_start"),
-        F.col("period").alias("spell_end"),
-        F.when(F.col("top.value") > 0, F.col("top.fueltype")).alias("fuel_type"),
-        F.lit(1).alias("hours"),
-        F.col("top.value").alias("generation_mw"),
+        F.col("run_start").alias("spell_start"),
+        F.col("run_end").alias("spell_end"),
+        F.col("label").alias("fuel_type"),
+        "hours",
+        F.col("amount").alias("generation_mw"),
     )
-    pieces = _join_up(single_hours, ["respondent", BLOCK], F.col("spell_start"))
 
-    week = along(["respondent"], "spell_start")
-    is_inner = F.lag("hours").over(week).isNotNull() & F.lead("hours").over(week).isNotNull()
-    # An inner piece is complete and gets a group of its own. The outer ones share one per grid.
-    grouped = pieces.withColumn("inner_start", F.when(is_inner, F.col("spell_start")))
-    spells = _join_up(grouped, ["respondent", "inner_start"], F.col(BLOCK))
-    return spells.where(F.col("fuel_type").isNotNull()).drop("inner_start")
 
-
-def _join_up(pieces: DataFrame, keys: list[str], origin: Column) -> DataFrame:
-    """Merge neighbouring pieces of different `origin` that continue each other."""
-    in_order = Window.partitionBy(*keys).orderBy("spell_start")
-    continues = (
-        (F.lag("fuel_type").over(in_order) == F.col("fuel_type"))
-        & (F.lag("spell_end").over(in_order) + hours(1) == F.col("spell_start"))
-        & (F.lag(origin).over(in_order) != origin)
-    )
-    marked = pieces.withColumn("starts", F.when(continues, 0).otherwise(1))
-    numbered = marked.withColumn("spell_no", F.sum("starts").over(in_order))
-    merged = numbered.groupBy(*keys, "spell_no", "fuel_type").agg(
-        F.min("spell_start").alias("spell_start"),
-        F.max("spell_end").alias("spell_end"),
-        F.sum("hours").alias("hours"),
-        F.sum("generation_mw").alias("generation_mw"),
+def _daily_by_fuel(emissions: DataFrame) -> DataFrame:
+    return emissions.groupBy(day_of("period_utc").alias("day"), "respondent", "fuel_type").agg(
+        F.sum("generation_mw").alias("generation"), F.sum("co2_grams").alias("emissions")
     )
-    return merged.select(*keys, "spell_start", "spell_end", "fuel_type", "hours", "generation_mw")

@@ -125,6 +125,8 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
 def _deliver(spark: SparkSession, options: Namespace) -> None:
     """Copy the stored marts to the database that dashboards read."""
     marts, database = _warehouse(spark, options).marts, _database(spark)
+    if not marts.hourly.snapshot().version:
+        raise SystemExit(f"No marts have been built in {options.warehouse}")
     for name, table in marts.by_name().items():
         rows = decimals_as_doubles(table.read().select(*table.schema.names))
         database.replace_table(f"{options.schema}.{name}", rows)
@@ -174,15 +176,14 @@ def _parser() -> ArgumentParser:
     fed.add_argument("--feed", help="Parquet feed records; by default the window is downloaded")
 
     def command(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.removeprefix("_")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        name, purpose = run.__name__.removeprefix("_"), run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 
-    names = list(available_queries())
-    query = command(_query)
+    query, names = command(_query), list(available_queries())
     query.add_argument(
-        "name", nargs="?", default=DEFAULT_QUERY, choices=names, metavar="name", help=", ".join(names)
+        "name", nargs="?", default=DEFAULT_QUERY, choices=names, metavar="name", help="%(choices)s"
     )
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--output", help="new folder for the result; by default it is shown")

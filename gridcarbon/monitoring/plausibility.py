@@ -1,11 +1,18 @@
 """Readings and marts that are stored correctly but should not be believed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcarbon.functions.measures import comparable, estimated_quantiles, ratio
+from gridcarbon.functions.measures import (
+    co2_grams,
+    comparable,
+    estimated_quantiles,
+    ratio,
+    totals_and_intensity,
+)
 from gridcarbon.operators.joins import as_lookup, broadcast_if_small, is_small
 from gridcarbon.operators.order_statistics import exact_quantiles
+from gridcarbon.operators.runs import hourly_runs
 from gridcarbon.schemas import FACTOR, INTENSITY, KEY, SERIES
 from gridcarbon.scratch import materialize
 
@@ -39,6 +46,24 @@ def imputed_fuels(emissions: DataFrame) -> DataFrame:
     return imputed.withColumn("generation_share", ratio("generation_mw", all_generation))
 
 
+def misspelt_fuels(emissions: DataFrame, factors: DataFrame) -> DataFrame:
+    """The fuel names that miss their factor only by case or white space, and the CO2 at stake."""
+
+    def plain(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")))
+
+    imputed = emissions.where("is_emissions_factor_imputed").groupBy("fuel_type_name")
+    fuels = imputed.agg(F.count("*").alias("row_count"), *totals_and_intensity())
+    listed = broadcast_if_small(factors.withColumnRenamed("fuel_type_name", "listed_name"))
+    return fuels.join(listed, plain("fuel_type_name") == plain("listed_name")).select(
+        "fuel_type_name",
+        "listed_name",
+        "row_count",
+        F.col("total_co2_grams").alias("co2_grams"),
+        co2_grams("total_generation_mw", FACTOR).alias("corrected_co2_grams"),
+    )
+
+
 def unaccepted_fuels(staged: DataFrame, factors: DataFrame) -> DataFrame:
     """The staged readings whose fuel name is null or not exactly one that has a factor."""
     accepted = broadcast_if_small(factors.select("fuel_type_name"))
@@ -80,6 +105,15 @@ def spikes(readings: DataFrame, times_usual: int = 5, min_readings: int = 24) ->
     )
 
 
+def stuck_values(readings: DataFrame, min_hours: int = 6) -> DataFrame:
+    """The runs of hours in which a series repeats one non-zero value, as a dead meter does."""
+    value = F.nullif(F.col("value"), F.lit(0))
+    runs = hourly_runs(readings, SERIES, "period", label=value, amount="value")
+    return runs.where(F.col("hours") >= min_hours).select(
+        *SERIES, "run_start", "run_end", "hours", F.col("label").alias("value")
+    )
+
+
 def intensity_spread(generating_hours: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Estimated quantiles of the hourly intensities of all grids, by UTC hour of the day."""
     quantiles = estimated_quantiles(INTENSITY, {"p05": 0.05, "p50": 0.5, "p95": 0.95}, rank_error)

@@ -4,6 +4,8 @@ Factors match on the exact fuel name. The usual lists are labelled grams per kWh
 kilograms; nothing here rescales them, so results are in whatever unit the factors have.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,15 @@ _READING_COLUMNS = (
     "generation_units",
     "loaded_at",
 )
+_log = logging.getLogger(__name__)
 
 
 def has_fallback(factors: DataFrame) -> bool:
-    return not factors.where(F.col("fuel_type_name") == FALLBACK_FUEL).isEmpty()
+    """Whether the list can rate every reading. If not, that is logged as an error."""
+    if factors.where(F.col("fuel_type_name") == FALLBACK_FUEL).isEmpty():
+        _log.error("The factors lack the fallback fuel '%s'; no mart is updated", FALLBACK_FUEL)
+        return False
+    return True
 
 
 def match_factors(rows: DataFrame, factors: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.analytics.factors import compare_editions, restate, strict_totals
+from gridcarbon.analytics.factors import compare_editions, restate, strict_emissions, strict_totals
 from gridcarbon.functions.columns import decimals_as_doubles
 from gridcarbon.operators.browse import region_at_hour
 from gridcarbon.operators.staging import stage
@@ -20,6 +20,19 @@ _STRICT_TOTALS_SQL = """
 FROM generation_raw LEFT JOIN emission_factors ON fuel_type_name = type_name"""
 
 
+def row_emissions_unscaled(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each reading's value × factor, null (or, if `strict`, an error) where its fuel has none."""
+    inputs = Inputs(spark, data_dir)
+    return decimals_as_doubles(strict_emissions(inputs.readings(), inputs.factors(), fail=strict))
+
+
+ROW_EMISSIONS_UNSCALED_SQL = f"""
+SELECT id, {sql.FIELDS_OUT}, created_at,
+       (r.value::DECIMAL(19, 2) * emissions_factor_gco2_per_kwh)::DOUBLE AS emissions
+FROM generation_raw r LEFT JOIN emission_factors ON fuel_type_name = type_name
+"""
+
+
 def region_hour_emissions_total(
     spark: SparkSession,
     data_dir: str,

@@ -23,12 +23,8 @@ HOURLY_INTENSITY_SQL = f"WITH {sql.rated()} {sql.hourly_mart()}"
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly rows that daily dashboards group themselves, read through their catalog view."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.marts.refresh(inputs.table("generation_raw"), inputs.factors())
-    warehouse.publish_marts()
-    published = spark.table(warehouse.view_name("marts", "daily_rollup"))
-    return decimals_as_doubles(published.drop("period_date"))
+    """The same hourly rows as the view `daily_rollup`, for dashboards that group them by day."""
+    return _named("daily_rollup", marts.hourly_intensity(Inputs(spark, data_dir).emissions()))
 
 
 DAILY_ROLLUP_SQL = HOURLY_INTENSITY_SQL

@@ -85,6 +85,45 @@ WHERE peak > 0 AND abs(r.value) > 5 * peak
 """
 
 
+def stuck_value_runs(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
+    """The stretches in which a series reports the same value, other than zero, hour after hour."""
+    readings = Inputs(spark, data_dir).readings()
+    return decimals_as_doubles(plausibility.stuck_values(readings, min_hours))
+
+
+STUCK_VALUE_RUNS_SQL = """
+WITH marked AS (
+    SELECT *, ifnull(lag(value) OVER w = value
+                     AND lag(period) OVER w = period - INTERVAL 1 HOUR, false) AS continues
+    FROM generation_raw WINDOW w AS (PARTITION BY respondent, fueltype ORDER BY period))
+SELECT respondent, fueltype, run_start, max(period) AS run_end, count(*) AS hours,
+       value::DOUBLE AS value
+FROM (SELECT *, max(period) FILTER (NOT continues)
+                    OVER (PARTITION BY respondent, fueltype ORDER BY period) AS run_start
+      FROM marked)
+WHERE value != 0 GROUP BY ALL HAVING count(*) >= 6
+"""
+
+
+def misspelt_fuel_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fuel names that would have a factor but for case or white space, and their true CO2."""
+    inputs = Inputs(spark, data_dir)
+    return decimals_as_doubles(plausibility.misspelt_fuels(inputs.emissions(), inputs.factors()))
+
+
+MISSPELT_FUEL_NAMES_SQL = rf"""
+WITH {sql.rated()}
+SELECT type_name AS fuel_type_name, f.fuel_type_name AS listed_name, count(*) AS row_count,
+       sum(co2)::DOUBLE AS co2_grams,
+       sum(value::DECIMAL(19, 2) * 1000 * emissions_factor_gco2_per_kwh)::DOUBLE
+           AS corrected_co2_grams
+FROM rated JOIN emission_factors f
+    ON regexp_extract_all(lower(type_name), '[^\s\pZ]+')
+     = regexp_extract_all(lower(f.fuel_type_name), '[^\s\pZ]+')
+WHERE imputed GROUP BY 1, 2
+"""
+
+
 def intensity_clipped_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sane range of intensity for each operator, from its own history without the outliers."""
     return plausibility.clipped_bounds(Inputs(spark, data_dir).generating_hours())

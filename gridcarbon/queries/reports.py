@@ -198,6 +198,32 @@ FROM shares WINDOW w AS (PARTITION BY respondent, fuel_type ORDER BY day)
 """
 
 
+def intensity_change_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fuels made each operator cleaner or dirtier than the day before, and by how much."""
+    return fuels.intensity_change_by_fuel(Inputs(spark, data_dir).emissions())
+
+
+INTENSITY_CHANGE_BY_FUEL_SQL = f"""
+WITH {sql.rated()},
+    days AS (
+        SELECT period::DATE AS day, respondent, sum(value)::DOUBLE AS mw, {sql.INTENSITY} AS level
+        FROM rated GROUP BY ALL HAVING sum(value) > 0),
+    parts AS (
+        SELECT day, respondent, fueltype AS fuel_type, sum(value)::DOUBLE / mw AS share,
+               sum(co2)::DOUBLE / (1000 * mw) AS part
+        FROM (SELECT *, period::DATE AS day FROM rated) JOIN days USING (day, respondent)
+        GROUP BY day, respondent, fueltype, mw)
+SELECT day, respondent, fuel_type, ifnull(n.share, 0) - ifnull(o.share, 0) AS share_change,
+       ifnull(n.part, 0) - ifnull(o.part, 0) - share_change * (today.level + yesterday.level) / 2
+           AS contribution,
+       today.level - yesterday.level AS intensity_change
+FROM parts n
+    FULL JOIN (SELECT * REPLACE (day + 1 AS day) FROM parts) o USING (day, respondent, fuel_type)
+    JOIN days today USING (day, respondent)
+    JOIN (SELECT * REPLACE (day + 1 AS day) FROM days) yesterday USING (day, respondent)
+"""
+
+
 def leading_fuel_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours during which one fuel leads an operator's mix."""
     return decimals_as_doubles(fuels.leading_fuel_spells(Inputs(spark, data_dir).readings()))

@@ -3,6 +3,7 @@
 FIELDS = "period, respondent, respondent_name, fueltype, type_name, value, value_units"
 FIELDS_OUT = FIELDS.replace("value,", "value::DOUBLE AS value,")
 KEY = "period, respondent, fueltype"
+HOUR = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3])'"
 NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 INTENSITY = "sum(co2)::DOUBLE / nullif(1000 * sum(value), 0)::DOUBLE"
@@ -34,8 +35,7 @@ def judged(records: str = "generation_feed") -> str:
     return f"""
     judged AS (
         SELECT *,
-               CASE WHEN regexp_full_match(period, '[0-9]{{4}}(-[0-9]{{2}}){{2}}T([01][0-9]|2[0-3])')
-                     AND period >= '0001'
+               CASE WHEN regexp_full_match(period, {HOUR}) AND period >= '0001'
                     THEN try_strptime(period, '%Y-%m-%dT%H') END AS typed_period,
                CASE WHEN NOT regexp_full_match(value, {NUMBER}) THEN NULL
                     WHEN abs(try_cast(value AS DOUBLE)) < 0.001 THEN 0
@@ -47,7 +47,8 @@ def judged(records: str = "generation_feed") -> str:
                       false) AS is_valid
         FROM {records}),
     valid AS (
-        SELECT * REPLACE (typed_period AS period, typed_value AS value) FROM judged WHERE is_valid)"""
+        SELECT * REPLACE (typed_period AS period, typed_value AS value)
+        FROM judged WHERE is_valid)"""
 
 
 def merged(records: str) -> str:

@@ -11,7 +11,7 @@ from itertools import pairwise
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,12 +118,11 @@ class Database:
         options = {"batchsize": str(BATCH_ROWS), **self.properties}
         # A shuffle limits the connections without limiting the stages that compute the rows.
         spread = rows.repartition(self.max_connections, *rows.columns)
+        expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            sent = Observation()
-            counted = spread.observe(sent, F.count(F.lit(1)).alias("rows"))
-            counted.write.jdbc(self.url, table, "append", options)
+            spread.write.jdbc(self.url, table, "append", options)
             (held,) = self._read(f"(SELECT count(*) AS held FROM {table}) counted").first()
-            if held == 0 or held == sent.get["rows"]:
+            if held == expected:
                 return
             self.execute(f"DELETE FROM {table}")
         raise RuntimeError(f"Repeated tasks kept doubling rows in {table}")

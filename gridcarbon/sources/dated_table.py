@@ -42,6 +42,10 @@ class DatedTable:
     sort_by: Sequence[str] = ()
     date_column: str = "period_date"
 
+    @property
+    def data_uri(self) -> str:
+        return f"{self.folder.uri}/data"
+
     def snapshot(self) -> Snapshot:
         """The current version. A table that was never written is empty, at version 0."""
         versions = self.folder / "versions"
@@ -78,6 +82,15 @@ class DatedTable:
         arranged.write.partitionBy(self.date_column).parquet(target.uri)
         return [f"{load}/{name}" for name in target.names(f"{self.date_column}=*")]
 
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        spark = self.folder.spark
+        schema = StructType(list(self.schema)).add("load", TEXT).add(self.date_column, DATE)
+        reader = spark.read.schema(schema).format("parquet")
+        if parts:
+            reader = reader.option("basePath", self.data_uri)
+        with direct_listing(spark):
+            return reader.load([f"{self.data_uri}/{part}" for part in sorted(parts)]).drop("load")
+
     def unused_folders(self) -> list[str]:
         """The folders outside the current version, which retention may expire when idle."""
         data, in_use = self.folder / "data", self.snapshot().parts
@@ -100,14 +113,7 @@ class Snapshot:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of some dates or of all, with the date as a partition column."""
-        table, spark = self.table, self.table.folder.spark
-        schema = StructType(list(table.schema)).add("load", TEXT).add(table.date_column, DATE)
-        paths = [f"{self._data}/{part}" for part in sorted(self._parts_of(dates))]
-        reader = spark.read.schema(schema).format("parquet")
-        if paths:
-            reader = reader.option("basePath", self._data)
-        with direct_listing(spark):
-            return reader.load(paths).drop("load")
+        return self.table.read_parts(self._parts_of(dates))
 
     def sql(self) -> str:
         """A query for this version's rows, for use in a catalog view."""
@@ -115,8 +121,9 @@ class Snapshot:
         if not self.parts:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
             return f"SELECT {', '.join(nulls)} WHERE false"
-        files = f"parquet.`{self._data}/{{{','.join(sorted(self.parts))}}}`"
-        return f"SELECT {', '.join(fields.names)} FROM {files} WITH ('basePath' = '{self._data}')"
+        data, any_part = self.table.data_uri, "{" + ",".join(sorted(self.parts)) + "}"
+        files = f"parquet.`{data}/{any_part}` WITH ('basePath' = '{data}')"
+        return f"SELECT {', '.join(fields.names)} FROM {files}"
 
     def dates_changed_from(self, parts: Collection[str]) -> set[str]:
         """The dates whose files differ from those of the version made up of `parts`."""
@@ -142,10 +149,6 @@ class Snapshot:
             raise ConcurrentWriteError(f"{taken} was written by another job") from None
         return Snapshot(self.table, version, parts, properties)
 
-    @property
-    def _data(self) -> str:
-        return f"{self.table.folder.uri}/data"
-
     def _parts_of(self, dates: Collection[str] | None) -> frozenset[str]:
         return frozenset(part for part in self.parts if dates is None or _date_of(part) in dates)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,10 +53,7 @@ class ReadingsTable(DatedTable):
     def _store(
         self, base: Snapshot, rows: DataFrame, dates: Collection[str] | None, last_id: int
     ) -> Snapshot:
-        # The greatest id is noted during the write, so no load has to scan the table for it.
-        written = Observation()
-        numbered = fill_ids(self.arrange(rows), last_id).observe(written, F.max("id").alias("id"))
-        parts = self.write_parts(numbered)
-        if parts:
-            last_id = max(last_id, written.get["id"])
-        return base.commit(parts, dates, last_id=last_id)
+        parts = self.write_parts(fill_ids(self.arrange(rows), last_id))
+        # The greatest id is saved with the version, so no load has to scan the whole table for it.
+        (greatest,) = self.read_parts(parts).agg(F.max("id")).first()
+        return base.commit(parts, dates, last_id=max(last_id, greatest or 0))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridcarbon.operators.emissions import has_fallback
 from gridcarbon.operators.pulls import WINDOW_DAYS, in_pull_window
 from gridcarbon.operators.records import invalid_records, valid_records
 from gridcarbon.plans.warehouse import Warehouse
@@ -43,6 +44,6 @@ class StreamingLoad:
 
     def _load(self, records: DataFrame, _batch_id: int) -> None:
         stored = self.warehouse.readings.upsert(records)
-        if self.factors is not None:
+        if self.factors is not None and has_fallback(self.factors):
             self.warehouse.marts.refresh(stored, self.factors)
             self.warehouse.publish_marts()

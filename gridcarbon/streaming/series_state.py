@@ -4,8 +4,6 @@ That state grows with the number of series and not with time, so no watermark ha
 and no late record is dropped. Both jobs take maxima, which ignore order and repeats.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,7 +38,6 @@ _CURRENT = schema_of(
 _SILENT = schema_of(
     respondent=TEXT, fueltype=TEXT, last_period=UTC_TIME, silent_hours=LONG, clock=UTC_TIME
 )
-_log = logging.getLogger(__name__)
 
 
 class CurrentIntensity:
@@ -52,7 +49,6 @@ class CurrentIntensity:
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         if not has_fallback(self._factors):
-            _log.error("The factors lack the fallback fuel, so the feed is left unread")
             return []
         newest = F.max(F.struct("period", "pulled_at", "record_id", "type_name", "value"))
         writer = _by_series(stream, self.table.folder, newest.alias("newest"))

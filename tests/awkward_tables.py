@@ -13,7 +13,14 @@ from gridcarbon.schemas import FACTOR, FIELDS
 
 FIRST_HOUR = datetime(2024, 2, 26)
 HOURS = 19 * 24
-FACTORS = {"Coal": "0.9", "Solar": "0.04", "Battery": "0", "Other": "0.2", ' "Odd", ': "9.5", "": "1"}
+FACTORS = {
+    "Coal": "0.9",
+    "Solar": "0.04",
+    "Battery": "0",
+    "Other": "0.2",
+    ' "Odd", ': "9.5",
+    "": "1",
+}
 FUELS = {
     "C": "Coal",
     "c": "coal",
@@ -27,7 +34,13 @@ CODES = ["NGL00X", "CVN00", "ngl00x", "NGL00X ", "", "￮", "\U0001f600"]
 GOOD_NUMBERS = ["12.345", "-12.345", " 7 ", "+.5", "5.", "45E-1", "0e99", "1e-999999999", "-0"]
 BAD_FIELDS = {
     "value": ["", "NaN", "Infinity", "1,5", "1e13", "9999999999999.995", "\t1", "1\n", "٣", "1d"],
-    "period": ["2023-02-29T01", "2024-03-01T24", "2024-3-01T01", "2024-03-01T01:00", "0000-01-01T00"],
+    "period": [
+        "2023-02-29T01",
+        "2024-03-01T24",
+        "2024-3-01T01",
+        "2024-03-01T01:00",
+        "0000-01-01T00",
+    ],
     "fueltype": ["x" * 11],
     "respondent": ["x" * 51],
     "respondent_name": ["é" * 256],
@@ -180,7 +193,8 @@ def _pages(rng):
         }
 
     for fetch_id in range(80):
-        lengths = rng.choices(rng.choice([[2], [2], [1, 2, 3], [2, 2, 2, 0]]), k=rng.randrange(1, 7))
+        allowed = rng.choice([[2], [2], [1, 2, 3], [2, 2, 2, 0]])
+        lengths = rng.choices(allowed, k=rng.randrange(1, 7))
         held = [length + (rng.random() < 0.1) for length in lengths[:-1]]
         held.append(rng.randrange(max(lengths[-1], 1)))
         for _ in range(rng.choice([0, 0, 3])):
@@ -216,12 +230,13 @@ def _sessions(rng):
 
 
 def _factor_history(rng):
+    names = ["Coal", "Other", "Tide", "Unused"]
     starts = [_hour(number) for number in (-5, 30, 30, 200.5, 9000)]
     return [
         {
             "revision_id": number,
             "valid_from": rng.choice(starts),
-            **_factor(rng.choice(["Coal", "Other", "Tide", "Unused"]), rng.choice(["0.9", "0.3", "2"])),
+            **_factor(rng.choice(names), rng.choice(["0.9", "0.3", "2"])),
         }
         for number in rng.sample(range(99), 14)
     ]
@@ -229,7 +244,7 @@ def _factor_history(rng):
 
 def _factor_files():
     texts = {
-        "quoted.csv": '\r\nname,factor\r\n" ""Odd"", ",1e-1,more\r\n\r\nOther," 0.2 "\r\nCoal,.0000005',
+        "quoted.csv": '\r\nheader\r\n" ""Odd"", ",1e-1,more\r\n\r\nOther," 0.2 "\r\nCoal,.0000005',
         "grams.csv": "name,factor\nOther,9999.9999994\nSolar,-41\n#Tide,3\n",
         "faulty.csv": "name,factor\nOther,1\n,1\n\"\",\nA\nA,1\nB,9999.9999995\nC,NaN\n  \n",
         "no_fallback.csv": "name,factor\nother,1\nOther ,1\n",

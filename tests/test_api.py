@@ -28,18 +28,16 @@ class FakeSource:
     def __call__(self, request):
         if request.offset == self.fails_at_offset:
             return 503, None
-        first, last = ((hour - START) // timedelta(hours=1) for hour in window_of(request))
+        window = request.first_hour, request.last_hour
+        first, last = ((hour - START) // timedelta(hours=1) for hour in window)
         records = [
             api_record(hour, fueltype=f"F{fuel}")
             for hour in range(first, last + 1)
             for fuel in range(self.fuels)
         ]
         page = records[request.offset : request.offset + request.length]
-        return 200, json.dumps({"response": {"total": len(records) + self.lost_records, "data": page}})
-
-
-def window_of(request):
-    return request.first_hour, request.last_hour
+        total = len(records) + self.lost_records
+        return 200, json.dumps({"response": {"total": total, "data": page}})
 
 
 @pytest.mark.parametrize(("records", "requests"), [(0, 1), (4999, 1), (5000, 2), (5001, 2)])
@@ -89,7 +87,8 @@ def test_requests_name_the_window_and_sort_by_the_whole_key(monkeypatch):
     status, body = HttpPageFetcher(API_KEY)(PageRequest(at(0), at(23), 5000, 5000))
     sent = {name: value for name, (value,) in json.loads(body).items()}
     assert status == 200
-    assert (sent["start"], sent["end"], sent["offset"]) == ("2024-01-01T00", "2024-01-01T23", "5000")
+    assert (sent["start"], sent["end"]) == ("2024-01-01T00", "2024-01-01T23")
+    assert (sent["offset"], sent["length"]) == ("5000", "5000")
     assert [sent[f"sort[{n}][column]"] for n in range(3)] == ["period", "respondent", "fueltype"]
     assert sent["api_key"] == "<api key>"
 

@@ -71,7 +71,8 @@ def test_a_null_fuel_name_stops_the_build_before_the_marts(warehouse, factors):
 def test_a_failed_warn_check_stops_nothing(warehouse, factors):
     checks = {**DECLARED_CHECKS, "staged": not_null("loaded_at", severity="warn")}
     report = build_models(warehouse, source_of(warehouse, GOOD), factors, checks)
-    assert [row.column_name for row in report.check_results if row.status == "warn"] == ["loaded_at"]
+    (warning,) = [row for row in report.check_results if row.status == "warn"]
+    assert warning.column_name == "loaded_at"
     assert report.marts_published
 
 

@@ -42,7 +42,8 @@ def test_value_quantiles_are_within_a_fifth_of_a_percent_of_their_rank(spark, da
     exact = dict(list(records.value.astype(float).groupby(records.respondent)))
     for row in monitoring.approx_feed_value_quantiles(spark, data_dir).collect():
         values = exact.pop(row.respondent)
-        assert (row.records, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.records == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         for estimate, fraction in ((row.p01, 0.01), (row.p50, 0.5), (row.p99, 0.99)):
             assert_near_rank(estimate, values, fraction, 0.002)
     assert not exact

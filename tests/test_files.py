@@ -33,7 +33,8 @@ from tests.support import (
 def test_json_numbers_keep_every_digit(spark):
     numbers = ["9999999999999.995", "0.004999999999999999999", "1.50", "1E400", "-0"]
     data = ", ".join(f'{{"value" : {number}}}' for number in numbers)
-    pages = frame(spark, API_PAGE, [{"page_id": 1, "body": f'{{"response": {{"data": [{data}]}}}}'}])
+    body = f'{{"response": {{"data": [{data}]}}}}'
+    pages = frame(spark, API_PAGE, [{"page_id": 1, "body": body}])
     values = by_key(envelope_records(pages, "page_id"), "record_no", "value")
     assert values == dict(enumerate(numbers, 1))
 
@@ -98,7 +99,8 @@ def test_factor_names_survive_csv_exactly(spark, tmp_path):
 def test_a_wordy_factor_fails_the_read_and_the_review(spark, tmp_path):
     (tmp_path / "good.csv").write_text("name,factor\r\nOther,0.15\r\n")
     (tmp_path / "wordy.csv").write_text("name,factor\nOther,tbd\n")
-    reviewed = factor_files.review_factor_files(factor_files.read_factor_files(spark, str(tmp_path)))
+    files = factor_files.read_factor_files(spark, str(tmp_path))
+    reviewed = factor_files.review_factor_files(files)
     assert set(rows_of(reviewed, "file_name", "problem", "file_usable")) == {
         ("good.csv", None, True),
         ("wordy.csv", "bad_factor", False),
@@ -117,4 +119,5 @@ def test_an_export_of_several_files_reads_back_in_key_order(spark, tmp_path):
     assert len(files) > 1
     in_name_order = [value for file in files for value in pq.read_table(file)["value"].to_pylist()]
     assert in_name_order == list(range(1, 201))
-    assert by_key(read_ordered(spark, str(path)), "row_no", "value") == {n: n for n in range(1, 201)}
+    numbered = by_key(read_ordered(spark, str(path)), "row_no", "value")
+    assert numbered == dict(enumerate(in_name_order, 1))

@@ -100,7 +100,8 @@ def test_restoring_accounts_for_every_row_and_is_stable(spark, warehouse, tmp_pa
     assert min(ids.values()) > 99
 
     quarantine = spark.read.parquet(f"{warehouse.folder.uri}/quarantine/export_rows")
-    assert by_key(quarantine, "reason", "copies") == {"repeated": 2, "superseded": 1, "incomplete": 2}
+    copies = by_key(quarantine, "reason", "copies")
+    assert copies == {"repeated": 2, "superseded": 1, "incomplete": 2}
 
     again = restore_export(Warehouse(spark, tmp_path / "again"), restored.select(*READING.names))
     assert rows_of(again, *READING.names) == rows_of(restored, *READING.names)

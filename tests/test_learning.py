@@ -49,7 +49,8 @@ def hours_with_two_futures(spark, medium_data):
     """The hours as they are, and with other readings from the first test day on."""
     inputs = Inputs(spark, medium_data)
     other = scrambled(inputs.readings(), F.col("period") >= utc_literal(FIRST_TEST_DAY))
-    return inputs.generating_hours(), generating_hours(with_emissions(stage(other), inputs.factors()))
+    other_emissions = with_emissions(stage(other), inputs.factors())
+    return inputs.generating_hours(), generating_hours(other_emissions)
 
 
 def test_forecasts_cover_the_hours_that_follow_a_known_one(spark, data_dir):
@@ -74,8 +75,9 @@ def test_forecasts_beat_yesterdays_value(spark, medium_data):
 
 def test_forecasts_see_nothing_of_the_last_day(hours_with_two_futures):
     first_day = F.col("period_utc").cast("date") == FIRST_TEST_DAY.date()
+    day_before = FIRST_TEST_DAY - 24 * ONE_HOUR
     real, other = (
-        table_of(forecast_day_ahead(hours, datetime(2024, 3, 11), FIRST_TEST_DAY).where(first_day), HOUR)
+        table_of(forecast_day_ahead(hours, day_before, FIRST_TEST_DAY).where(first_day), HOUR)
         for hours in hours_with_two_futures
     )
     assert not real.actual.equals(other.actual)
@@ -94,7 +96,8 @@ def test_clean_hours_are_the_six_lowest_of_each_full_day(spark, data_dir):
 
 def test_clean_hours_are_ranked_above_the_others(spark, medium_data):
     result = table_of(learning.clean_hour_classifier(spark, medium_data), HOUR)
-    clean, others = (result.probability[result.is_clean == flag].to_numpy() for flag in (True, False))
+    scores = result.probability.to_numpy()
+    clean, others = scores[result.is_clean], scores[~result.is_clean]
     assert len(result) >= 1000
     assert np.greater.outer(clean, others).mean() >= 0.85
 
@@ -122,12 +125,13 @@ def test_clusters_are_tight_and_each_day_is_nearest_its_own(spark, data_dir):
     means = np.array([mixes[result.cluster == cluster].mean(axis=0) for cluster in range(6)])
     distances = np.square(mixes[:, None] - means).sum(axis=2)
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.95
-    assert np.square(mixes - means[result.cluster]).sum() <= 0.65 * len(mixes) * mixes.var(axis=0).sum()
+    total_spread = np.square(mixes - mixes.mean(axis=0)).sum()
+    assert np.square(mixes - means[result.cluster]).sum() <= 0.65 * total_spread
 
 
 def test_equal_mixes_share_a_cluster_however_many_fuels_there_are(spark):
     fuels = range(MAX_DIMENSIONS + 10)
-    rows = [reading(0, size, f"F{fuel}", respondent=f"R{size}") for size in (1, 2) for fuel in fuels]
+    rows = [reading(0, mw, f"F{fuel}", respondent=f"R{mw}") for mw in (1, 2) for fuel in fuels]
     rows.append(reading(0, 5, "F0", respondent="single"))
     clusters = by_key(cluster_fuel_mixes(readings_frame(spark, rows)), "respondent", "cluster")
     assert clusters["R1"] == clusters["R2"] != clusters["single"]
@@ -155,7 +159,8 @@ def test_estimates_cover_short_gaps_and_held_out_readings(spark, data_dir):
 
 
 def test_estimates_beat_repeating_the_last_reading(spark, medium_data):
-    result = table_of(learning.missing_generation_estimates(spark, medium_data), READING_KEY).dropna()
+    estimates = learning.missing_generation_estimates(spark, medium_data)
+    result = table_of(estimates.where("kind = 'held_out'"), READING_KEY)
     errors = result[["estimate", "baseline"]].sub(result.actual, axis=0).abs().median()
     assert len(result) >= 1000
     assert errors.estimate <= 0.7 * errors.baseline
@@ -175,11 +180,12 @@ def test_planted_faults_are_the_only_unusual_hours(spark, factors):
     rng, values = Random(1), {}
     for hour in range(20 * 24):
         sun = max(0, 400 * sin(tau * (hour - 6) / 24))
-        for name, level in (("Solar", sun), ("Natural Gas", 600 - sun), ("Nuclear", 400), ("Hydro", 20)):
+        levels = {"Solar": sun, "Natural Gas": 600 - sun, "Nuclear": 400, "Hydro": 20}
+        for name, level in levels.items():
             values[hour, name] = round(level * rng.uniform(0.9, 1.1), 2)
     values[50, "Hydro"] *= 40
     del values[100, "Nuclear"]
-    for name in ("Solar", "Natural Gas", "Nuclear", "Hydro"):
+    for name in levels:
         values[150, name] *= 1000
         values[200, name] = 0
 

@@ -97,7 +97,8 @@ def test_a_long_factor_list_gives_the_same_rows(spark, readings, factors, emissi
 
 def test_a_factor_listed_twice_is_caught_by_the_checks(readings, factors):
     twice = factors.union(factors.where("fuel_type_name = 'Coal'"))
-    report = run_checks({"factors": twice, "with_emissions": with_emissions(stage(readings), twice)})
+    emissions = with_emissions(stage(readings), twice)
+    report = run_checks({"factors": twice, "with_emissions": emissions})
     assert set(rows_of(report.where("status = 'fail'"), "model", "check_name", "row_count")) == {
         ("factors", "unique", 12),
         ("with_emissions", "unique", 12),
@@ -114,9 +115,9 @@ def test_strict_forms_name_the_unknown_fuel(readings, factors):
     night = region_at_hour(readings, "New England", 2)
     assert by_key(strict_emissions(night, factors), "id", "emissions") == {1: 2940, 2: 36, 3: 11}
     assert strict_totals(night, factors, fail=True).first().emissions_total == 2987
-    for result in (strict_emissions(readings, factors), strict_totals(readings, factors, fail=True)):
+    for strict_form in (strict_emissions, strict_totals):
         with pytest.raises(PySparkException, match="Geothermal"):
-            result.collect()
+            strict_form(readings, factors, fail=True).collect()
 
 
 def test_hour_range_includes_both_ends(readings):

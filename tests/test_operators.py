@@ -67,7 +67,8 @@ def test_as_of_join_takes_the_latest_version_of_any_age(spark):
     def in_force(key, time):
         return max((v for k, since, v in versions if k == key and since <= time), default=None)
 
-    right = versions_in_force(small_frame(spark, versions, POINTS), "key", F.col("time"), F.col("known"))
+    starts = small_frame(spark, versions, POINTS)
+    right = versions_in_force(starts, "key", F.col("time"), F.col("known"))
     joined = join_as_of(small_frame(spark, points, POINTS), right, "key", "time", "found")
     expected = {(key, time, in_force(key, time)): 1 for key, time, _ in points}
     assert rows_of(joined, "key", "time", "found") == expected

@@ -77,7 +77,8 @@ def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, monkeypa
 def data_without_fallback(tmp_path_factory):
     tables = awkward_tables()
     factors = [row for row in tables["emission_factors"] if row["fuel_type_name"] != "Other"]
-    return write_tables(tmp_path_factory.mktemp("no_fallback"), tables | {"emission_factors": factors})
+    tables["emission_factors"] = factors
+    return write_tables(tmp_path_factory.mktemp("no_fallback"), tables)
 
 
 @pytest.mark.parametrize(
