@@ -40,7 +40,8 @@ DEFAULT_QUERY = "hourly_intensity"
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return options.run(build_session(options.master), options) or 0
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    return options.run(build_session(options.master, settings), options) or 0
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -166,6 +167,7 @@ def _show(report: DataFrame) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gridcarbon", description="Carbon intensity of electricity grids")
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
+    parser.add_argument("--conf", action="append", default=[], help="Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     stored, rated, windowed, fed = (ArgumentParser(add_help=False) for _ in range(4))

@@ -79,7 +79,7 @@ def with_emissions(staged: DataFrame, factors: DataFrame) -> DataFrame:
     return rated.withColumn("co2_grams", co2_grams("generation_mw", FACTOR))
 
 
-def emissions_view(staged_name: str, factors_name: str) -> str:
+def emissions_view(staged_query: str, factors_name: str) -> str:
     """`with_emissions` as the text of a catalog view, for a list that passed its checks."""
     fallback = f"SELECT max({FACTOR}) FROM {factors_name} WHERE fuel_type_name = '{FALLBACK_FUEL}'"
     return f"""
@@ -88,6 +88,6 @@ def emissions_view(staged_name: str, factors_name: str) -> str:
             SELECT {", ".join(_READING_COLUMNS)},
                    ifnull(listed.{FACTOR}, ({fallback})) AS {FACTOR},
                    isnull(listed.{FACTOR}) AS is_emissions_factor_imputed
-            FROM {staged_name} LEFT JOIN {factors_name} AS listed USING (fuel_type_name)
+            FROM ({staged_query}) LEFT JOIN {factors_name} AS listed USING (fuel_type_name)
         )
     """

@@ -12,11 +12,9 @@ from gridcarbon.operators.marts import fuel_mix, hourly_intensity
 from gridcarbon.operators.staging import stage
 from gridcarbon.schemas import FACTOR, FUEL_MIX, HOURLY_INTENSITY
 from gridcarbon.session import run_together
+from gridcarbon.sources.catalog import Source
 from gridcarbon.sources.dated_table import DatedTable, Snapshot
 from gridcarbon.sources.folder import Folder
-from gridcarbon.sources.parquet import ParquetTable
-
-Source = Snapshot | ParquetTable
 
 
 @dataclass(frozen=True)

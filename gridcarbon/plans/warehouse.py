@@ -9,23 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcarbon.functions.time import utc_now
 from gridcarbon.plans.stored_marts import StoredMarts
 from gridcarbon.scratch import scratch_folder
-from gridcarbon.session import direct_listing
 from gridcarbon.sources.archive import PageArchive, PullArchive
+from gridcarbon.sources.catalog import Catalog
 from gridcarbon.sources.folder import Folder
 from gridcarbon.sources.parquet import ParquetTable
 from gridcarbon.sources.readings_table import ReadingsTable
 
 
 class Warehouse:
-    """Stored readings, marts and archives, and the catalog schemas that SQL users see.
-
-    `schema_prefix` keeps the views of several warehouses apart in one catalog.
-    """
+    """Stored readings, marts and archives, and the views of them that SQL users see."""
 
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
         self.spark = spark
-        self.schema_prefix = schema_prefix
         self.folder = Folder(spark, root)
+        self.catalog = Catalog(self.folder / "schemas", schema_prefix)
         self.readings = ReadingsTable(self.folder / "raw/generation")
         self.marts = StoredMarts(self.folder / "marts")
         self.pull_archive = PullArchive(self.folder / "archive/pulls")
@@ -44,19 +41,7 @@ class Warehouse:
         rows.write.parquet(path)
         return ParquetTable(self.spark, path, rows.schema)
 
-    def view_name(self, layer: str, model: str) -> str:
-        return f"{self.schema_prefix}{layer}.{model}"
-
-    def publish(self, layer: str, model: str, query: str) -> str:
-        """Point the catalog view of a model at `query`, and return the name of the view."""
-        schema, view = self.schema_prefix + layer, self.view_name(layer, model)
-        location = f"{self.folder.uri}/schemas/{layer}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
-        with direct_listing(self.spark):
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return view
-
     def publish_marts(self) -> None:
         """Point the views of the marts at their current versions."""
         for name, table in self.marts.by_name().items():
-            self.publish("marts", name, table.snapshot().sql())
+            self.catalog.publish("marts", name, self.catalog.query_for(table.snapshot()))

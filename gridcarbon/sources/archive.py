@@ -82,7 +82,8 @@ class PullArchive(_Archive):
         """Archive the records that are not in the archive yet."""
         pulls = feed.select("pulled_at").distinct()
         if stamps := self._values_shared_with(pulls, run_stamp("pulled_at")):
-            feed = feed.join(self.records(stamps), ["pulled_at", "record_id"], "left_anti")
+            held = self.envelopes(stamps).selectExpr("pulled_at", "explode(record_ids) record_id")
+            feed = feed.join(held, ["pulled_at", "record_id"], "left_anti")
         # An envelope covers a fixed range of record ids, which bounds it in a pull of any size.
         id_range = F.call_function("div", F.col("record_id"), F.lit(ENVELOPE_RECORDS))
         numbered = F.struct("record_id", F.struct(*FIELDS).alias("record"))

@@ -115,16 +115,6 @@ class Snapshot:
         """The rows of some dates or of all, with the date as a partition column."""
         return self.table.read_parts(self._parts_of(dates))
 
-    def sql(self) -> str:
-        """A query for this version's rows, for use in a catalog view."""
-        fields = StructType(list(self.table.schema)).add(self.table.date_column, DATE)
-        if not self.parts:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        data, any_part = self.table.data_uri, "{" + ",".join(sorted(self.parts)) + "}"
-        files = f"parquet.`{data}/{any_part}` WITH ('basePath' = '{data}')"
-        return f"SELECT {', '.join(fields.names)} FROM {files}"
-
     def dates_changed_from(self, parts: Collection[str]) -> set[str]:
         """The dates whose files differ from those of the version made up of `parts`."""
         return {_date_of(part) for part in self.parts.symmetric_difference(parts)}

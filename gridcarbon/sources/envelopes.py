@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType
 from gridcarbon.functions.columns import ColumnOrName, as_column
 from gridcarbon.functions.parsing import parse_count
 from gridcarbon.schemas import FIELDS, TEXT, schema_of
+from gridcarbon.session import small_frame
+from gridcarbon.sources.folder import Folder
 
 JSON_KEYS = tuple(name.replace("_", "-") for name in FIELDS)
 RECORDS = ArrayType(schema_of(**dict.fromkeys(FIELDS, TEXT)))
@@ -72,8 +74,10 @@ def envelope_records(pages: DataFrame, identifier: str, strict: bool = False) ->
 
 def read_envelope_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """`envelope_records` for a folder that holds one envelope per file, indented or not."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    pages = files.select("_metadata.file_path", F.col("value").alias("body"))
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
+    # Spark skips a file without bytes, but that is a broken envelope too.
+    unread = [(file_path, "") for file_path in Folder(spark, path).empty_files("[^_.]*")]
+    pages = small_frame(spark, unread, schema_of(file_path=TEXT, body=TEXT)).union(files)
     return envelope_records(pages, "file_path", strict)
 
 

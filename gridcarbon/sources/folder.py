@@ -32,13 +32,14 @@ class Folder:
 
     def empty_files(self, pattern: str) -> list[str]:
         """The paths of the matching files that hold no bytes."""
-        entries = self._entries(pattern)
-        return [entry.getPath().toString() for entry in entries if entry.getLen() == 0]
+        empty = (entry for entry in self._entries(pattern) if entry.getLen() == 0)
+        return [entry.getPath().toString() for entry in empty if entry.isFile()]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            io_utils = getattr(self.spark._jvm, "org.apache.commons.io.IOUtils")
+            return io_utils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

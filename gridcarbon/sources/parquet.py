@@ -5,8 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridcarbon.sources.folder import Folder
-
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -18,8 +16,3 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def sql(self) -> str:
-        """A query for the same rows, for use in a catalog view."""
-        location = Folder(self.spark, self.path).uri
-        return f"SELECT {', '.join(self.schema.names)} FROM parquet.`{location}`"

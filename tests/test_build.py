@@ -62,10 +62,16 @@ def test_bad_builds_leave_the_last_good_models_in_place(spark, warehouse, factor
     assert published(spark) == expected
 
 
-def test_a_null_fuel_name_stops_the_build_before_the_marts(warehouse, factors):
+def test_a_null_fuel_name_gets_no_further_than_staging(spark, warehouse, factors):
+    build_models(warehouse, source_of(warehouse, GOOD), factors)
+    before = published(spark)
+
     report = build_models(warehouse, source_of(warehouse, [reading(0, 1, type_name=None)]), factors)
     assert report.outcomes["with_emissions"] == ("failed", 1, 1)
     assert {report.outcomes[mart] for mart in MARTS} == {("skipped", None, None)}
+    staged, *later_models = published(spark)
+    assert staged.total() == 1
+    assert later_models == before[1:]
 
 
 def test_a_failed_warn_check_stops_nothing(warehouse, factors):

@@ -9,7 +9,7 @@ from tests.support import feed_frame, reading, readings_frame, record, rows_of
 @pytest.fixture
 def session(spark, monkeypatch):
     own = spark.newSession()
-    monkeypatch.setattr(cli, "build_session", lambda _: own)
+    monkeypatch.setattr(cli, "build_session", lambda *_: own)
     return own
 
 

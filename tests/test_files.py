@@ -39,14 +39,15 @@ def test_json_numbers_keep_every_digit(spark):
     assert values == dict(enumerate(numbers, 1))
 
 
-def test_a_folder_of_envelopes_shows_or_refuses_the_broken_one(spark, tmp_path):
+@pytest.mark.parametrize("cut_at", [0, -1])
+def test_a_folder_of_envelopes_shows_or_refuses_the_broken_one(spark, tmp_path, cut_at):
     envelope = {"response": {"total": 1, "data": [api_record(0)]}}
     (tmp_path / "compact.json").write_text(json.dumps(envelope))
     (tmp_path / "indented.json").write_text(json.dumps(envelope, indent=2))
     assert read_envelope_files(spark, str(tmp_path), strict=True).count() == 2
 
     # Cut off on purpose for this test.
-    (tmp_path / "cut.json").write_text(json.dumps(envelope)[:-1])
+    (tmp_path / "cut.json").write_text(json.dumps(envelope)[:cut_at])
     flags = rows_of(read_envelope_files(spark, str(tmp_path)), "is_broken", "type_name")
     assert flags == {(False, "Natural Gas"): 2, (True, None): 1}
     with pytest.raises(PySparkException, match=r"Broken envelope: .*cut\.json"):

@@ -1,6 +1,8 @@
 """Every ready-made query against the SQL that stands beside it."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pyarrow.compute as pc
 import pytest
@@ -24,33 +26,70 @@ SQL = {
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 } | SQL_WITHOUT_IDS
 
+PUBLISHING = ("transform_build", "refresh_end_to_end", "stream_mart_refresh")
+NEEDING_THE_FALLBACK = (
+    *PUBLISHING,
+    "hourly_intensity",
+    "quality_report",
+    "factor_restatement",
+    "charging_footprint",
+    "stream_current_intensity",
+)
+CASES = [
+    *product(["small_data", "awkward_data", "empty_data"], SQL),
+    *product(["data_without_fallback"], [*NEEDING_THE_FALLBACK, "strict_emissions_by_region_hour"]),
+]
+
+
+@pytest.fixture(scope="module")
+def data_without_fallback(tmp_path_factory):
+    tables = awkward_tables()
+    factors = [row for row in tables["emission_factors"] if row["fuel_type_name"] != "Other"]
+    tables["emission_factors"] = factors
+    return write_tables(tmp_path_factory.mktemp("no_fallback"), tables)
 
-def assert_matches_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir).toArrow()
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, started ahead and a few at a time, since tiny jobs mostly wait.
+
+    Queries that publish views share the catalog, so they take turns.
+    """
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as side_by_side, ThreadPoolExecutor(1) as in_turn:
+        started = {}
+        for item in request.session.items:
+            if item.function is test_result_matches_sql:
+                tables, name = item.callspec.params["tables"], item.callspec.params["name"]
+                pool = in_turn if name in PUBLISHING else side_by_side
+                started[tables, name] = pool.submit(run, name, request.getfixturevalue(tables))
+        yield started
+        for future in started.values():
+            future.cancel()
+
+
+def assert_matches_sql(result, name, data_dir):
     if name in SQL_WITHOUT_IDS:
         assert pc.count_distinct(result["id"]).as_py() == len(result)
         result = result.drop(["id"])
     assert_same_table(result, run_sql(data_dir, SQL[name]))
-    return result
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_edge_cases(spark, awkward_data, name):
-    assert len(assert_matches_sql(spark, name, awkward_data)) > 0
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_ordinary_tables(spark, small_data, name):
-    assert_matches_sql(spark, name, small_data)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_result_matches_sql(request, results, tables, name):
+    result = results[tables, name].result()
+    assert_matches_sql(result, name, request.getfixturevalue(tables))
+    if tables == "awkward_data":
+        assert len(result) > 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    if name in SQL:
-        assert_matches_sql(spark, name, empty_data)
-    else:
-        expected = [(None, 0, 0)] if name == "approx_distinct_readings" else []
-        assert QUERIES[name](spark, empty_data).collect() == expected
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
+    expected = [(None, 0, 0)] if name == "approx_distinct_readings" else []
+    assert QUERIES[name](spark, empty_data).collect() == expected
 
 
 @pytest.mark.parametrize(
@@ -70,29 +109,4 @@ def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, monkeypa
         monkeypatch.setattr(module, "is_small", lambda *_: False)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert_matches_sql(session, name, awkward_data)
-
-
-@pytest.fixture(scope="module")
-def data_without_fallback(tmp_path_factory):
-    tables = awkward_tables()
-    factors = [row for row in tables["emission_factors"] if row["fuel_type_name"] != "Other"]
-    tables["emission_factors"] = factors
-    return write_tables(tmp_path_factory.mktemp("no_fallback"), tables)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "hourly_intensity",
-        "quality_report",
-        "transform_build",
-        "refresh_end_to_end",
-        "factor_restatement",
-        "strict_emissions_by_region_hour",
-        "charging_footprint",
-        "stream_current_intensity",
-    ],
-)
-def test_without_the_fallback_factor(spark, data_without_fallback, name):
-    assert_matches_sql(spark, name, data_without_fallback)
+    assert_matches_sql(QUERIES[name](session, awkward_data).toArrow(), name, awkward_data)

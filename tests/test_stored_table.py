@@ -95,12 +95,12 @@ def test_a_new_table_is_empty_and_typed(spark, warehouse):
     assert created.version == 1
     assert created.read().isEmpty()
     assert dict(created.read().dtypes)["value"] == "decimal(15,2)"
-    assert spark.sql(created.sql()).dtypes == created.read().dtypes
+    assert spark.sql(warehouse.catalog.query_for(created)).dtypes == created.read().dtypes
 
 
-def test_sql_sees_a_version_made_of_several_loads(spark, table):
+def test_sql_sees_a_version_made_of_several_loads(spark, warehouse, table):
     current = load(table, record(0, "11"))
-    assert rows_of(spark.sql(current.sql())) == rows_of(current.read())
+    assert rows_of(spark.sql(warehouse.catalog.query_for(current))) == rows_of(current.read())
 
 
 def test_a_window_opens_only_its_dates(table):
