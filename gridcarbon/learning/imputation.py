@@ -1,9 +1,9 @@
 """Estimating the readings that are missing from short gaps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcarbon.functions.measures import clip
+from gridcarbon.functions.measures import clip, ratio
 from gridcarbon.functions.time import epoch_micros, hourly_steps
 from gridcarbon.operators.joins import as_lookup
 from gridcarbon.operators.timeline import along, known_neighbour, with_nearest, with_previous
@@ -51,7 +51,8 @@ def _timeline(readings: DataFrame, held_out: Column, max_distance_hours: int) ->
     paired = with_previous(readings.select(*SERIES, "period"), SERIES, "period", max_distance_hours)
     steps = F.explode(hourly_steps("previous.period", "period")).alias("period")
     missing = materialize(paired.select(*SERIES, steps)).withColumn("kind", F.lit("gap"))
-    timed = present.unionByName(missing, True).withColumn("at", epoch_micros("period"))
+    every_hour = present.unionByName(missing, allowMissingColumns=True)
+    timed = every_hour.withColumn("at", epoch_micros("period"))
     return timed.withColumn("point", F.when(F.col("kind") == "visible", F.struct("at", "value")))
 
 
@@ -91,5 +92,5 @@ def _local_shapes(timeline: DataFrame) -> DataFrame:
 
 def _on_line(left: str, right: str) -> Column:
     start, end = F.col(left), F.col(right)
-    progress = (F.col("at") - start["at"]) / (end["at"] - start["at"])
+    progress = ratio(F.col("at") - start["at"], end["at"] - start["at"])
     return start["value"] + (end["value"] - start["value"]) * progress

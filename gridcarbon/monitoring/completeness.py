@@ -1,6 +1,7 @@
 """What the stored readings lack: missing hours, thin days, stale operators and late inserts."""
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +63,8 @@ def daily_coverage(readings: DataFrame) -> DataFrame:
     reported = readings.groupBy("respondent", day_of("period").alias("day"), "period").agg(
         F.count("*").alias("readings")
     )
-    parts = calendar.unionByName(expected, True).unionByName(reported, True)
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    parts = reduce(stack, (calendar, expected, reported))
     days = parts.groupBy("respondent", day).agg(
         _total("readings"), F.count("period").alias("hours_reported"), _total("expected")
     )

@@ -39,7 +39,8 @@ def pull_change_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
     was before all these pulls.
     """
     # Stored values have no pull, so they sort first and a single window replaces a join.
-    values = _value_per_pull(records).unionByName(stored.select(*KEY, "value"), True)
+    known = stored.select(*KEY, "value")
+    values = _value_per_pull(records).unionByName(known, allowMissingColumns=True)
     in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("pulled_at"))
     compared = values.withColumn("is_revised", F.col("value") != F.lag("value").over(in_order))
     is_revised = F.col("is_revised")

@@ -12,16 +12,26 @@ from gridcarbon.schemas import FACTOR
 
 @dataclass(frozen=True)
 class Check:
-    """A rule for a relation. Breaking an 'error' rule stops a build; a 'warn' rule does not."""
+    """A rule for a relation. Breaking an 'error' rule stops a build; a 'warn' rule does not.
+
+    With a SQL `condition`, every row for which it is false is a failure. Without one, the
+    columns must be unique.
+    """
 
     name: str
     columns: tuple[str, ...]
     severity: str = "error"
+    condition: str | None = None
 
 
 def not_null(*columns: str, severity: str = "error") -> list[Check]:
     """A check for each column. Every null row is one failure."""
-    return [Check("not_null", (column,), severity) for column in columns]
+    return [Check("not_null", (column,), severity, f"{column} IS NOT NULL") for column in columns]
+
+
+def in_range(column: str, low: float, high: float, severity: str = "error") -> list[Check]:
+    """A check that a column lies within bounds, both allowed. Nulls pass."""
+    return [Check("in_range", (column,), severity, f"{column} BETWEEN {low} AND {high}")]
 
 
 def unique(*columns: str, severity: str = "error") -> list[Check]:
@@ -52,16 +62,16 @@ DECLARED_CHECKS: Checks = {
 def run_checks(relations: Mapping[str, DataFrame], checks: Checks = DECLARED_CHECKS) -> DataFrame:
     """One row per check of each relation, with its failures, status and `row_count`.
 
-    All null checks of a relation share one scan, and each uniqueness check shuffles only its
+    All conditions on a relation share one scan, and each uniqueness check shuffles only its
     own columns.
     """
     results = []
     for model, rows in relations.items():
-        null_checks = [check for check in checks[model] if check.name == "not_null"]
-        if null_checks:
-            results.append(_count_nulls(model, rows, null_checks))
-        others = [check for check in checks[model] if check not in null_checks]
-        results += [_count_repeats(model, rows, check) for check in others]
+        row_checks = [check for check in checks[model] if check.condition]
+        if row_checks:
+            results.append(_count_failing_rows(model, rows, row_checks))
+        uniqueness_checks = [check for check in checks[model] if not check.condition]
+        results += [_count_repeats(model, rows, check) for check in uniqueness_checks]
     status = (
         F.when(F.col("failures") == 0, "pass")
         .when(F.col("severity") == "error", "fail")
@@ -101,8 +111,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return counted.where(F.col("occurrences") > 1)
 
 
-def _count_nulls(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    results = [_result(model, c, F.count_if(F.col(c.columns[0]).isNull())) for c in checks]
+def _count_failing_rows(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    results = [_result(model, check, F.count_if(~F.expr(check.condition))) for check in checks]
     counted = rows.agg(F.array(*results).alias("results"), F.count("*").alias("row_count"))
     return counted.select(F.inline("results"), "row_count")
 

@@ -1,4 +1,4 @@
-"""Judging received text records and turning the valid ones into typed readings."""
+"""Validating received text records and turning the valid ones into typed readings."""
 
 from functools import reduce
 from operator import and_
@@ -19,7 +19,7 @@ MAX_LENGTHS = {
 }
 
 
-def judge(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame) -> DataFrame:
     """Type `period` and `value`, null where they do not parse, and add `is_valid`."""
     parsed = F.struct(parse_hour("period"), parse_decimal("value", MEGAWATTS))
     # Catalyst copies a projected expression into each filter on it. A generator's output is
@@ -36,7 +36,7 @@ def judge(records: DataFrame) -> DataFrame:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The records that the stored table accepts, typed. Other columns pass through."""
-    return judge(records).where("is_valid").drop("is_valid")
+    return parse_records(records).where("is_valid").drop("is_valid")
 
 
 def invalid_records(records: DataFrame) -> DataFrame:

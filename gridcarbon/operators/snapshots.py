@@ -30,6 +30,7 @@ def _repeat(rows: DataFrame, copies: Column) -> DataFrame:
     """Repeat rows in chunks, so that a row with very many copies is spread over many tasks."""
     starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.withColumn("chunk_start", F.explode(starts))
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    # Chunks are small until they are expanded, so adaptive execution must not merge the tasks.
+    spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     size = F.least(copies - F.col("chunk_start"), F.lit(_COPIES_PER_CHUNK))
     return spread.withColumn("copy", F.explode(F.sequence(F.lit(1), size)))

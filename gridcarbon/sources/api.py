@@ -90,6 +90,10 @@ class Download:
     page_length: int = PAGE_LENGTH
     max_connections: int = 4
 
+    def __post_init__(self) -> None:
+        if min(self.slice_hours, self.page_length, self.max_connections) < 1:
+            raise ValueError("Slice length, page length and connections must be positive")
+
     def pages(self, spark: SparkSession, first_hour: datetime, last_hour: datetime) -> DataFrame:
         """Download the window once, into shared storage, and return its pages."""
         slices = (last_hour - first_hour) // timedelta(hours=self.slice_hours) + 1

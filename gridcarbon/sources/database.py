@@ -12,7 +12,6 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcarbon.operators.pulls import WINDOW_DAYS, recent_readings, window_bounds

@@ -19,9 +19,9 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcarbon.functions.columns import as_column
 from gridcarbon.functions.time import day_of
 from gridcarbon.schemas import DATE, TEXT
 from gridcarbon.session import direct_listing
@@ -70,7 +70,7 @@ class DatedTable:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay rows out for writing: few files for a small date, many tasks for a large one."""
-        typed = [as_column(field.name).cast(field.dataType) for field in self.schema]
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         dated = rows.select(*typed, day_of(self.time_column).alias(self.date_column))
         balanced = dated.hint("rebalance", self.date_column)
         return balanced.sortWithinPartitions(self.date_column, *self.sort_by)
@@ -83,6 +83,7 @@ class DatedTable:
         return [f"{load}/{name}" for name in target.names(f"{self.date_column}=*")]
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some date folders, committed or not."""
         spark = self.folder.spark
         schema = StructType(list(self.schema)).add("load", TEXT).add(self.date_column, DATE)
         reader = spark.read.schema(schema).format("parquet")

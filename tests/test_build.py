@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcarbon import fuel_mix, hourly_intensity, stage, with_emissions
-from gridcarbon.operators.checks import DECLARED_CHECKS, not_null
+from gridcarbon.operators.checks import DECLARED_CHECKS, in_range, not_null
 from gridcarbon.operators.records import valid_records
 from gridcarbon.plans.build import MARTS, build_models
 from gridcarbon.plans.refresh import refresh
@@ -82,6 +82,15 @@ def test_a_failed_warn_check_stops_nothing(warehouse, factors):
     assert report.marts_published
 
 
+def test_a_build_can_be_gated_on_further_checks(warehouse, factors):
+    staged_checks = [*DECLARED_CHECKS["staged"], *in_range("generation_mw", 5, 7)]
+    checks = {**DECLARED_CHECKS, "staged": staged_checks}
+    report = build_models(warehouse, source_of(warehouse, GOOD), factors, checks)
+    (failure,) = [row for row in report.check_results if row.status == "fail"]
+    assert (failure.check_name, failure.failures) == ("in_range", 1)
+    assert not report.marts_published
+
+
 def test_refreshing_recomputes_only_the_dates_that_were_loaded(spark, warehouse, factors):
     refresh(warehouse, feed_frame(spark, [record(0, "1"), record(24, "2")]), factors)
     before = [table.snapshot() for table in warehouse.marts.by_name().values()]
