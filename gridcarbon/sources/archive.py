@@ -16,6 +16,7 @@ from gridcarbon.sources.folder import Folder
 
 ENVELOPE_RECORDS = 1000
 
+_ENVELOPES_PER_FILE = 250
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = {**_JSON_OPTIONS, "mode": "FAILFAST", "ignoreCorruptFiles": "false"}
 _WRITE_OPTIONS = {
@@ -64,8 +65,10 @@ class _Archive:
         wanted = rows.select(value.cast("string")).distinct().collect()
         return sorted({row[0] for row in wanted}.intersection(existing))
 
-    def _append(self, envelopes: DataFrame) -> None:
-        laid_out = envelopes.select(*self.schema.names).hint("rebalance", self.partition)
+    def _append(self, envelopes: DataFrame, envelope_no: Column) -> None:
+        """Write neighbouring envelopes together: a small folder in one task, a large in many."""
+        spread = envelopes.withColumn("file_no", F.floor(envelope_no / _ENVELOPES_PER_FILE))
+        laid_out = spread.hint("rebalance", self.partition, "file_no").select(*self.schema.names)
         writer = laid_out.write.partitionBy(self.partition).options(**_WRITE_OPTIONS)
         writer.json(self.folder.uri, mode="append")
 
@@ -87,17 +90,17 @@ class PullArchive(_Archive):
         # An envelope covers a fixed range of record ids, which bounds it in a pull of any size.
         id_range = F.call_function("div", F.col("record_id"), F.lit(ENVELOPE_RECORDS))
         numbered = F.struct("record_id", F.struct(*FIELDS).alias("record"))
-        groups = feed.groupBy("pulled_at", id_range).agg(
+        groups = feed.groupBy("pulled_at", id_range.alias("id_range")).agg(
             F.sort_array(F.collect_set(numbered)).alias("content")
         )
-        self._append(
-            groups.select(
-                "pulled_at",
-                F.col("content.record_id").alias("record_ids"),
-                as_response("content.record").alias("response"),
-                run_stamp("pulled_at").alias("run_stamp"),
-            )
+        envelopes = groups.withColumns(
+            {
+                "record_ids": F.col("content.record_id"),
+                "response": as_response("content.record"),
+                "run_stamp": run_stamp("pulled_at"),
+            }
         )
+        self._append(envelopes, F.col("id_range"))
 
     def run_stamps(self) -> list[str]:
         """The stamps of the archived pulls, oldest first."""
@@ -138,9 +141,8 @@ class PageArchive(_Archive):
 
     def add(self, pages: DataFrame) -> None:
         """Archive the parsed pages that are not in the archive yet."""
-        fetch_date = day_of("fetched_at")
-        if dates := self._values_shared_with(pages, fetch_date):
+        day = day_of("fetched_at")
+        if dates := self._values_shared_with(pages, day):
             pages = pages.join(self.envelopes(dates), ["fetched_at", "page_id"], "left_anti")
-        self._append(
-            pages.withColumns({"response": as_response("records"), "fetch_date": fetch_date})
-        )
+        envelopes = pages.withColumns({"response": as_response("records"), "fetch_date": day})
+        self._append(envelopes, F.col("page_id"))

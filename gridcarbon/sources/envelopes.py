@@ -19,8 +19,15 @@ RECORDS = ArrayType(schema_of(**dict.fromkeys(FIELDS, TEXT)))
 JSON_RECORDS = ArrayType(schema_of(**dict.fromkeys(JSON_KEYS, TEXT)))
 RESPONSE = schema_of(total=TEXT, data=JSON_RECORDS)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 _END_MARK = "end-of-envelope"
+_MARKED_BODY = schema_of(
+    values=ArrayType(schema_of(response=RESPONSE, **{_END_MARK: TEXT})), malformed=TEXT
+)
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NUMBER_FIELD = rf'("(?:{"|".join(JSON_KEYS)})"\s*+:\s*+)({_JSON_NUMBER})'
 
@@ -31,14 +38,14 @@ def parse_envelopes(pages: DataFrame) -> DataFrame:
     body = F.regexp_replace("body", _NUMBER_FIELD, '$1"$2"')
     # It also ignores whatever follows the first value. A mark after the body is reached only if
     # the body is exactly one value.
-    marked = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":""}}]'))
-    schema = ArrayType(schema_of(response=RESPONSE, **{_END_MARK: TEXT}))
-    parsed = F.explode(F.array(F.from_json(marked, schema, _STRICT_JSON))).alias("parsed")
+    marked = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    parsed = F.explode(F.array(F.from_json(marked, _MARKED_BODY, _STRICT_JSON))).alias("parsed")
 
-    response = F.get("parsed", 0)["response"]
+    response = F.get("parsed.values", 0)["response"]
     is_readable = (
-        (F.array_size("parsed") == 2)
-        & F.get("parsed", 1)[_END_MARK].isNotNull()
+        F.col("parsed.malformed").isNull()
+        & (F.array_size("parsed.values") == 2)
+        & F.get("parsed.values", 1)[_END_MARK].isNotNull()
         & F.forall(response["data"], lambda record: record.isNotNull())
     )
     return pages.select("*", parsed).select(

@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import datetime, timedelta
 from decimal import Decimal
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from gridcarbon.schemas import API_PAGE, EMISSION_FACTOR, FEED_RECORD
 from gridcarbon.session import small_frame
 from gridcarbon.sources import factors as factor_files
 from gridcarbon.sources.archive import ENVELOPE_RECORDS, DamagedArchiveError, PullArchive
-from gridcarbon.sources.envelopes import envelope_records, read_envelope_files
+from gridcarbon.sources.envelopes import envelope_records, parse_envelopes, read_envelope_files
 from gridcarbon.sources.ordered_export import read_ordered, write_ordered
 from tests.support import (
     PULL,
@@ -39,6 +40,27 @@ def test_json_numbers_keep_every_digit(spark):
     assert values == dict(enumerate(numbers, 1))
 
 
+def test_damaged_bodies_are_readable_exactly_when_a_strict_parser_says_so(spark):
+    def values_in(body):
+        try:
+            data = json.loads(body, parse_float=str, parse_int=str)["response"]["data"]
+            return [row.get("value") for row in data] if isinstance(data, list) else None
+        except (ValueError, KeyError, TypeError, AttributeError):
+            return None
+
+    # A made-up body, with one piece at a time replaced on purpose.
+    data = [{"period": 'a"b', "value": 1.5, "extra": [{}]}, {"value": "é", "respondent": ""}]
+    whole, rng, bodies = json.dumps({"response": {"data": data}, "request": {}}), Random(1), []
+    for _ in range(5000):
+        cut = rng.randrange(len(whole))
+        patch = rng.choice(["", *'{}[],:"\\\t x0.-'])
+        bodies.append(whole[:cut] + patch + whole[cut + rng.randrange(4) :])
+
+    pages = frame(spark, API_PAGE, [{"page_id": n, "body": body} for n, body in enumerate(bodies)])
+    parsed = by_key(parse_envelopes(pages), "page_id", "records.value")
+    assert parsed == dict(enumerate(map(values_in, bodies)))
+
+
 @pytest.mark.parametrize("cut_at", [0, -1])
 def test_a_folder_of_envelopes_shows_or_refuses_the_broken_one(spark, tmp_path, cut_at):
     envelope = {"response": {"total": 1, "data": [api_record(0)]}}
