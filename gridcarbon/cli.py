@@ -129,8 +129,12 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
     if not marts.hourly.snapshot().version:
         raise SystemExit(f"No marts have been built in {options.warehouse}")
     for name, table in marts.by_name().items():
+        target = f"{options.schema}.{name}"
         rows = decimals_as_doubles(table.read().select(*table.schema.names))
-        database.replace_table(f"{options.schema}.{name}", rows)
+        if options.since:
+            database.replace_since(target, rows, table.time_column, options.since)
+        else:
+            database.replace_table(target, rows)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -196,7 +200,10 @@ def _parser() -> ArgumentParser:
     command(_audit, stored, fed, windowed)
     command(_sync, stored).add_argument("--pages", required=True, help="Parquet API pages")
     command(_build, stored, rated).add_argument("--source", help="Parquet readings to build from")
-    command(_deliver, stored).add_argument("--schema", default="marts", help="database schema")
+
+    deliver = command(_deliver, stored)
+    deliver.add_argument("--schema", default="marts", help="database schema")
+    deliver.add_argument("--since", type=datetime.fromisoformat, help="send only hours from then")
 
     stream = command(_stream, stored, windowed, rated)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet feed files arrive")

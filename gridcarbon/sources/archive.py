@@ -110,10 +110,10 @@ class PullArchive(_Archive):
         """The feed records of some pulls or of all, exactly as received, and their `run_stamp`."""
         return self._unnest(self.envelopes(run_stamps))
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_files: int = 10_000) -> DataFrame:
         """The same records as a stream, which picks up each pull as it is archived."""
         reader = self.folder.spark.readStream.schema(self.schema).options(**_READ_OPTIONS)
-        return self._unnest(reader.json(self.folder.uri))
+        return self._unnest(reader.option("maxFilesPerTrigger", max_files).json(self.folder.uri))
 
     @staticmethod
     def _unnest(envelopes: DataFrame) -> DataFrame:

@@ -4,16 +4,18 @@ Run the JVMs in UTC, as is usual on clusters: JDBC converts timestamps through t
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import pairwise
 from urllib.parse import urlparse
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from gridcarbon.functions.time import as_utc, utc_literal
 from gridcarbon.operators.pulls import WINDOW_DAYS, recent_readings, window_bounds
 from gridcarbon.scratch import scratch_folder
 
@@ -26,6 +28,12 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
     "double": "DOUBLE PRECISION",
 }
+# Derby holds a lock in memory for every row inserted, so writers take turns at the table instead.
+_BULK_LOAD_SETTINGS = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "3600",
+    "derby.storage.pageSize": "32768",
+}
 
 
 @dataclass(frozen=True)
@@ -43,27 +51,27 @@ class Database:
         An existing table is switched over in one transaction, so readers see the old rows or
         the new ones, and its grants, indexes and views stay.
         """
-        if not self.has_table(table):
+        if self.has_table(table):
+            self._swap_in(table, rows, f"DELETE FROM {table}")
+        else:
             self._create_and_fill(table, rows)
-            return
-        incoming = f"{table}_{uuid4().hex[:8]}"
-        self._create_and_fill(incoming, rows)
-        columns = ", ".join(f'"{name}"' for name in rows.columns)
-        try:
-            self.execute(
-                f"DELETE FROM {table}",
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}",
-            )
-        finally:
-            self.execute(f"DROP TABLE {incoming}")
+
+    def replace_since(self, table: str, rows: DataFrame, time_column: str, since: datetime) -> None:
+        """`replace_table` for the rows from a moment on. Older rows are not sent or touched."""
+        recent = rows.where(F.col(time_column) >= utc_literal(since))
+        if self.has_table(table):
+            outdated = f"{_quoted(time_column)} >= '{as_utc(since)}'"
+            self._swap_in(table, recent, f"DELETE FROM {table} WHERE {outdated}")
+        else:
+            self._create_and_fill(table, recent)
 
     def read_table(self, table: str, time_column: str) -> DataFrame:
         """All rows of `table`, read side by side in ranges of a timestamp column."""
-        extremes = f'SELECT min("{time_column}") AS low, max("{time_column}") AS high FROM {table}'
+        column = _quoted(time_column)
+        extremes = f"SELECT min({column}) AS low, max({column}) AS high FROM {table}"
         low, high = self._read(f"({extremes}) extremes").first()
         if low is None:
             return self._read(table)
-        column = f'"{time_column}"'
         cuts = self._cuts(low, high)[1:-1] or [low]
         ranges = [f"{column} < '{cuts[0]}' OR {column} IS NULL", f"{column} >= '{cuts[-1]}'"]
         return self._read(table, ranges + _ranges_between(column, cuts))
@@ -100,8 +108,18 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _swap_in(self, table: str, rows: DataFrame, delete_statement: str) -> None:
+        incoming = f"{table}_{uuid4().hex[:8]}"
+        self._create_and_fill(incoming, rows)
+        columns = ", ".join(map(_quoted, rows.columns))
+        insert_statement = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}"
+        try:
+            self.execute(delete_statement, insert_statement)
+        finally:
+            self.execute(f"DROP TABLE {incoming}")
+
     def _create_and_fill(self, table: str, rows: DataFrame) -> None:
-        self.execute(f"CREATE TABLE {table} ({_column_definitions(rows.schema)})")
+        self.execute(f"CREATE TABLE {table} ({_column_definitions(rows)})")
         try:
             self._fill(table, rows)
         except Exception:
@@ -157,15 +175,28 @@ def configured_database(spark: SparkSession) -> Database:
         return Database(spark, url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+    return _embedded_database(spark)
+
+
+def _embedded_database(spark: SparkSession) -> Database:
     home = urlparse(scratch_folder(spark, "database").uri).path
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
-    return Database(spark, f"jdbc:derby:{home}/data;create=true")
+    database = Database(spark, f"jdbc:derby:{home}/data;create=true")
+    for name, value in _BULK_LOAD_SETTINGS.items():
+        database.execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
+    # The settings apply from the next start. Derby reports a successful stop as an error.
+    with suppress(Py4JJavaError):
+        Database(spark, f"jdbc:derby:{home}/data;shutdown=true").execute()
+    return database
+
+
+def _quoted(column: str) -> str:
+    return f'"{column}"'
 
 
 def _ranges_between(column: str, cuts: list[datetime]) -> list[str]:
     return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts)]
 
 
-def _column_definitions(schema: StructType) -> str:
-    kinds = {column.name: column.dataType.simpleString() for column in schema}
-    return ", ".join(f'"{name}" {_SQL_TYPES.get(kind, kind)}' for name, kind in kinds.items())
+def _column_definitions(rows: DataFrame) -> str:
+    return ", ".join(f"{_quoted(name)} {_SQL_TYPES.get(kind, kind)}" for name, kind in rows.dtypes)

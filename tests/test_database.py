@@ -30,6 +30,14 @@ def test_a_table_is_created_and_then_replaced(database, readings):
     assert rows_of(database.read_table("marts.copy", "period")) == rows_of(one)
 
 
+def test_recent_rows_can_be_replaced_alone(database, readings):
+    database.replace_table("recent", readings)
+    revised = readings.where("id != 50").withColumn("value", F.lit(7).cast("decimal(15,2)"))
+    database.replace_since("recent", revised, "period", since=at(48))
+    expected = readings.where("id NOT IN (49, 50)").union(revised.where("id = 49"))
+    assert rows_of(database.read_table("recent", "period")) == rows_of(expected)
+
+
 def test_a_failed_publication_keeps_the_earlier_rows(database, readings):
     database.replace_table("kept", readings)
     failing = readings.withColumn("id", F.coalesce(F.raise_error("lost").cast("long"), "id"))
