@@ -1,23 +1,25 @@
-"""Broadcasting behind a size check.
+"""Joins that survive hot keys: a broadcast behind a size check, and a salted shuffle beyond it."""
 
-A side that proves too large is left to a shuffle join, whose hot keys adaptive execution splits.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from gridcarbon.scratch import materialize
 
 # Lookups here are a few codes and numbers wide, so this is some tens of megabytes.
 BROADCAST_ROW_LIMIT = 250_000
+# A key with more rows than this is dealt over several tasks.
+HOT_KEY_ROWS = 100_000
 
 
-def is_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether there are at most `limit` rows. It reads no further than that."""
-    return rows.offset(limit).isEmpty()
+def is_small(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the rows are few enough to broadcast. It reads no further than the limit."""
+    return rows.offset(BROADCAST_ROW_LIMIT if limit is None else limit).isEmpty()
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
     """Mark rows that are cheap to read for broadcast, if they prove to be few."""
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
@@ -25,3 +27,37 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join first, so that the larger need not be shuffled."""
     return broadcast_if_small(materialize(rows))
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose keys may be hot to a narrow lookup: by broadcast if small, else salted."""
+    lookup = materialize(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the `rows` of each hot key over as many tasks as it needs.
+
+    The keys are counted first, so `rows` is read twice. Only the lookup rows of hot keys are
+    copied. The salt is a hash of the row, so a task that is run again deals its rows alike.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_ways"))
+    hot = as_lookup(counts.where("_ways > 1"))
+    ways = F.coalesce("_ways", F.lit(1))
+    salt = F.pmod(F.xxhash64(*_hashable_columns(rows)), ways)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_ways")
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_ways")
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return [field.name for field in plain if not isinstance(field.dataType, VariantType)]

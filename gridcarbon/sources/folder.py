@@ -44,11 +44,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole, or raise `FileExistsError` if the name is taken."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)
