@@ -16,6 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +59,13 @@ class PositionalIndex:
         """Index every term of every row into the folder, which must be new. Null has no terms."""
 
         def to_postings(batches: Batches) -> Iterator[list]:
-            for number, block in enumerate(arrays.text_blocks(batches, segment_bytes)):
-                yield from _segment_rows(block["part"][0].as_py() << 32 | number, block)
+            blocks = arrays.text_blocks(batches, segment_bytes)
+            for segment, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+                yield from _segment_rows(segment, block)
 
-        rows = id_and_text(docs).withColumn("part", F.spark_partition_id())
+        postings = map_batches(id_and_text(docs), to_postings, _ROW)
         options = {"parquet.block.size": 32 << 20, "parquet.enable.dictionary#term": False}
-        map_batches(rows, to_postings, _ROW).write.options(**options).parquet(self.path)
+        postings.write.options(**options).parquet(self.path)
 
     def documents(self) -> DataFrame:
         """Every indexed row as (segment, slot, doc_id, n_words)."""
