@@ -105,9 +105,12 @@ def _number_pairs(sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray,
 
 
 def _ranks_by_frequency(numbers: np.ndarray) -> np.ndarray:
-    """Zero for each rare pair. The others count up from 1 to the most frequent."""
+    """Zero for each rare pair. The others count up from 1 to the most frequent.
+
+    Ties are shuffled. In their order of appearance, only the last pair of a long repeat would win.
+    """
     counts = np.bincount(numbers)
-    frequent = np.flatnonzero(counts >= MIN_USES)
+    frequent = np.random.default_rng(0).permutation(np.flatnonzero(counts >= MIN_USES))
     ranks = np.zeros(len(counts), np.int32)
     ranks[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(1, len(frequent) + 1)
     return ranks
