@@ -58,7 +58,7 @@ def repeated_passages(
 
     Returns (doc_id, source_doc_id, start, end, source_start, source_end, similarity), in word
     positions with the ends excluded. Similarity is equal words over equal words and edits. Every
-    row is verified by alignment, and passages from different sources may overlap.
+    row is verified by alignment. A document's passages may overlap, but none lies within another.
 
     By default, seeds of 5 words find changed passages, unless nearly all of those seeds first occur
     in unrelated documents. Seeds of `min_words` words make sure that an exact repeat 15 words
@@ -78,7 +78,7 @@ def repeated_passages(
             yield list(zip(*found, strict=True))
 
     fields = f"{_PAIR}, {_BOUNDS}, similarity double"
-    return map_batches(_with_words(chains, texts), align, fields).distinct()
+    return _outermost(map_batches(_with_words(chains, texts), align, fields))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -228,6 +228,14 @@ def _passages(row: dict, min_words: int, min_similarity: float) -> Iterator[list
         yield [row["doc_id"], row["source_doc_id"], *bounds, similarity]
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop what a longer passage covers. Of equal ones, that with the earliest source stays."""
+    order = ["start", F.desc("end"), "source_doc_id", "source_start", "source_end", "similarity"]
+    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    is_covered = F.coalesce(F.col("end") <= F.max("end").over(earlier), F.lit(False))
+    return passages.withColumn("is_covered", is_covered).where("NOT is_covered").drop("is_covered")
+
+
 def _cut_words(text: str | None, spans: Sequence[Sequence[int]] | None) -> str | None:
     """Remove sorted spans of words, each with the white space that follows it."""
     if text is None or spans is None:
