@@ -1,6 +1,7 @@
 """Tables in a relational database, written and read in parallel over JDBC.
 
-Run the JVMs in UTC, as is usual on clusters: JDBC converts timestamps through their zone.
+JDBC converts timestamps through the JVM's zone, which shifts them and loses the hours around a
+daylight saving change. So they travel as text, and the database itself converts them.
 """
 
 from collections.abc import Iterator, Mapping
@@ -8,6 +9,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -16,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.time import as_utc, utc_literal
-from gridcarbon.operators.pulls import WINDOW_DAYS, recent_readings, window_bounds
+from gridcarbon.operators.pulls import WINDOW_DAYS, window_bounds
+from gridcarbon.schemas import DATE, UTC_TIME
 from gridcarbon.scratch import scratch_folder
 
 URL_SETTING = "spark.gridcarbon.jdbc.url"
 BATCH_ROWS = 1000
 
 _WRITE_ATTEMPTS = 3
+_TIME = '"range_time"'
 _SQL_TYPES = {
     "string": "VARCHAR(32672)",
     "timestamp_ntz": "TIMESTAMP",
@@ -36,6 +40,22 @@ _BULK_LOAD_SETTINGS = {
 }
 
 
+class _Conversions(NamedTuple):
+    """The SQL that makes a timestamp of a text, and a text of a timestamp."""
+
+    from_text: str
+    to_text: str
+
+
+_STANDARD_CONVERSIONS = _Conversions("CAST({0} AS TIMESTAMP)", "CAST({0} AS VARCHAR(32))")
+# Derby's casts and constants of whole timestamps pass through its JVM's zone. These forms do not.
+_DERBY_CONVERSIONS = _Conversions(
+    "TIMESTAMP({0} || '')",
+    "CAST(CAST({0} AS DATE) AS CHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS CHAR(8))"
+    " || SUBSTR(CAST({0} AS VARCHAR(32)), 20)",
+)
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. Its address and properties may hold secrets, so neither is shown."""
@@ -51,38 +71,37 @@ class Database:
         An existing table is switched over in one transaction, so readers see the old rows or
         the new ones, and its grants, indexes and views stay.
         """
-        if self.has_table(table):
-            self._swap_in(table, rows, f"DELETE FROM {table}")
-        else:
-            self._create_and_fill(table, rows)
+        self._swap_in(table, rows, f"DELETE FROM {table}")
 
     def replace_since(self, table: str, rows: DataFrame, time_column: str, since: datetime) -> None:
-        """`replace_table` for the rows from a moment on. Older rows are not sent or touched."""
-        recent = rows.where(F.col(time_column) >= utc_literal(since))
-        if self.has_table(table):
-            outdated = f"{_quoted(time_column)} >= '{as_utc(since)}'"
-            self._swap_in(table, recent, f"DELETE FROM {table} WHERE {outdated}")
+        """`replace_table` for the rows from a moment on. Older rows are not sent or touched.
+
+        If `time_column` holds dates, the whole day of that moment is replaced.
+        """
+        if rows.schema[time_column].dataType == DATE:
+            day = as_utc(since).date()
+            start, bound = F.lit(day), f"'{day}'"
         else:
-            self._create_and_fill(table, recent)
+            start, bound = utc_literal(since), self._moment(as_utc(since))
+        outdated = f"DELETE FROM {table} WHERE {_quoted(time_column)} >= {bound}"
+        self._swap_in(table, rows.where(F.col(time_column) >= start), outdated)
 
     def read_table(self, table: str, time_column: str) -> DataFrame:
         """All rows of `table`, read side by side in ranges of a timestamp column."""
         column = _quoted(time_column)
-        extremes = f"SELECT min({column}) AS low, max({column}) AS high FROM {table}"
-        low, high = self._read(f"({extremes}) extremes").first()
+        extremes = f'(SELECT min({column}) AS "low", max({column}) AS "high" FROM {table}) extremes'
+        low, high = self._read_ranges(extremes, "low", None).first()
         if low is None:
-            return self._read(table)
-        cuts = self._cuts(low, high)[1:-1] or [low]
-        ranges = [f"{column} < '{cuts[0]}' OR {column} IS NULL", f"{column} >= '{cuts[-1]}'"]
-        return self._read(table, ranges + _ranges_between(column, cuts))
+            return self._read_ranges(table, time_column, None)
+        cuts = self._cuts(low, high)[1:-1] or [self._moment(low)]
+        outer = [f"{_TIME} < {cuts[0]} OR {_TIME} IS NULL", f"{_TIME} >= {cuts[-1]}"]
+        return self._read_ranges(table, time_column, outer + _ranges_between(cuts))
 
     def read_window(self, table: str, now: datetime, days: int = WINDOW_DAYS) -> DataFrame:
         """The readings of the window that ends at `now`, read side by side in ranges of time."""
         start, end = window_bounds(now, days)
-        # The database is asked for a day more on each side, in case a zone shifted what it holds.
-        margin = timedelta(days=1)
-        ranges = _ranges_between('"period"', self._cuts(start - margin, end + margin))
-        return recent_readings(self._read(table, ranges, pushDownPredicate="false"), now, days)
+        cuts = self._cuts(start, end + timedelta(microseconds=1))
+        return self._read_ranges(table, "period", _ranges_between(cuts))
 
     def has_table(self, table: str) -> bool:
         """Whether a table of this unquoted name, with or without a schema, exists."""
@@ -109,22 +128,37 @@ class Database:
                 raise
 
     def _swap_in(self, table: str, rows: DataFrame, delete_statement: str) -> None:
-        incoming = f"{table}_{uuid4().hex[:8]}"
-        self._create_and_fill(incoming, rows)
+        """Send rows to a table of their own, and move them to `table` in one transaction."""
+        sent, values = self._for_sending(rows)
         columns = ", ".join(map(_quoted, rows.columns))
-        insert_statement = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}"
+        create_statement = f"CREATE TABLE {table} ({_column_definitions(rows)})"
+        incoming = f"{table}_{uuid4().hex[:8]}"
+        self.execute(f"CREATE TABLE {incoming} ({_column_definitions(sent)})")
         try:
-            self.execute(delete_statement, insert_statement)
+            self._fill(incoming, sent)
+            self.execute(
+                delete_statement if self.has_table(table) else create_statement,
+                f"INSERT INTO {table} ({columns}) SELECT {values} FROM {incoming}",
+            )
         finally:
             self.execute(f"DROP TABLE {incoming}")
 
-    def _create_and_fill(self, table: str, rows: DataFrame) -> None:
-        self.execute(f"CREATE TABLE {table} ({_column_definitions(rows)})")
-        try:
-            self._fill(table, rows)
-        except Exception:
-            self.execute(f"DROP TABLE {table}")
-            raise
+    def _for_sending(self, rows: DataFrame) -> tuple[DataFrame, str]:
+        """The rows with timestamps as text, and the SQL values that turn them back.
+
+        Not every database takes a null text from Spark, so a flag beside each text stands for it.
+        """
+        sent, values, times = rows, [], _timestamp_columns(rows)
+        for number, (name, kind) in enumerate(rows.dtypes):
+            value, flag = _quoted(name), f"has_column_{number}"
+            if name in times:
+                value = self._conversions.from_text.format(value)
+            if name in times or kind == "string":
+                text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+                sent = sent.withColumns({name: text, flag: F.isnotnull(name).cast("int")})
+                value = f"CASE WHEN {_quoted(flag)} = 1 THEN {value} END"
+            values.append(value)
+        return sent, ", ".join(values)
 
     def _fill(self, table: str, rows: DataFrame) -> None:
         """Insert each row once.
@@ -144,14 +178,32 @@ class Database:
             self.execute(f"DELETE FROM {table}")
         raise RuntimeError(f"Repeated tasks kept doubling rows in {table}")
 
-    def _read(self, table: str, ranges: list[str] | None = None, **options: str) -> DataFrame:
-        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
-        properties = {**defaults, **options, **self.properties}
+    def _read_ranges(self, table: str, time_column: str, ranges: list[str] | None) -> DataFrame:
+        layout = self._read(table)
+        times = _timestamp_columns(layout)
+        values = {_quoted(name): _quoted(name) for name in layout.columns}
+        values |= {name: self._conversions.to_text.format(name) for name in map(_quoted, times)}
+        listed = ", ".join(f"{value} AS {name}" for name, value in values.items())
+        query = f"(SELECT {listed}, {_quoted(time_column)} AS {_TIME} FROM {table}) converted"
+        received = self._read(query, ranges).select(*layout.columns)
+        return received.withColumns({name: F.col(name).cast(UTC_TIME) for name in times})
+
+    def _read(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        # Databases may ignore case or trailing spaces when they compare, so Spark filters itself.
+        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
+        properties = {**defaults, **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
-    def _cuts(self, start: datetime, end: datetime) -> list[datetime]:
-        step = (end - start) / self.max_connections
-        return [start + step * number for number in range(self.max_connections + 1)]
+    def _cuts(self, start: datetime, end: datetime) -> list[str]:
+        shares = range(self.max_connections + 1)
+        return [self._moment(start + (end - start) * n / self.max_connections) for n in shares]
+
+    def _moment(self, moment: datetime) -> str:
+        return self._conversions.from_text.format(f"'{moment}'")
+
+    @property
+    def _conversions(self) -> _Conversions:
+        return _DERBY_CONVERSIONS if self.url.startswith("jdbc:derby:") else _STANDARD_CONVERSIONS
 
     @contextmanager
     def _connect(self) -> Iterator:
@@ -179,7 +231,9 @@ def configured_database(spark: SparkSession) -> Database:
 
 
 def _embedded_database(spark: SparkSession) -> Database:
-    home = urlparse(scratch_folder(spark, "database").uri).path
+    scheme, _, home, *_ = urlparse(scratch_folder(spark, "database").uri)
+    if scheme != "file":
+        raise RuntimeError(f"An embedded database cannot live on {scheme}; set {URL_SETTING}")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
     database = Database(spark, f"jdbc:derby:{home}/data;create=true")
     for name, value in _BULK_LOAD_SETTINGS.items():
@@ -194,8 +248,12 @@ def _quoted(column: str) -> str:
     return f'"{column}"'
 
 
-def _ranges_between(column: str, cuts: list[datetime]) -> list[str]:
-    return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts)]
+def _timestamp_columns(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if column.dataType == UTC_TIME]
+
+
+def _ranges_between(cuts: list[str]) -> list[str]:
+    return [f"{_TIME} >= {low} AND {_TIME} < {high}" for low, high in pairwise(cuts)]
 
 
 def _column_definitions(rows: DataFrame) -> str:

@@ -1,5 +1,7 @@
 """JDBC, against the embedded database that ships with Spark."""
 
+from datetime import date, datetime, timedelta
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -73,3 +75,37 @@ def test_the_session_can_name_the_database(spark):
     named = configured_database(session)
     assert named.url.startswith("jdbc:postgresql:")
     assert "made-up" not in repr(named)
+
+
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("jvm_in_new_york")
+@pytest.mark.parametrize("change_day", [datetime(2023, 11, 5), datetime(2024, 3, 10)])
+def test_no_zone_shifts_a_timestamp_around_a_daylight_saving_change(spark, database, change_day):
+    times = [change_day + timedelta(hours=hour) for hour in range(9)]
+    rows = [reading(0, 1, id=t.hour, period=t, created_at=t.replace(microsecond=7)) for t in times]
+    readings = readings_frame(spark, rows)
+    database.replace_table("zoned", readings)
+    database.replace_since("zoned", readings, "period", since=times[2])
+
+    # A round trip would undo a plain offset, so the database is asked what it holds.
+    held = '(SELECT "id", DAY("period") AS d, HOUR("period") AS h FROM zoned) held'
+    expected = {(time.hour, time.day, time.hour): 1 for time in times}
+    assert rows_of(spark.read.jdbc(database.url, held)) == expected
+    assert rows_of(database.read_table("zoned", "period")) == rows_of(readings)
+    assert rows_of(database.read_window("zoned", times[2], days=1)) == rows_of(readings.where("id < 3"))
+
+
+def test_recent_days_of_a_daily_table_are_replaced_whole(database, readings):
+    days = readings.where("id IN (1, 25)").select(F.col("period").cast("date").alias("day"), "id")
+    database.replace_table("days", days)
+    database.replace_since("days", days.withColumn("id", -F.col("id")), "day", since=at(30))
+    held = database.spark.read.jdbc(database.url, "days")
+    assert rows_of(held) == {(date(2024, 1, 1), 1): 1, (date(2024, 1, 2), -25): 1}
