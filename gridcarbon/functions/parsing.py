@@ -46,3 +46,9 @@ def parse_count(text: ColumnOrName) -> Column:
     """The whole number that a string of digits stands for."""
     text = as_column(text)
     return F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("long"))
+
+
+def parse_whole_number(text: ColumnOrName) -> Column:
+    """The value of a number in any notation, such as 39.0 or 1e2, if that value is whole."""
+    number = parse_decimal(text, DecimalType(38, 19))
+    return F.when(number % 1 == 0, number.try_cast("long"))

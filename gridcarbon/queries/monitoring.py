@@ -212,9 +212,12 @@ PAGING_AUDIT_SQL = f"""
 WITH {sql.PAGES},
     fetches AS (
         SELECT fetch_id, count(*) AS pages, count(*) FILTER (NOT is_good) AS bad_pages,
-               max(try_cast(total AS BIGINT)) FILTER (is_good AND total SIMILAR TO '[0-9]+')
-                   AS declared_total
-        FROM (SELECT *, doc ->> '$.response.total' AS total FROM parsed_pages) GROUP BY 1),
+               max(try_cast(total AS BIGINT)) FILTER (is_good AND is_whole) AS declared_total
+        FROM (SELECT *, doc ->> '$.response.total' AS total,
+                     if(json_type(doc, '$.response.total') = 'VARCHAR', total SIMILAR TO '[0-9]+',
+                        try_cast(total AS DOUBLE) % 1 = 0) AS is_whole
+              FROM parsed_pages)
+        GROUP BY 1),
     arrived AS (
         SELECT fetch_id, count(*) AS n, count(DISTINCT ({sql.KEY})) AS different
         FROM page_records WHERE is_good GROUP BY 1)

@@ -6,10 +6,10 @@ Fields are read as text, JSON numbers included; absent keys are null and others
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from gridcarbon.functions.columns import ColumnOrName, as_column
-from gridcarbon.functions.parsing import parse_count
+from gridcarbon.functions.parsing import parse_count, parse_whole_number
 from gridcarbon.schemas import FIELDS, TEXT, schema_of
 from gridcarbon.session import small_frame
 from gridcarbon.sources.folder import Folder
@@ -25,23 +25,32 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 _END_MARK = "end-of-envelope"
+_NUMERIC_TOTAL = "total-as-number"
+_MARKED_RESPONSE = StructType([*RESPONSE, *schema_of(**{_NUMERIC_TOTAL: TEXT})])
 _MARKED_BODY = schema_of(
-    values=ArrayType(schema_of(response=RESPONSE, **{_END_MARK: TEXT})), malformed=TEXT
+    values=ArrayType(schema_of(response=_MARKED_RESPONSE, **{_END_MARK: TEXT})), malformed=TEXT
 )
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NUMBER_FIELD = rf'("(?:{"|".join(JSON_KEYS)})"\s*+:\s*+)({_JSON_NUMBER})'
+_TOTAL_FIELD = rf'"total"\s*+:\s*+({_JSON_NUMBER})'
 
 
 def parse_envelopes(pages: DataFrame) -> DataFrame:
-    """Replace `body` with `declared_total` and `records`, which is null if it is unreadable."""
+    """Replace `body` with `declared_total` and `records`, which is null if it is unreadable.
+
+    A total is a JSON number with a whole value, or a string of digits.
+    """
     # Spark's parser passes numbers through a double, so they are quoted to keep their digits.
     body = F.regexp_replace("body", _NUMBER_FIELD, '$1"$2"')
-    # It also ignores whatever follows the first value. A mark after the body is reached only if
-    # the body is exactly one value.
+    # Text does not show whether it was a string or a number, so a numeric total gets a second key.
+    body = F.regexp_replace(body, _TOTAL_FIELD, f'$0,"{_NUMERIC_TOTAL}":"$1"')
+    # The parser ignores whatever follows the first value. A mark after the body is reached only
+    # if the body is exactly one value.
     marked = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_END_MARK}":""}}]}}'))
     parsed = F.explode(F.array(F.from_json(marked, _MARKED_BODY, _STRICT_JSON))).alias("parsed")
 
     response = F.get("parsed.values", 0)["response"]
+    total = F.coalesce(parse_whole_number(response[_NUMERIC_TOTAL]), parse_count(response["total"]))
     is_readable = (
         F.col("parsed.malformed").isNull()
         & (F.array_size("parsed.values") == 2)
@@ -50,7 +59,7 @@ def parse_envelopes(pages: DataFrame) -> DataFrame:
     )
     return pages.select("*", parsed).select(
         *pages.drop("body").columns,
-        F.when(is_readable, parse_count(response["total"])).alias("declared_total"),
+        F.when(is_readable, total).alias("declared_total"),
         F.when(is_readable, response["data"].cast(RECORDS)).alias("records"),
     )
 
