@@ -22,12 +22,6 @@ SUBTOTAL_LEVELS = {
 }
 
 
-def daily_intensity(hours: DataFrame) -> DataFrame:
-    """Each operator's intensity on each UTC day, partial days included."""
-    days = hours.groupBy(day_of("period_utc").alias("day"), "respondent")
-    return days.agg(F.count("*").alias("hours"), *_combined())
-
-
 def hour_of_day_profile(hours: DataFrame) -> DataFrame:
     """Each operator's intensity by UTC hour of the day, over all dates."""
     clock_hours = hours.groupBy("respondent", F.hour("period_utc").alias("period_hour"))

@@ -18,10 +18,13 @@ from gridcarbon.functions.time import utc_now
 from gridcarbon.operators.pulls import WINDOW_DAYS
 from gridcarbon.plans.audit import audit_idempotency
 from gridcarbon.plans.build import BuildReport, build_models
+from gridcarbon.plans.cleaning import publish_cleaned
+from gridcarbon.plans.factor_release import release_factor_file
+from gridcarbon.plans.gate import Gate
 from gridcarbon.plans.ingest import ingest_pulls, sync_pages
 from gridcarbon.plans.recovery import replay_archive, restore_export
 from gridcarbon.plans.refresh import pull_window, refresh
-from gridcarbon.plans.warehouse import Warehouse
+from gridcarbon.plans.warehouse import DEFAULT_BUCKETS, Warehouse
 from gridcarbon.schemas import API_PAGE, FEED_RECORD, READING
 from gridcarbon.session import build_session
 from gridcarbon.sources.api import Download, HttpPageFetcher
@@ -36,6 +39,8 @@ from gridcarbon.streaming.runner import catch_up, read_inbox, start
 API_KEY_VARIABLE = "EIA_API_KEY"
 DEFAULT_QUERY = "hourly_intensity"
 
+_GATE_LIMITS = ("max_age_hours", "max_imputed_share", "max_outside_share")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -66,7 +71,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Load new pulls, check every layer and publish the marts."""
     warehouse, factors = _warehouse(spark, options), _factors(spark, options)
-    report = refresh(warehouse, _feed(spark, options), factors, options.window_days)
+    feed = _feed(spark, options)
+    report = refresh(warehouse, feed, factors, options.window_days, **_build_options(options))
     _show(report.pulls.orderBy("pulled_at", ascending=False))
     return _conclude(spark, report.build)
 
@@ -88,7 +94,22 @@ def _build(spark: SparkSession, options: Namespace) -> int:
     warehouse = _warehouse(spark, options)
     stored = warehouse.readings.snapshot()
     source = ParquetTable(spark, options.source, READING) if options.source else stored
-    return _conclude(spark, build_models(warehouse, source, _factors(spark, options)))
+    report = build_models(warehouse, source, _factors(spark, options), **_build_options(options))
+    return _conclude(spark, report)
+
+
+def _release(spark: SparkSession, options: Namespace) -> int:
+    """Put a new edition of the emission factors in force, unless it is unfit."""
+    release = release_factor_file(_warehouse(spark, options), options.factors)
+    print(release)
+    return 1 if release.reasons else 0
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Publish a cleaned copy of the readings and its mart, without wrong units, spikes or stalls."""
+    warehouse = _warehouse(spark, options)
+    cleaned = publish_cleaned(warehouse, warehouse.readings.read(), _factors(spark, options))
+    _show(cleaned.groupBy("fault").count())
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
@@ -128,9 +149,9 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
     marts, database = _warehouse(spark, options).marts, _database(spark)
     if not marts.hourly.snapshot().version:
         raise SystemExit(f"No marts have been built in {options.warehouse}")
-    for name, table in marts.by_name().items():
-        target = f"{options.schema}.{name}"
-        rows = decimals_as_doubles(table.read().select(*table.schema.names))
+    for name, snapshot in marts.snapshots().items():
+        table, target = snapshot.table, f"{options.schema}.{name}"
+        rows = decimals_as_doubles(snapshot.read().select(*table.schema.names))
         if options.since:
             database.replace_since(target, rows, table.time_column, options.since)
         else:
@@ -138,11 +159,20 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.schema_prefix)
+    return Warehouse(spark, options.warehouse, options.schema_prefix, options.buckets)
 
 
 def _factors(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_factor_csv(spark, options.factors) if options.factors else builtin_factors(spark)
+    if options.factors:
+        return read_factor_csv(spark, options.factors)
+    in_force = _warehouse(spark, options).marts.recipe()
+    return in_force.factors if in_force else builtin_factors(spark)
+
+
+def _build_options(options: Namespace) -> dict:
+    limits = {name: getattr(options, name) for name in _GATE_LIMITS}
+    gate = Gate(options.run_at or utc_now(), **limits) if options.gate else None
+    return {"respondents": options.respondents, "gate": gate}
 
 
 def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -174,10 +204,17 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], help="Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    stored, rated, windowed, fed = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, rated, windowed, fed, built = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="folder of the tables and archives")
     stored.add_argument("--schema-prefix", default="", help="prefix for the catalog schemas")
-    rated.add_argument("--factors", help="CSV of emission factors; by default the built-in list")
+    stored.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of a new warehouse")
+    rated.add_argument("--factors", help="CSV of factors; by default those in force, or built-in")
+    built.add_argument("--respondents", nargs="+", help="operator codes to build; by default all")
+    built.add_argument("--gate", action="store_true", help="publish marts only within the limits")
+    built.add_argument("--run-at", type=datetime.fromisoformat, help="UTC time; by default now")
+    for limit in _GATE_LIMITS:
+        flag = f"--{limit.replace('_', '-')}"
+        built.add_argument(flag, type=float, default=getattr(Gate, limit), help="%(default)s")
     windowed.add_argument("--window-days", type=int, default=WINDOW_DAYS)
     fed.add_argument("--feed", help="Parquet feed records; by default the window is downloaded")
 
@@ -195,11 +232,13 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help="new folder for the result; by default it is shown")
     query.add_argument("--rows", type=int, default=20, help="number of rows to show")
 
-    command(_refresh, stored, fed, windowed, rated)
+    command(_refresh, stored, fed, windowed, rated, built)
     command(_ingest, stored, fed, windowed)
     command(_audit, stored, fed, windowed)
     command(_sync, stored).add_argument("--pages", required=True, help="Parquet API pages")
-    command(_build, stored, rated).add_argument("--source", help="Parquet readings to build from")
+    command(_build, stored, rated, built).add_argument("--source", help="other Parquet readings")
+    command(_release, stored).add_argument("--factors", required=True, help="CSV of the factors")
+    command(_repair, stored, rated)
 
     deliver = command(_deliver, stored)
     deliver.add_argument("--schema", default="marts", help="database schema")

@@ -1,5 +1,7 @@
 """Readings and marts that are stored correctly but should not be believed."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from gridcarbon.functions.measures import (
     ratio,
     totals_and_intensity,
 )
-from gridcarbon.operators.joins import as_lookup, broadcast_if_small, is_small
+from gridcarbon.operators.joins import broadcast_if_small, join_lookup
 from gridcarbon.operators.order_statistics import exact_quantiles
 from gridcarbon.operators.runs import hourly_runs
 from gridcarbon.schemas import FACTOR, INTENSITY, KEY, SERIES
 from gridcarbon.scratch import materialize
 
+STUCK_HOURS = 6
+
 _ROUNDING_SLACK = 1e-9
 
 
@@ -93,19 +97,25 @@ def mart_disagreements(hourly_mart: DataFrame) -> DataFrame:
     )
 
 
-def spikes(readings: DataFrame, times_usual: int = 5, min_readings: int = 24) -> DataFrame:
-    """The readings many times larger than their series' `usual_peak`, its 95th percentile."""
+def with_spike_flag(readings: DataFrame, times_usual: int = 5, min_readings: int = 24) -> DataFrame:
+    """Add the series' `usual_peak`, its 95th percentile, and `is_spike` for many times that.
+
+    Both are null for a series that is too short to judge, or is usually zero.
+    """
     sized = readings.withColumn("magnitude", F.abs("value"))
     peaks = exact_quantiles(sized, SERIES, "magnitude", {"usual_peak": 0.95}, interpolate=False)
     judged = peaks.where((F.col("group_size") >= min_readings) & (F.col("usual_peak") > 0))
-    return (
-        sized.join(as_lookup(judged), list(SERIES))
-        .where(F.col("magnitude") > F.col("usual_peak") * times_usual)
-        .select("id", *KEY, "value", "value_units", "usual_peak")
-    )
+    compared = join_lookup(readings, judged.drop("group_size"), SERIES, "left")
+    return compared.withColumn("is_spike", F.abs("value") > F.col("usual_peak") * times_usual)
+
 
+def spikes(readings: DataFrame, times_usual: int = 5, min_readings: int = 24) -> DataFrame:
+    """The readings many times larger than their series' `usual_peak`."""
+    flagged = with_spike_flag(readings, times_usual, min_readings)
+    return flagged.where("is_spike").select("id", *KEY, "value", "value_units", "usual_peak")
 
-def stuck_values(readings: DataFrame, min_hours: int = 6) -> DataFrame:
+
+def stuck_values(readings: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
     """The runs of hours in which a series repeats one non-zero value, as a dead meter does."""
     value = F.nullif(F.col("value"), F.lit(0))
     runs = hourly_runs(readings, SERIES, "period", label=value, amount="value")
@@ -128,30 +138,32 @@ def clipped_bounds(
 
     Each pass drops for good the hours too many standard deviations from the mean of those kept.
     What is kept is always an interval, so a pass is one aggregation and carries only two limits
-    per operator to the next.
+    per operator to the next. An operator whose pass drops nothing takes no part in later ones.
     """
     value = F.col(INTENSITY)
     values = materialize(generating_hours.select("respondent", value))
     mean, reach = F.avg(value), deviations * F.stddev_pop(value)
-    operators = values.select("respondent").distinct()
-    hand_on = F.broadcast if is_small(operators) else materialize
-
-    # Passes group by a copy of the join key. Grouping by the key itself would tie the
-    # aggregation to the join's partitions, and a large operator could not be split.
-    kept, all_hours = values.withColumn("operator", F.col("respondent")), F.count("*")
-    for _ in range(max_passes):
-        limits = kept.groupBy("operator").agg(
-            F.col("operator").alias("respondent"),
-            all_hours.alias("hours"),
-            F.greatest(F.min(value), mean - reach - _ROUNDING_SLACK).alias("low"),
-            F.least(F.max(value), mean + reach + _ROUNDING_SLACK).alias("high"),
+    low, high = mean - reach - _ROUNDING_SLACK, mean + reach + _ROUNDING_SLACK
+
+    kept, all_hours, settled = values, F.count("*"), []
+    for passes in range(max_passes + 1):
+        drops = ((F.min(value) < low) | (F.max(value) > high)) & F.lit(passes < max_passes)
+        summary = materialize(
+            kept.groupBy("respondent").agg(
+                all_hours.alias("hours"),
+                F.count("*").alias("kept_hours"),
+                mean.alias("mean_intensity"),
+                (mean - reach).alias("lower_bound"),
+                (mean + reach).alias("upper_bound"),
+                F.greatest(F.min(value), low).alias("low"),
+                F.least(F.max(value), high).alias("high"),
+                drops.alias("drops"),
+            )
         )
+        settled.append(summary.where("NOT drops").drop("low", "high", "drops"))
+        limits = summary.where("drops").select("respondent", "hours", "low", "high")
+        if limits.isEmpty():
+            break
         is_kept = value.between(F.col("low"), F.col("high"))
-        kept, all_hours = values.join(hand_on(limits), "respondent").where(is_kept), F.max("hours")
-    return kept.groupBy(F.col("operator").alias("respondent")).agg(
-        all_hours.alias("hours"),
-        F.count("*").alias("kept_hours"),
-        mean.alias("mean_intensity"),
-        (mean - reach).alias("lower_bound"),
-        (mean + reach).alias("upper_bound"),
-    )
+        kept, all_hours = join_lookup(values, limits, ["respondent"]).where(is_kept), F.max("hours")
+    return reduce(DataFrame.union, settled)

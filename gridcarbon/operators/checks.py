@@ -57,27 +57,42 @@ DECLARED_CHECKS: Checks = {
         + unique("energy_data_id")
     ),
 }
+DAILY_MART_CHECKS: Checks = {
+    "daily_intensity": not_null("day", "respondent") + unique("day", "respondent")
+}
 
 
 def run_checks(relations: Mapping[str, DataFrame], checks: Checks = DECLARED_CHECKS) -> DataFrame:
-    """One row per check of each relation, with its failures, status and `row_count`.
+    """One row per check of each relation, with its failures, status and `row_count`."""
+    tallies = [t for model, rows in relations.items() for t in tally_checks(model, rows, checks[model])]
+    return _with_status(reduce(DataFrame.unionByName, tallies).drop("cell", "condition"))
+
 
-    All conditions on a relation share one scan, and each uniqueness check shuffles only its
-    own columns.
+def tally_checks(
+    model: str, rows: DataFrame, checks: Sequence[Check], cell: Column | None = None
+) -> list[DataFrame]:
+    """The failures and `row_count` of each check: in all, or in each `cell` that has rows.
+
+    All conditions share one scan, and each uniqueness check shuffles only its own columns. A cell
+    must be a function of the columns of every uniqueness check.
     """
-    results = []
-    for model, rows in relations.items():
-        row_checks = [check for check in checks[model] if check.condition]
-        if row_checks:
-            results.append(_count_failing_rows(model, rows, row_checks))
-        uniqueness_checks = [check for check in checks[model] if not check.condition]
-        results += [_count_repeats(model, rows, check) for check in uniqueness_checks]
-    status = (
-        F.when(F.col("failures") == 0, "pass")
-        .when(F.col("severity") == "error", "fail")
-        .otherwise("warn")
+    cells = [] if cell is None else [cell.alias("cell")]
+    row_checks = [check for check in checks if check.condition]
+    tallies = [_count_failing_rows(model, rows, row_checks, cells)] if row_checks else []
+    tallies += [_count_repeats(model, rows, check, cells) for check in checks if not check.condition]
+    name = "cell" if cells else F.lit(None).cast("string").alias("cell")
+    return [tally.select(name, F.inline("results"), "row_count") for tally in tallies]
+
+
+def total_results(tallies: DataFrame, checks: Checks) -> DataFrame:
+    """Add tallies up to the rows of `run_checks`. A check without any has seen no rows."""
+    blanks = [_result(model, check, F.lit(0)) for model, own in checks.items() for check in own]
+    declared = tallies.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*blanks)))
+    both = tallies.unionByName(declared.withColumn("row_count", F.lit(0)), allowMissingColumns=True)
+    totals = both.groupBy(*declared.drop("failures").columns).agg(
+        F.sum("failures").alias("failures"), F.sum("row_count").alias("row_count")
     )
-    return reduce(DataFrame.unionByName, results).withColumn("status", status)
+    return _with_status(totals.drop("condition"))
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -111,22 +126,32 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return counted.where(F.col("occurrences") > 1)
 
 
-def _count_failing_rows(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def _with_status(results: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.col("failures") == 0, "pass")
+        .when(F.col("severity") == "error", "fail")
+        .otherwise("warn")
+    )
+    return results.withColumn("status", status)
+
+
+def _count_failing_rows(
+    model: str, rows: DataFrame, checks: Sequence[Check], cells: Sequence[Column]
+) -> DataFrame:
     results = [_result(model, check, F.count_if(~F.expr(check.condition))) for check in checks]
-    counted = rows.agg(F.array(*results).alias("results"), F.count("*").alias("row_count"))
-    return counted.select(F.inline("results"), "row_count")
+    counts = F.array(*results).alias("results"), F.count("*").alias("row_count")
+    return rows.groupBy(*cells).agg(*counts)
 
 
-def _count_repeats(model: str, rows: DataFrame, check: Check) -> DataFrame:
+def _count_repeats(model: str, rows: DataFrame, check: Check, cells: Sequence[Column]) -> DataFrame:
     is_repeated = F.col("count") > 1
     if check.name == "unique":
         is_repeated &= F.col(check.columns[0]).isNotNull()
     groups = rows.groupBy(*check.columns).count()
-    counted = groups.agg(
-        _result(model, check, F.count_if(is_repeated)).alias("result"),
+    return groups.groupBy(*cells).agg(
+        F.array(_result(model, check, F.count_if(is_repeated))).alias("results"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
     )
-    return counted.select("result.*", "row_count")
 
 
 def _result(model: str, check: Check, failures: Column) -> Column:
@@ -135,5 +160,6 @@ def _result(model: str, check: Check, failures: Column) -> Column:
         F.lit(check.name).alias("check_name"),
         F.lit(",".join(check.columns)).alias("column_name"),
         F.lit(check.severity).alias("severity"),
+        F.lit(check.condition or "").alias("condition"),
         failures.alias("failures"),
     )

@@ -89,5 +89,6 @@ def emissions_view(staged_query: str, factors_name: str) -> str:
                    ifnull(listed.{FACTOR}, ({fallback})) AS {FACTOR},
                    isnull(listed.{FACTOR}) AS is_emissions_factor_imputed
             FROM ({staged_query}) LEFT JOIN {factors_name} AS listed USING (fuel_type_name)
+            WHERE ({fallback}) IS NOT NULL
         )
     """

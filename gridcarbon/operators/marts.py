@@ -6,7 +6,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcarbon.functions.measures import ratio, totals_and_intensity
+from gridcarbon.functions.measures import TOTALS, ratio, totals_and_intensity
+from gridcarbon.functions.time import day_of
 from gridcarbon.schemas import INTENSITY
 
 _FUEL_HOUR = (
@@ -29,6 +30,15 @@ def hourly_intensity(emissions: DataFrame) -> DataFrame:
     )
 
 
+def daily_intensity(hours: DataFrame) -> DataFrame:
+    """Each operator's intensity on each UTC day, partial days included, from hourly totals.
+
+    An hour may come in several rows, as it does in the hourly mart under several spellings.
+    """
+    days = hours.groupBy(day_of("period_utc").alias("day"), "respondent")
+    return days.agg(F.count_distinct("period_utc").alias("hours"), *totals_and_intensity(*TOTALS))
+
+
 def hourly_by_fuel(emissions: DataFrame) -> DataFrame:
     """Generation and CO2 per hour, operator and fuel, for input that may repeat a reading."""
     return emissions.groupBy(*_FUEL_HOUR).agg(
@@ -86,3 +96,11 @@ def hourly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         old[INTENSITY].alias("old_intensity"),
         new[INTENSITY].alias("new_intensity"),
     )
+
+
+def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The later of two states of the daily mart, with each row 'added', 'changed' or the 'same'."""
+    key, figures = ["day", "respondent"], F.struct("hours", *TOTALS)
+    joined = after.join(before.select(*key, figures.alias("old")), key, "left")
+    change = F.when(F.isnull("old"), "added").when(F.col("old") == figures, "same")
+    return joined.select(*after.columns, change.otherwise("changed").alias("change"))

@@ -1,5 +1,7 @@
 """The staging layer: stored readings under the names that analysts use."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 # Stored column and its staged name, in the order of the staged columns.
@@ -23,14 +25,26 @@ _COLUMNS = [
 ]
 
 
-def stage(readings: DataFrame) -> DataFrame:
+def stage(readings: DataFrame, respondents: Collection[str] | None = None) -> DataFrame:
     """Rename stored readings, add the UTC hour and drop those without a key or a value.
 
-    Nothing is trimmed, recased or converted, and repeats, zeros and negatives stay.
+    Nothing is trimmed, recased or converted, and repeats, zeros and negatives stay. Given a list
+    of `respondents`, only the operators with exactly those codes are staged.
     """
-    return readings.where(_IS_USABLE).selectExpr(*_COLUMNS)
+    return readings.where(_is_staged(respondents)).selectExpr(*_COLUMNS)
 
 
-def staging_view(source_query: str) -> str:
+def staging_view(source_query: str, respondents: Collection[str] | None = None) -> str:
     """`stage` as the text of a catalog view over another query."""
-    return f"SELECT {', '.join(_COLUMNS)} FROM ({source_query}) WHERE {_IS_USABLE}"
+    return f"SELECT {', '.join(_COLUMNS)} FROM ({source_query}) WHERE {_is_staged(respondents)}"
+
+
+def _is_staged(respondents: Collection[str] | None) -> str:
+    if respondents is None:
+        return _IS_USABLE
+    codes = ", ".join(map(_text_literal, sorted(set(respondents)))) or "NULL"
+    return f"{_IS_USABLE} AND respondent IN ({codes})"
+
+
+def _text_literal(text: str) -> str:
+    return f"'{text}'" if text.isalnum() else f"string(X'{text.encode().hex()}')"

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from gridcarbon.schemas import KEY, REVISABLE
 
-_TASK_BITS = 24
-_ROW_IN_TASK_MASK = 2**33 - 1
-
 
 def latest_per_key(records: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """The record with the greatest (pulled_at, record_id) of each key, and its first pull.
@@ -25,67 +22,58 @@ def latest_per_key(records: DataFrame, tie_break: Sequence[str] = ()) -> DataFra
     )
 
 
-def merge(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Apply the latest records to stored rows. Nothing is deleted.
+def compare(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each key of `latest` as it should now be stored, and how that differs from the stored row.
 
     A stored row remembers the record that wrote it, so replaying an older pull never undoes a
-    revision. Stored keys keep `id` and `created_at`; new keys come out with a null `id`.
+    revision. Stored keys keep `id` and `created_at`; new keys come out with a null `id`. `action`
+    is 'insert', 'update' or 'same', and `is_news` is also set if only the row's stamps move.
     """
     incoming = F.struct(F.col("new.pulled_at").alias("at"), F.col("new.record_id").alias("no"))
     applied = F.struct(F.col("last_pulled_at").alias("at"), F.col("last_record_id").alias("no"))
-    is_newer = F.col("new.pulled_at").isNotNull() & (incoming >= applied)
+    is_newer, is_insert = incoming > applied, F.col("id").isNull()
 
     def winning(name: str, stored_name: str) -> Column:
         chosen = F.when(is_newer, F.col(f"new.{name}")).otherwise(F.col(f"old.{stored_name}"))
         return chosen.alias(stored_name)
 
-    is_insert = F.col("id").isNull()
-    created_at = F.when(is_insert, F.col("first_pulled_at")).otherwise(F.col("created_at"))
-    joined = stored.alias("old").join(latest.alias("new"), list(KEY), "full_outer")
+    old, new = (F.struct(*(f"{side}.{name}" for name in REVISABLE)) for side in ("old", "new"))
+    action = F.when(is_insert, "insert").when(is_newer & (old != new), "update").otherwise("same")
+    first_pulled_at = F.least("old.first_pulled_at", "new.first_pulled_at")
+    joined = latest.alias("new").join(stored.alias("old"), list(KEY), "left")
     return joined.select(
         "id",
         *KEY,
         *(winning(name, name) for name in REVISABLE),
-        created_at.alias("created_at"),
+        F.when(is_insert, first_pulled_at).otherwise(F.col("created_at")).alias("created_at"),
+        first_pulled_at.alias("first_pulled_at"),
         winning("pulled_at", "last_pulled_at"),
         winning("record_id", "last_record_id"),
+        action.alias("action"),
+        F.col("old.value").alias("old_value"),
+        (is_newer | ~first_pulled_at.eqNullSafe(F.col("old.first_pulled_at"))).alias("is_news"),
     )
 
 
-def describe_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """What merging does to each key of `latest`: an 'insert', an 'update' or the 'same'."""
-    old, new = (F.struct(*(f"{side}.{name}" for name in REVISABLE)) for side in ("old", "new"))
-    action = F.when(F.col("id").isNull(), "insert").when(old == new, "same").otherwise("update")
-    joined = latest.alias("new").join(stored.alias("old"), list(KEY), "left")
-    return joined.select(
+def describe_changes(compared: DataFrame) -> DataFrame:
+    """What a load did to each key, from the rows of `compare`."""
+    return compared.select(
         *KEY,
-        action.alias("action"),
+        "action",
         F.col("id").alias("stored_id"),
-        F.col("old.value").alias("old_value"),
-        F.col("new.value").alias("new_value"),
-        "record_id",
+        "old_value",
+        F.col("value").alias("new_value"),
+        F.col("last_record_id").alias("record_id"),
     )
 
 
-def load_summary(stored: DataFrame, last_imported_id: int) -> DataFrame:
+def load_summary(imported: DataFrame, stored: DataFrame) -> DataFrame:
     """Each date's rows and total, and what loads have inserted and touched since the import."""
-    return stored.groupBy("period_date").agg(
+    dates = stored.groupBy("period_date").agg(
         F.count("*").alias("row_count"),
         F.sum("value").alias("total_generation_mw"),
-        F.count_if(F.col("id") > last_imported_id).alias("inserted_rows"),
         (F.count("last_pulled_at") > 0).alias("touched"),
     )
-
-
-def fill_ids(rows: DataFrame, after: int) -> DataFrame:
-    """Give each row with a null `id` its own id above `after`.
-
-    Tasks count in interleaved steps, so ids have gaps but cannot collide, as hashes of the key
-    would in a large table, and no task has to wait for another. Write the result without a
-    further shuffle: a task that is run again then renumbers only its own rows.
-    """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    step = F.shiftleft(row_in_task, _TASK_BITS) + F.spark_partition_id() + 1
-    fresh = F.try_add(F.lit(after).cast("long"), step)
-    exhausted = F.raise_error(f"No ids are left above {after}")
-    return rows.withColumn("id", F.coalesce("id", fresh, exhausted))
+    inserted = (F.col("row_count") - F.coalesce("count", F.lit(0))).alias("inserted_rows")
+    compared = dates.join(imported.groupBy("period_date").count(), "period_date", "left")
+    return compared.select("period_date", "row_count", "total_generation_mw", inserted, "touched")

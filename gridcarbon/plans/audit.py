@@ -1,19 +1,18 @@
 """Drills that show a load to be safe to schedule: run it twice, and stop it half way."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from copy import copy
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.operators.snapshots import changed_keys
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.schemas import INT, LONG, schema_of
 from gridcarbon.session import run_together, small_frame
-from gridcarbon.sources.dated_table import Snapshot
 from gridcarbon.sources.readings_table import ReadingsTable
 
 Load = Callable[[Warehouse], object]
@@ -35,9 +34,12 @@ class _Effect(NamedTuple):
 def audit_idempotency(warehouse: Warehouse, load: Load) -> DataFrame:
     """Run `load` twice and return the effect of each run. Raises if the second has any.
 
-    An error in the load is not caught, so a failed write fails the audit.
+    Both runs write every key that they bring, even where an ordinary load would see no need. An
+    error in the load is not caught, so a failed write fails the audit.
     """
-    first, second = (_effect_of(warehouse, load) for _ in range(2))
+    audited = copy(warehouse)
+    audited.readings = _RewritingTable(warehouse.readings.folder, warehouse.readings.buckets)
+    first, second = (_effect_of(audited, load) for _ in range(2))
     if second.rows_changed:
         raise NotIdempotentError(
             f"Loading again changed {second.rows_changed} keys: the table went from "
@@ -53,7 +55,7 @@ def stop_while_writing(warehouse: Warehouse, load: Load) -> bool:
     Recovery is just running the load again. Returns False if the load had nothing to write.
     """
     doomed = copy(warehouse)
-    doomed.readings = _StoppingTable(warehouse.readings.folder)
+    doomed.readings = _StoppingTable(warehouse.readings.folder, warehouse.readings.buckets)
     try:
         load(doomed)
     except (PySparkException, Py4JJavaError) as error:
@@ -63,14 +65,17 @@ def stop_while_writing(warehouse: Warehouse, load: Load) -> bool:
     return False
 
 
-class _StoppingTable(ReadingsTable):
-    def upsert_latest(self, latest: DataFrame, dates: Collection[str]) -> Snapshot:
-        self._last_date = max(dates, default=None)
-        return super().upsert_latest(latest, dates)
+class _RewritingTable(ReadingsTable):
+    def _must_be_written(self) -> Column:
+        return F.lit(True)
+
 
+class _StoppingTable(ReadingsTable):
     def write_parts(self, arranged: DataFrame) -> list[str]:
-        goes_on = F.assert_true(F.col(self.date_column) < self._last_date, _STOP_MESSAGE)
-        return super().write_parts(arranged.where(goes_on.isNull()))
+        (last_date,) = arranged.agg(F.max(self.date_column)).first()
+        # The task number keeps the optimizer from moving the test to before the write.
+        is_last = (F.col(self.date_column) == last_date) & (F.spark_partition_id() >= 0)
+        return super().write_parts(arranged.where(F.assert_true(~is_last, _STOP_MESSAGE).isNull()))
 
 
 def _effect_of(warehouse: Warehouse, load: Load) -> _Effect:

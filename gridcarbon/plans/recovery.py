@@ -36,13 +36,11 @@ def restore_export(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     'superseded' or merely 'repeated' go to quarantine. Returns the stored rows, each with the
     number of `source_rows` that competed for its key.
     """
-    kept, (last_id,) = run_together(
-        warehouse.spark, lambda: materialize(best_per_key(export)), export.agg(F.max("id")).first
-    )
+    kept = materialize(best_per_key(export))
     _, stored = run_together(
         warehouse.spark,
         lambda: warehouse.keep("quarantine/export_rows", set_aside(export, kept)),
-        lambda: warehouse.readings.import_rows(release_shared_ids(kept), last_id or 0),
+        lambda: warehouse.readings.import_rows(release_shared_ids(kept), reserved=export),
     )
     contested = broadcast_if_small(kept.where("source_rows > 1").select(*KEY, "source_rows"))
     counted = stored.read().join(contested, list(KEY), "left").fillna({"source_rows": 1})

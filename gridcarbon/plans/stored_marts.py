@@ -1,70 +1,162 @@
-"""The marts as stored tables, recomputed only for the dates whose readings have changed."""
+"""The marts as stored tables, recomputed only where readings have changed, and released together.
 
-from collections.abc import Callable
+New rows are first written as a draft, which no reader sees. One version file for all marts then
+releases them, so readers never get one mart new and another old.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from datetime import datetime
+from typing import Any
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
-from gridcarbon.operators.emissions import with_emissions
-from gridcarbon.operators.marts import fuel_mix, hourly_intensity
-from gridcarbon.operators.staging import stage
-from gridcarbon.schemas import FACTOR, FUEL_MIX, HOURLY_INTENSITY
+from gridcarbon.operators.checks import DAILY_MART_CHECKS, run_checks
+from gridcarbon.operators.marts import daily_intensity, fuel_mix, hourly_intensity
+from gridcarbon.plans.recipe import Recipe, origin_of, outdated_cells, read_cells
+from gridcarbon.schemas import DAILY_INTENSITY, EMISSION_FACTOR, FUEL_MIX, HOURLY_INTENSITY
 from gridcarbon.session import run_together
 from gridcarbon.sources.catalog import Source
 from gridcarbon.sources.dated_table import DatedTable, Snapshot
 from gridcarbon.sources.folder import Folder
+from gridcarbon.sources.parquet import ParquetTable
+from gridcarbon.sources.versions import Versions
+
+
+class FailedCheckError(RuntimeError):
+    """A draft of the marts failed a check, and was not released."""
 
 
 @dataclass(frozen=True)
-class _Mart:
-    table: DatedTable
-    compute: Callable[[DataFrame], DataFrame]
-
-    def refresh(self, source: Source, factors: DataFrame, factors_digest: int) -> None:
-        base = self.table.snapshot()
-        source_parts = sorted(source.parts) if isinstance(source, Snapshot) else None
-        built_from = base.properties.get("source_parts")
-        if source_parts and built_from and base.properties["factors_digest"] == factors_digest:
-            dates = source.dates_changed_from(built_from)
-            if not dates:
-                return
-            readings = source.read(dates)
-        else:
-            dates, readings = None, source.read()
-        rows = self.compute(with_emissions(stage(readings), factors))
-        base.replace(rows, dates, source_parts=source_parts, factors_digest=factors_digest)
+class Draft:
+    """The marts as they would be, the results of their own checks, and what they were made from."""
+
+    hourly: Snapshot
+    fuel_mix: Snapshot
+    daily: Snapshot
+    check_results: list[Row]
+    base_version: int
+    facts: Mapping[str, Any]
+
+
+class _MartTable(DatedTable):
+    """A table whose current version is its entry in the release of the folder above."""
+
+    @property
+    def name(self) -> str:
+        return self.folder.uri.rpartition("/")[2]
+
+    def snapshot(self) -> Snapshot:
+        return self.snapshot_in(Versions(self.folder / "..").latest())
+
+    def snapshot_in(self, release: Mapping[str, Any]) -> Snapshot:
+        return Snapshot.restore(self, release.get(self.name, {"version": 0}))
 
 
 class StoredMarts:
-    """The hourly intensity mart and the fuel-mix mart."""
+    """The hourly and the daily intensity mart, and the fuel-mix mart."""
+
+    def __init__(self, folder: Folder, buckets: int = 1):
+        def table(name: str, schema: StructType, time: str) -> _MartTable:
+            return _MartTable(folder / name, schema, time, ("respondent", time), buckets=buckets)
 
-    def __init__(self, folder: Folder):
-        order = ("respondent", "period_utc")
-        self.hourly = DatedTable(folder / "hourly_intensity", HOURLY_INTENSITY, "period_utc", order)
-        self.fuel_mix = DatedTable(folder / "fuel_mix", FUEL_MIX, "period_utc", order)
-        self._marts = (_Mart(self.hourly, hourly_intensity), _Mart(self.fuel_mix, fuel_mix))
+        self.folder = folder
+        self.hourly = table("hourly_intensity", HOURLY_INTENSITY, "period_utc")
+        self.fuel_mix = table("fuel_mix", FUEL_MIX, "period_utc")
+        self.daily = table("daily_intensity", DAILY_INTENSITY, "day")
+        self._releases = Versions(folder)
 
     def by_name(self) -> dict[str, DatedTable]:
         """The table behind each published mart.
 
         `daily_rollup` has the hourly rows too: the dashboards that read it group by day
-        themselves. `analytics.rollups.daily_intensity` is the rollup with one row per day.
+        themselves. `daily_intensity` is the rollup with one row per day.
         """
         return {
             "hourly_intensity": self.hourly,
             "daily_rollup": self.hourly,
             "fuel_mix": self.fuel_mix,
+            "daily_intensity": self.daily,
         }
 
+    def snapshots(self) -> dict[str, Snapshot]:
+        """Each published mart, all from the same release."""
+        release = self._releases.latest()
+        return {name: table.snapshot_in(release) for name, table in self.by_name().items()}
+
+    def recipe(self) -> Recipe | None:
+        """The factors in force and the operators that the marts cover, if they were ever built."""
+        release = self._releases.latest()
+        if not release["version"]:
+            return None
+        return Recipe(self._factor_list(release).read(), release["origin"]["method"]["respondents"])
+
+    def published_at(self) -> datetime | None:
+        """The time of the latest run that released the marts and said when it ran."""
+        moment = self._releases.latest().get("published_at")
+        return datetime.fromisoformat(moment) if moment else None
+
     def refresh(self, source: Source, factors: DataFrame) -> None:
-        """Make both marts equal to a full rebuild from `source`.
+        """Make all marts equal to a full rebuild from `source`."""
+        self.release(self.draft(source, Recipe(factors)))
 
-        Each mart records which files and factors it was built from. So it recomputes just the
-        dates that differ, also after a run that stopped between loading and refreshing. New
-        factors, or a source that is not a dated table, recompute all dates.
+    def draft(self, source: Source, recipe: Recipe) -> Draft:
+        """Write what the marts lack in order to equal a full rebuild.
+
+        A release records the editions of the cells that it was made from. So just the cells that
+        say something new are recomputed, also after a run that stopped or was held back. Another
+        recipe, or a source that is not a dated table with the same buckets, recomputes all.
         """
-        (digest,) = factors.agg(F.bit_xor(F.xxhash64("fuel_type_name", FACTOR))).first()
-        refreshes = (partial(mart.refresh, source, factors, digest) for mart in self._marts)
-        run_together(factors.sparkSession, *refreshes)
+        release = self._releases.latest()
+        is_aligned = isinstance(source, Snapshot) and source.table.buckets == self.hourly.buckets
+        method = {**recipe.signature, "aligned": is_aligned}
+        cells = outdated_cells(source, method, release.get("origin")) if is_aligned else None
+        facts = {"origin": origin_of(source, method), "factors": self._keep_factors(recipe, release)}
+        if cells is not None and not cells:
+            marts = (table.snapshot_in(release) for table in (self.hourly, self.fuel_mix, self.daily))
+            return Draft(*marts, [], release["version"], facts)
+
+        def written(table: _MartTable, rows: DataFrame) -> Snapshot:
+            return table.snapshot_in(release).successor(table.write_parts(table.arrange(rows)), cells)
+
+        def intensities() -> tuple[Snapshot, Snapshot, list[Row]]:
+            hourly = written(self.hourly, hourly_intensity(emissions))
+            days = daily_intensity(hourly.read(cells))
+            checked = run_checks({"daily_intensity": days}, DAILY_MART_CHECKS)
+            return hourly, *run_together(spark, lambda: written(self.daily, days), checked.collect)
+
+        spark, emissions = self.folder.spark, recipe.emissions(read_cells(source, cells))
+        (hourly, daily, results), mix = run_together(
+            spark, intensities, lambda: written(self.fuel_mix, fuel_mix(emissions))
+        )
+        return Draft(hourly, mix, daily, results, release["version"], facts)
+
+    def release(self, draft: Draft, run_at: datetime | None = None) -> None:
+        """Make a draft the current version of all marts in one step."""
+        if failed := [result for result in draft.check_results if result.status == "fail"]:
+            raise FailedCheckError(f"The marts were not released: {failed}")
+        current = self._releases.latest()
+        content = {**current, **draft.facts}
+        for mart in (draft.hourly, draft.fuel_mix, draft.daily):
+            content[mart.table.name] = {**mart.saved(), "version": mart.version}
+        if run_at:
+            content["published_at"] = run_at.isoformat()
+        if content != current:
+            self._releases.add(draft.base_version + 1, content)
+
+    def _keep_factors(self, recipe: Recipe, release: Mapping[str, Any]) -> str:
+        """The subfolder with a copy of the factors: that of the release, unless they are new."""
+        if release["version"] and release["origin"]["method"]["factors"] == recipe.signature["factors"]:
+            return release["factors"]
+        name = f"factors/{uuid4().hex}"
+        typed = [recipe.factors[field.name].cast(field.dataType) for field in EMISSION_FACTOR]
+        recipe.factors.select(*typed).write.parquet(f"{self.folder.uri}/{name}")
+        return name
+
+    def _factor_list(self, release: Mapping[str, Any]) -> ParquetTable:
+        path = f"{self.folder.uri}/{release['factors']}"
+        return ParquetTable(self.folder.spark, path, EMISSION_FACTOR)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,29 +11,42 @@ from gridcarbon.functions.time import utc_now
 from gridcarbon.plans.stored_marts import StoredMarts
 from gridcarbon.scratch import scratch_folder
 from gridcarbon.sources.archive import PageArchive, PullArchive
-from gridcarbon.sources.catalog import Catalog
+from gridcarbon.sources.catalog import LAYERS, Catalog
 from gridcarbon.sources.folder import Folder
 from gridcarbon.sources.parquet import ParquetTable
 from gridcarbon.sources.readings_table import ReadingsTable
 
+DEFAULT_BUCKETS = 8
+
 
 class Warehouse:
-    """Stored readings, marts and archives, and the views of them that SQL users see."""
+    """Stored readings, marts and archives, and the views of them that SQL users see.
+
+    A new warehouse splits each date into `buckets` of operators, so that a pull of some operators
+    rewrites little of the others. An existing one keeps the number that it was made with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, schema_prefix: str = "", buckets: int = DEFAULT_BUCKETS
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.catalog = Catalog(self.folder / "schemas", schema_prefix)
-        self.readings = ReadingsTable(self.folder / "raw/generation")
-        self.marts = StoredMarts(self.folder / "marts")
+        self.readings = ReadingsTable(self.folder / "raw/generation", buckets)
+        self.marts = StoredMarts(self.folder / "marts", self.readings.buckets)
         self.pull_archive = PullArchive(self.folder / "archive/pulls")
         self.page_archive = PageArchive(self.folder / "archive/pages")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in scratch space, for a trial that must not touch real tables."""
-        has_metastore = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-        return cls(spark, scratch_folder(spark, "warehouse").uri, "trial_" if has_metastore else "")
+    def temporary(cls, spark: SparkSession, buckets: int = 1) -> Warehouse:
+        """An empty warehouse for a trial, with folders and schemas that no other warehouse has.
+
+        Both last until the application ends.
+        """
+        prefix = f"trial_{uuid4().hex[:12]}_"
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_trial_schemas, spark, prefix)
+        return cls(spark, scratch_folder(spark, "warehouse").uri, prefix, buckets)
 
     def keep(self, topic: str, rows: DataFrame) -> ParquetTable:
         """Save one run's report or quarantine in a new folder under `topic`."""
@@ -42,6 +56,17 @@ class Warehouse:
         return ParquetTable(self.spark, path, rows.schema)
 
     def publish_marts(self) -> None:
-        """Point the views of the marts at their current versions."""
-        for name, table in self.marts.by_name().items():
-            self.catalog.publish("marts", name, self.catalog.query_for(table.snapshot()))
+        """Point the views of the marts at their current release."""
+        snapshots = self.marts.snapshots()
+        tables = {snapshot.table.data_uri: snapshot for snapshot in snapshots.values()}
+        queries = {uri: self.catalog.query_for(snapshot) for uri, snapshot in tables.items()}
+        for name, snapshot in snapshots.items():
+            self.catalog.publish("marts", name, queries[snapshot.table.data_uri])
+        for snapshot in tables.values():
+            self.catalog.forget_other_versions(snapshot)
+
+
+def _drop_trial_schemas(spark: SparkSession, prefix: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        for layer in LAYERS:
+            spark.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")

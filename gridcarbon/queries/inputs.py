@@ -8,9 +8,12 @@ from gridcarbon import schemas
 from gridcarbon.operators import marts
 from gridcarbon.operators.emissions import with_emissions
 from gridcarbon.operators.staging import stage
-from gridcarbon.plans.warehouse import Warehouse
+from gridcarbon.plans.warehouse import DEFAULT_BUCKETS, Warehouse
+from gridcarbon.sources.folder import Folder
 from gridcarbon.sources.parquet import ParquetTable
 
+# A copy gets a further bucket for this many bytes of readings, so a small one has few files.
+BUCKET_BYTES = 4 * 2**30
 TABLES = {
     "generation_raw": schemas.READING,
     "generation_export": schemas.READING,
@@ -65,6 +68,7 @@ class Inputs:
 
     def working_copy(self) -> Warehouse:
         """A temporary warehouse whose stored table starts as a copy of the readings."""
-        warehouse = Warehouse.temporary(self.spark)
+        size = Folder(self.spark, self.table("generation_raw").path).size()
+        warehouse = Warehouse.temporary(self.spark, min(1 + size // BUCKET_BYTES, DEFAULT_BUCKETS))
         warehouse.readings.import_rows(self.readings())
         return warehouse

@@ -4,7 +4,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import decimals_as_doubles
 from gridcarbon.operators.marts import hourly_changes
@@ -136,10 +135,10 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table by date, after a load died in mid-write and was started again."""
     inputs = Inputs(spark, data_dir)
     warehouse, load = inputs.working_copy(), partial(ingest_pulls, feed=inputs.feed())
-    last_id = warehouse.readings.last_id()
+    imported = warehouse.readings.read()
     stop_while_writing(warehouse, load)
     load(warehouse)
-    return decimals_as_doubles(load_summary(warehouse.readings.read(), last_id))
+    return decimals_as_doubles(load_summary(imported, warehouse.readings.read()))
 
 
 INGEST_RESUME_AFTER_STOP_SQL = f"""
@@ -158,8 +157,7 @@ def archive_replay_as_of(
     warehouse = Warehouse.temporary(spark)
     warehouse.pull_archive.add(Inputs(spark, data_dir).feed())
     rebuilt = replay_archive(warehouse.pull_archive, warehouse.readings, as_of).read()
-    first_pulled_at = F.col("created_at").alias("first_pulled_at")
-    return decimals_as_doubles(rebuilt.select(*FIELDS, first_pulled_at, "last_pulled_at"))
+    return decimals_as_doubles(rebuilt.select(*FIELDS, "first_pulled_at", "last_pulled_at"))
 
 
 ARCHIVE_REPLAY_AS_OF_SQL = f"""

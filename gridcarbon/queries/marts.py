@@ -94,7 +94,7 @@ FROM rated GROUP BY ALL
 
 
 def transform_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each model when building from the stored table, and then from the export.
+    """What becomes of each hourly model when building from the stored table, then the export.
 
     Both builds share one warehouse, so whatever the second skips stays as the first left it.
     """
@@ -103,8 +103,10 @@ def transform_build(spark: SparkSession, data_dir: str) -> DataFrame:
     write_factor_csv(inputs.factors(), factor_csv)
 
     def build_from(name: str) -> DataFrame:
-        report = build_models(warehouse, inputs.table(name), read_factor_csv(spark, factor_csv))
-        return report.summary(spark).select(F.lit(name).alias("input_table"), "*")
+        factors = read_factor_csv(spark, factor_csv)
+        report = build_models(warehouse, inputs.table(name), factors, require_fallback=False)
+        hourly_models = report.summary(spark).where("relation != 'daily_intensity'")
+        return hourly_models.select(F.lit(name).alias("input_table"), "*")
 
     return build_from("generation_raw").union(build_from("generation_export"))
 

@@ -8,20 +8,17 @@ from gridcarbon.analytics import fuels, rankings, rollups
 from gridcarbon.analytics.correlation import fuel_correlations
 from gridcarbon.analytics.gap_filling import fill_short_gaps
 from gridcarbon.functions.columns import decimals_as_doubles
+from gridcarbon.operators import marts
 from gridcarbon.queries import shared_sql as sql
 from gridcarbon.queries.inputs import Inputs
 
 
 def daily_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carbon intensity of each operator on each UTC day."""
-    return decimals_as_doubles(rollups.daily_intensity(Inputs(spark, data_dir).grid_hours()))
+    return decimals_as_doubles(marts.daily_intensity(Inputs(spark, data_dir).grid_hours()))
 
 
-DAILY_INTENSITY_SQL = f"""
-WITH {sql.rated()}
-SELECT period::DATE AS day, respondent, count(DISTINCT period) AS hours, {sql.TOTALS}
-FROM rated GROUP BY ALL
-"""
+DAILY_INTENSITY_SQL = f"WITH {sql.rated()} {sql.daily_mart()}"
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +139,7 @@ SELECT DISTINCT ON (respondent, day) * FROM runs ORDER BY round(mean_intensity,
 
 def daily_respondent_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All operators from cleanest to dirtiest on each day, beside the whole system."""
-    return rankings.daily_ranking(rollups.daily_intensity(Inputs(spark, data_dir).grid_hours()))
+    return rankings.daily_ranking(marts.daily_intensity(Inputs(spark, data_dir).grid_hours()))
 
 
 DAILY_RESPONDENT_RANKING_SQL = f"""

@@ -70,12 +70,23 @@ def hourly_mart(rated_name: str = "rated") -> str:
     FROM {rated_name} GROUP BY period, respondent, respondent_name"""
 
 
-LOADED_PULLS = f"""{judged()},
+def daily_mart(rated_name: str = "rated") -> str:
+    return f"""
+    SELECT period::DATE AS day, respondent, count(DISTINCT period) AS hours, {TOTALS}
+    FROM {rated_name} GROUP BY ALL"""
+
+
+def loaded_pulls(records: str = "generation_feed") -> str:
+    """`loaded`, the records in the windows of the wholly valid pulls, and `merged` with them."""
+    return f"""{judged(records)},
     loaded AS (
         SELECT * FROM valid
         WHERE {IN_WINDOW} AND pulled_at NOT IN (SELECT pulled_at FROM judged WHERE NOT is_valid)),
     {merged("loaded")}"""
 
+
+LOADED_PULLS = loaded_pulls()
+
 HOURS = f"""{rated()},
     hours AS (
         SELECT respondent, period, sum(value) AS generation, {INTENSITY} AS intensity

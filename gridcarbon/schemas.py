@@ -104,6 +104,15 @@ HOURLY_INTENSITY = schema_of(
     carbon_intensity_g_per_kwh=DOUBLE,
 )
 
+DAILY_INTENSITY = schema_of(
+    day=DATE,
+    respondent=TEXT,
+    hours=LONG,
+    total_co2_grams=TOTAL_GRAMS,
+    total_generation_mw=TOTAL_MEGAWATTS,
+    carbon_intensity_g_per_kwh=DOUBLE,
+)
+
 FUEL_MIX = schema_of(
     period_utc=UTC_TIME,
     period_hour=INT,

@@ -3,12 +3,16 @@
 from dataclasses import dataclass
 from hashlib import sha256
 
-from gridcarbon.sources.dated_table import Snapshot
+from pyspark.sql import DataFrame
+
+from gridcarbon.sources.dated_table import DatedTable, Snapshot
 from gridcarbon.sources.folder import Folder
 from gridcarbon.sources.parquet import ParquetTable
 
 Source = Snapshot | ParquetTable
 
+LAYERS = ("files", "staging", "intermediate", "marts")
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -23,39 +27,54 @@ class Catalog:
         self._run(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return view
 
+    def view(self, layer: str, model: str) -> DataFrame:
+        """A published model, as SQL users see it until it is published again."""
+        return self.folder.spark.table(f"{self.schema_prefix}{layer}.{model}")
+
     def query_for(self, source: Source) -> str:
         """A query for the rows of `source`. That of a snapshot stays at its version."""
         if isinstance(source, ParquetTable):
             location = Folder(source.spark, source.path).uri
             return f"SELECT {', '.join(source.schema.names)} FROM parquet.`{location}`"
-        date = source.table.date_column
+        table = source.table
+        path = ", ".join(f"'/{level}=', {level}" for level in table.levels.names)
         parts = ", ".join(f"'{part}'" for part in sorted(source.parts)) or "NULL"
         return f"""
-            SELECT * EXCEPT (load) FROM {self._register_files(source)}
-            WHERE concat('load=', load, '/{date}=', {date}) IN ({parts})
+            SELECT {", ".join(table.schema.names)}, {table.date_column}
+            FROM {self._register_files(source)} WHERE concat('load=', load, {path}) IN ({parts})
         """
 
+    def forget_other_versions(self, snapshot: Snapshot) -> None:
+        """Take a table's other folders out of the catalog, once no view needs them. Files stay."""
+        name = self._files_table(snapshot.table)
+        registered = {part for (part,) in self._run(f"SHOW PARTITIONS {name}").collect()}
+        if outdated := registered - snapshot.parts:
+            partitions = ", ".join(map(_partition_clause, sorted(outdated)))
+            self._run(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
+
     def _register_files(self, snapshot: Snapshot) -> str:
         """Make a snapshot's folders partitions of an external table, so that queries prune them."""
-        table = snapshot.table
-        label = table.folder.uri.rpartition("/")[2]
-        name = f"{self._schema('files')}.{label}_{sha256(table.data_uri.encode()).hexdigest()[:12]}"
+        table, name = snapshot.table, self._files_table(snapshot.table)
         self._run(f"""
             CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet
-            PARTITIONED BY (load string, {table.date_column} date) LOCATION '{table.data_uri}'
+            PARTITIONED BY (load string, {table.levels.toDDL()}) LOCATION '{table.data_uri}'
         """)
         if snapshot.parts:
             partitions = " ".join(map(_partition_clause, sorted(snapshot.parts)))
             self._run(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return name
 
+    def _files_table(self, table: DatedTable) -> str:
+        label = table.folder.uri.rpartition("/")[2]
+        return f"{self._schema('files')}.{label}_{sha256(table.data_uri.encode()).hexdigest()[:12]}"
+
     def _schema(self, layer: str) -> str:
         name = self.schema_prefix + layer
         self._run(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{self.folder.uri}/{layer}'")
         return name
 
-    def _run(self, statement: str) -> None:
-        self.folder.spark.sql(statement)
+    def _run(self, statement: str) -> DataFrame:
+        return self.folder.spark.sql(statement)
 
 
 def _partition_clause(part: str) -> str:

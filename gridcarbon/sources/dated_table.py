@@ -1,9 +1,10 @@
-"""A Parquet table with a folder per date, several of which can be replaced in one step.
+"""A Parquet table with a folder per cell, several of which can be replaced in one step.
 
-Overwriting partitions in place would leave a stopped job half applied. So a write goes to a
-new folder, and then a small numbered file lists the date folders that make up the table:
+A cell holds one date or, in a table with several buckets, one date of some of the operators.
+Overwriting cells in place would leave a stopped job half applied. So a write goes to a new folder,
+and then a small numbered file lists the folders, or parts, that make up the table:
 
-    <root>/data/load=<id>/period_date=2024-03-15/part-....parquet
+    <root>/data/load=<id>/bucket=3/period_date=2024-03-15/part-....parquet
     <root>/versions/0000000007.json
 
 A write that never gets its version file is invisible, readers keep the version they started
@@ -12,48 +13,50 @@ with, and nothing is ever deleted.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcarbon.functions.time import day_of
-from gridcarbon.schemas import DATE, TEXT
+from gridcarbon.schemas import DATE, INT, TEXT, schema_of
 from gridcarbon.session import direct_listing
 from gridcarbon.sources.folder import Folder
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table first. Nothing was applied, so the job can run again."""
+from gridcarbon.sources.versions import Versions
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """Where a table is, what it holds, and which timestamp decides the date of a row."""
+    """Where a table is, what it holds, and which timestamp decides the date of a row.
+
+    With several `buckets`, a hash of the column `respondent` decides the bucket of a row.
+    """
 
     folder: Folder
     schema: StructType
     time_column: str
     sort_by: Sequence[str] = ()
     date_column: str = "period_date"
+    buckets: int = 1
 
     @property
     def data_uri(self) -> str:
         return f"{self.folder.uri}/data"
 
+    @property
+    def levels(self) -> StructType:
+        """The columns that name the folders of a cell."""
+        bucket = {"bucket": INT} if self.buckets > 1 else {}
+        return schema_of(**bucket, **{self.date_column: DATE})
+
     def snapshot(self) -> Snapshot:
         """The current version. A table that was never written is empty, at version 0."""
-        versions = self.folder / "versions"
-        name = versions.last_name("[0-9]*.json")
-        if name is None:
-            return Snapshot(self, 0, frozenset(), {})
-        saved = json.loads(versions.read_text(name))
-        return Snapshot(self, saved["version"], frozenset(saved["parts"]), saved["properties"])
+        return Snapshot.restore(self, Versions(self.folder).latest())
 
     def create_if_absent(self) -> Snapshot:
         """Create the table, empty, and leave an existing one alone."""
@@ -63,86 +66,145 @@ class DatedTable:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
-    def dates_of(self, rows: DataFrame) -> set[str]:
-        """The dates that `rows` fall on. The calendar bounds their number, not the data."""
-        days = rows.select(day_of(self.time_column).alias("day")).distinct()
-        return {row.day for row in days.selectExpr("string(day) AS day").collect()}
+    def cell(self, time_column: str | None = None) -> Column:
+        """The name of each row's cell, for rows that may call their timestamp otherwise."""
+        levels = self._level_values(time_column or self.time_column).items()
+        return F.concat_ws("/", *(F.concat(F.lit(f"{n}="), v.cast("string")) for n, v in levels))
+
+    def cells_of(self, rows: DataFrame) -> set[str]:
+        """The cells that `rows` fall in. The calendar bounds their number, not the data."""
+        return {cell for (cell,) in rows.select(self.cell()).distinct().collect()}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out for writing: few files for a small date, many tasks for a large one."""
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        dated = rows.select(*typed, day_of(self.time_column).alias(self.date_column))
-        balanced = dated.hint("rebalance", self.date_column)
-        return balanced.sortWithinPartitions(self.date_column, *self.sort_by)
+        """Lay rows out for writing: few files for a small cell, many tasks for a large one."""
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        placed = typed.withColumns(self._level_values(self.time_column))
+        balanced = placed.hint("rebalance", *self.levels.names)
+        return balanced.sortWithinPartitions(*self.levels.names, *self.sort_by)
 
     def write_parts(self, arranged: DataFrame) -> list[str]:
-        """Write arranged rows where no reader looks yet, and name the new date folders."""
+        """Write arranged rows where no reader looks yet, and name the new folders."""
         load = f"load={uuid4().hex}"
-        target = self.folder / f"data/{load}"
-        arranged.write.partitionBy(self.date_column).parquet(target.uri)
-        return [f"{load}/{name}" for name in target.names(f"{self.date_column}=*")]
+        arranged.write.partitionBy(*self.levels.names).parquet(f"{self.data_uri}/{load}")
+        return self._parts_in(load)
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
-        """The rows of some date folders, committed or not."""
+        """The rows of some folders, committed or not."""
         spark = self.folder.spark
-        schema = StructType(list(self.schema)).add("load", TEXT).add(self.date_column, DATE)
+        schema = StructType([*self.schema, *schema_of(load=TEXT), *self.levels])
         reader = spark.read.schema(schema).format("parquet")
         if parts:
             reader = reader.option("basePath", self.data_uri)
         with direct_listing(spark):
-            return reader.load([f"{self.data_uri}/{part}" for part in sorted(parts)]).drop("load")
+            rows = reader.load([f"{self.data_uri}/{part}" for part in sorted(parts)])
+        return rows.drop("load", "bucket")
 
     def unused_folders(self) -> list[str]:
         """The folders outside the current version, which retention may expire when idle."""
-        data, in_use = self.folder / "data", self.snapshot().parts
-        parts = (
-            f"{load}/{name}"
-            for load in data.names("load=*")
-            for name in (data / load).names(f"{self.date_column}=*")
-        )
-        return [f"{data.uri}/{part}" for part in parts if part not in in_use]
+        unused = set(self._parts_in("load=*")) - self.snapshot().parts
+        return [f"{self.data_uri}/{part}" for part in sorted(unused)]
+
+    def _parts_in(self, loads: str) -> list[str]:
+        pattern = "/".join([loads, *(f"{name}=*" for name in self.levels.names)])
+        return (self.folder / "data").names(pattern)
+
+    def _level_values(self, time_column: str) -> dict[str, Column]:
+        bucket = F.pmod(F.hash("respondent"), F.lit(self.buckets))
+        values = {"bucket": bucket, self.date_column: day_of(time_column)}
+        return {name: values[name] for name in self.levels.names}
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. Later writes do not change what it reads."""
+    """One version of a table. Later writes do not change what it reads.
+
+    `editions` names, for each cell, the load that last changed what its rows say. Whatever was
+    derived from a cell stays valid for as long as its edition does.
+    """
 
     table: DatedTable
     version: int
     parts: frozenset[str]
+    editions: Mapping[str, str]
     properties: Mapping[str, Any]
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The rows of some dates or of all, with the date as a partition column."""
-        return self.table.read_parts(self._parts_of(dates))
+    @classmethod
+    def restore(cls, table: DatedTable, saved: Mapping[str, Any]) -> Snapshot:
+        parts = frozenset(saved.get("parts", ()))
+        editions = {**_editions_of(parts), **saved.get("older_editions", {})}
+        return cls(table, saved["version"], parts, editions, saved.get("properties", {}))
+
+    def saved(self) -> dict[str, Any]:
+        return {
+            "buckets": self.table.buckets,
+            "parts": sorted(self.parts),
+            "older_editions": dict(self.editions.items() - _editions_of(self.parts).items()),
+            "properties": dict(self.properties),
+        }
+
+    def read(self, cells: Collection[str] | None = None) -> DataFrame:
+        """The rows of some cells or of all, with the date as a partition column."""
+        parts = self._parts_of(cells)
+        return self._all_rows if parts == self.parts else self.table.read_parts(parts)
+
+    def cells_changed_from(self, editions: Mapping[str, str]) -> set[str]:
+        """The cells that are new, gone or say something else since they had those editions."""
+        return {cell for cell, _ in self.editions.items() ^ editions.items()}
 
     def dates_changed_from(self, parts: Collection[str]) -> set[str]:
         """The dates whose files differ from those of the version made up of `parts`."""
-        return {_date_of(part) for part in self.parts.symmetric_difference(parts)}
+        return {date_of(part) for part in self.parts.symmetric_difference(parts)}
 
     def replace(
-        self, rows: DataFrame, dates: Collection[str] | None = None, **properties: Any
+        self, rows: DataFrame, cells: Collection[str] | None = None, **properties: Any
     ) -> Snapshot:
-        """Put `rows` in place of the rows of some dates, or of all."""
-        return self.commit(self.table.write_parts(self.table.arrange(rows)), dates, **properties)
+        """Put `rows` in place of the rows of some cells, or of all."""
+        return self.commit(self.table.write_parts(self.table.arrange(rows)), cells, **properties)
 
     def commit(
-        self, new_parts: Collection[str], dates: Collection[str] | None = None, **properties: Any
+        self,
+        new_parts: Collection[str],
+        cells: Collection[str] | None = None,
+        restamped: Collection[str] = (),
+        **properties: Any,
+    ) -> Snapshot:
+        """Make the `successor` the current version."""
+        following = self.successor(new_parts, cells, restamped, **properties)
+        Versions(self.table.folder).add(following.version, following.saved())
+        return following
+
+    def successor(
+        self,
+        new_parts: Collection[str],
+        cells: Collection[str] | None = None,
+        restamped: Collection[str] = (),
+        **properties: Any,
     ) -> Snapshot:
-        """Make written parts the next version, in place of some dates or of all."""
-        version = self.version + 1
-        parts = (self.parts - self._parts_of(dates)).union(new_parts)
-        properties = {**self.properties, **properties}
-        saved = json.dumps({"version": version, "parts": sorted(parts), "properties": properties})
-        try:
-            (self.table.folder / "versions").create_text(f"{version:010d}.json", saved)
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{taken} was written by another job") from None
-        return Snapshot(self.table, version, parts, properties)
-
-    def _parts_of(self, dates: Collection[str] | None) -> frozenset[str]:
-        return frozenset(part for part in self.parts if dates is None or _date_of(part) in dates)
-
-
-def _date_of(part: str) -> str:
-    return part.rpartition("=")[2]
+        """The version with written parts in place of some cells or of all, not yet committed.
+
+        Cells that were only `restamped` say what they said before, and keep their editions.
+        """
+        parts = (self.parts - self._parts_of(cells)).union(new_parts)
+        editions = {**self.editions, **_editions_of(new_parts)}
+        editions |= {cell: self.editions[cell] for cell in restamped}
+        editions = {cell: editions[cell] for cell in map(cell_of, parts)}
+        return Snapshot(self.table, self.version + 1, parts, editions, self.properties | properties)
+
+    @cached_property
+    def _all_rows(self) -> DataFrame:
+        return self.table.read_parts(self.parts)
+
+    def _parts_of(self, cells: Collection[str] | None) -> frozenset[str]:
+        return frozenset(part for part in self.parts if cells is None or cell_of(part) in cells)
+
+
+def cell_of(part: str) -> str:
+    return part.partition("/")[2]
+
+
+def date_of(part_or_cell: str) -> str:
+    return part_or_cell.rpartition("=")[2]
+
+
+def _editions_of(parts: Collection[str]) -> dict[str, str]:
+    return {cell_of(part): part.partition("/")[0] for part in sorted(parts)}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HAS_BYTES = re.compile("; length=[1-9]")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -22,8 +25,12 @@ class Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+        """The sorted paths, relative to this folder, of the entries that match a glob pattern."""
+        if not (entries := self._entries(pattern)):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in self._lines_of(paths))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any does."""
@@ -32,8 +39,16 @@ class Folder:
 
     def empty_files(self, pattern: str) -> list[str]:
         """The paths of the matching files that hold no bytes."""
-        empty = (entry for entry in self._entries(pattern) if entry.getLen() == 0)
-        return [entry.getPath().toString() for entry in empty if entry.isFile()]
+        if not (entries := self._entries(pattern)):
+            return []
+        described = self._lines_of(entries)
+        suspects = (entries[at] for at, text in enumerate(described) if not _HAS_BYTES.search(text))
+        empty = (entry for entry in suspects if entry.getLen() == 0 and entry.isFile())
+        return [entry.getPath().toString() for entry in empty]
+
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -77,3 +92,8 @@ class Folder:
 
     def _entries(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+    def _lines_of(self, array) -> list[str]:
+        """The elements of a Java array as text, in one call and not in one for each of them."""
+        wrapped = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(array)
+        return wrapped.mkString("\0").split("\0")

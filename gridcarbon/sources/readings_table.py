@@ -1,59 +1,94 @@
 """The stored table of readings: one row per hour, operator and fuel."""
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcarbon.operators.upsert import fill_ids, latest_per_key, merge
-from gridcarbon.schemas import LONG, READING, SERIES, UTC_TIME, schema_of
-from gridcarbon.session import cached
-from gridcarbon.sources.dated_table import DatedTable, Snapshot
+from gridcarbon.operators.joins import broadcast_if_few
+from gridcarbon.operators.numbering import fill_ids, with_serials
+from gridcarbon.operators.upsert import compare, latest_per_key
+from gridcarbon.schemas import KEY, LONG, READING, SERIES, UTC_TIME, schema_of
+from gridcarbon.session import cached, run_together
+from gridcarbon.sources.dated_table import DatedTable, Snapshot, date_of
 from gridcarbon.sources.folder import Folder
+from gridcarbon.sources.versions import Versions
 
-_WRITTEN_BY = schema_of(last_pulled_at=UTC_TIME, last_record_id=LONG)
-STORED_READING = StructType([*READING, *_WRITTEN_BY])
+_STAMPS = schema_of(first_pulled_at=UTC_TIME, last_pulled_at=UTC_TIME, last_record_id=LONG)
+STORED_READING = StructType([*READING, *_STAMPS])
+
+
+class Upserted(NamedTuple):
+    """The table after a load, and the rows of `compare` for the keys that the load brought."""
+
+    snapshot: Snapshot
+    compared: DataFrame
 
 
 class ReadingsTable(DatedTable):
-    """Readings by date, with an all-or-nothing upsert that rewrites only the dates it touches."""
+    """Readings in cells, with an all-or-nothing upsert that rewrites only the cells with news.
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, STORED_READING, "period", sort_by=(*SERIES, "period"))
+    `buckets` applies to a new table. An existing one keeps the number that it was made with.
+    """
 
-    def last_id(self) -> int:
-        """A bound for the ids in use. Every row inserted from now on gets a greater one."""
-        return self.snapshot().properties.get("last_id", 0)
+    def __init__(self, folder: Folder, buckets: int = 1):
+        saved = Versions(folder).latest()
+        buckets = saved.get("buckets", 1) if saved["version"] else buckets
+        super().__init__(folder, STORED_READING, "period", (*SERIES, "period"), buckets=buckets)
 
-    def import_rows(self, readings: DataFrame, last_id: int = 0) -> Snapshot:
+    def import_rows(self, readings: DataFrame, reserved: DataFrame | None = None) -> Snapshot:
         """Fill an empty table with readings whose keys and non-null ids are unique.
 
-        Rows without an id get one above `last_id`, which must then be the greatest in use.
+        Rows without an id get one that neither they nor the `reserved` rows have.
         """
         base = self.snapshot()
         if base.parts:
             raise ValueError(f"The table at {self.folder.uri} already holds rows")
-        unstamped = readings.withColumns(dict.fromkeys(_WRITTEN_BY.names, F.lit(None)))
-        return self._store(base, unstamped, None, last_id)
+        in_use = readings.select("id")
+        if reserved is not None:
+            in_use = in_use.union(reserved.select("id").dropna())
+        last_id, lacking = in_use.agg(F.max("id"), F.count_if(F.isnull("id"))).first()
+        last_id = max(last_id or 0, 0)
+        if lacking:
+            readings, last_id = fill_ids(with_serials(readings), last_id, lambda: in_use)
+        unstamped = readings.withColumns(dict.fromkeys(_STAMPS.names, F.lit(None)))
+        return base.replace(unstamped, last_id=last_id)
 
     def upsert(self, records: DataFrame, tie_break: Sequence[str] = ()) -> Snapshot:
         """Merge valid, typed records into the table, creating it if need be."""
         with cached(latest_per_key(records, tie_break)) as latest:
-            return self.upsert_latest(latest, self.dates_of(latest))
+            return self.upsert_latest(latest, self.cells_of(latest)).snapshot
+
+    def upsert_latest(self, latest: DataFrame, within: Collection[str]) -> Upserted:
+        """`upsert` for a caller that has `latest_per_key`, and cells or dates that hold all of it.
 
-    def upsert_latest(self, latest: DataFrame, dates: Collection[str]) -> Snapshot:
-        """`upsert` for a caller that has `latest_per_key` and knows all the dates it falls on."""
+        The stored rows there are compared with it once. A cell is then rewritten only if a key in
+        it is new or has a newer or an earlier pull, and gets a new edition only if a field changed.
+        """
         base = self.create_if_absent()
-        if not dates:
-            return base
-        merged = merge(base.read(dates), latest)
-        return self._store(base, merged, dates, base.properties.get("last_id", 0))
-
-    def _store(
-        self, base: Snapshot, rows: DataFrame, dates: Collection[str] | None, last_id: int
-    ) -> Snapshot:
-        parts = self.write_parts(fill_ids(self.arrange(rows), last_id))
-        # The greatest id is saved with the version, so no load has to scan the whole table for it.
-        (greatest,) = self.read_parts(parts).agg(F.max("id")).first()
-        return base.commit(parts, dates, last_id=max(last_id, greatest or 0))
+        near = {cell for cell in base.editions if cell in within or date_of(cell) in within}
+        compared = with_serials(compare(base.read(near), latest))
+        news = compared.where(self._must_be_written())
+        per_cell = news.groupBy(self.cell().alias("cell")).agg(
+            F.count("*").alias("keys"), F.bool_and(F.col("action") == "same").alias("restamped")
+        )
+        cells, (numbered, last_id) = run_together(
+            self.folder.spark,
+            per_cell.collect,
+            lambda: fill_ids(news, base.properties.get("last_id", 0), base.read),
+        )
+        if not cells:
+            return Upserted(base, compared)
+
+        rewritten = {row.cell for row in cells}
+        keys = broadcast_if_few(news.select(*KEY), sum(row["keys"] for row in cells))
+        untouched = base.read(rewritten).join(keys, list(KEY), "left_anti")
+        rows = untouched.select(*self.schema.names).union(numbered.select(*self.schema.names))
+        restamped = [row.cell for row in cells if row.restamped]
+        parts = self.write_parts(self.arrange(rows))
+        return Upserted(base.commit(parts, rewritten, restamped, last_id=last_id), compared)
+
+    def _must_be_written(self) -> Column:
+        return F.col("is_news")

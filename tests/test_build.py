@@ -1,15 +1,20 @@
 """Checking, building and publishing the models, and refreshing the stored marts."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from gridcarbon import fuel_mix, hourly_intensity, stage, with_emissions
-from gridcarbon.operators.checks import DECLARED_CHECKS, in_range, not_null
+from gridcarbon.operators.checks import DECLARED_CHECKS, in_range, not_null, run_checks
+from gridcarbon.operators.marts import daily_intensity, grid_hours
 from gridcarbon.operators.records import valid_records
 from gridcarbon.plans.build import MARTS, build_models
+from gridcarbon.plans.checking import check_layers
+from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.refresh import refresh
 from gridcarbon.schemas import FACTOR
-from tests.support import feed_frame, reading, readings_frame, record, rows_of
+from tests.support import feed_frame, plan_of, reading, readings_frame, record, rows_of
 
 GOOD = [reading(0, 10), reading(0, 5, "X", type_name="Unlisted"), reading(24, 7, created_at=None)]
 VIEWS = (
@@ -30,7 +35,8 @@ def published(spark):
 def models_of(readings, factors):
     emissions = with_emissions(stage(readings), factors)
     hourly = hourly_intensity(emissions)
-    return list(map(rows_of, (stage(readings), emissions, hourly, hourly, fuel_mix(emissions))))
+    marts = hourly, hourly, fuel_mix(emissions), daily_intensity(grid_hours(emissions))
+    return list(map(rows_of, (stage(readings), emissions, *marts)))
 
 
 def assert_marts_equal_a_rebuild(warehouse, factors):
@@ -124,3 +130,60 @@ def test_only_new_factors_recompute_unchanged_readings(built, factors):
     doubled = factors.withColumn(FACTOR, F.col(FACTOR) * 2)
     built.marts.refresh(built.readings.snapshot(), doubled)
     assert_marts_equal_a_rebuild(built, doubled)
+
+
+def parts_of(warehouse):
+    tables = [warehouse.readings, *warehouse.marts.by_name().values()]
+    return [(table.snapshot().parts, table.unused_folders()) for table in tables]
+
+
+def test_a_repeated_refresh_writes_no_part_and_equal_values_no_mart(spark, warehouse, factors):
+    refresh(warehouse, feed_frame(spark, [record(0, "1")]), factors)
+    before = parts_of(warehouse)
+    assert len(refresh(warehouse, feed_frame(spark, [record(0, "1")]), factors).build.check_results) == 20
+    assert parts_of(warehouse) == before
+
+    refresh(warehouse, feed_frame(spark, [record(0, "1.00", pull=2)]), factors)
+    readings, *marts = parts_of(warehouse)
+    assert readings != before[0] and marts == before[1:]
+    # The stamp did advance, so a revision from between the two pulls comes too late.
+    refresh(warehouse, feed_frame(spark, [record(0, "9", pull=1)]), factors)
+    assert parts_of(warehouse) == [readings, *marts]
+
+
+def test_a_pull_of_one_operator_leaves_the_other_buckets_alone(spark, warehouse, factors):
+    refresh(warehouse, feed_frame(spark, [record(0, "1", respondent=c) for c in "ABCDEFG"]), factors)
+    before = parts_of(warehouse)
+    refresh(warehouse, feed_frame(spark, [record(0, "2", pull=1, respondent="A")]), factors)
+    for (old, _), (new, _) in zip(before, parts_of(warehouse), strict=True):
+        assert len(new - old) == 1 < len(new)
+    assert published(spark) == models_of(warehouse.readings.read(), factors)
+
+
+def test_the_catalog_keeps_only_current_folders_and_deletes_no_file(spark, warehouse, factors):
+    refresh(warehouse, feed_frame(spark, [record(0, "1")]), factors)
+    first = warehouse.marts.hourly.snapshot()
+    refresh(warehouse, feed_frame(spark, [record(0, "2", pull=1)]), factors)
+    for table in (warehouse.readings, *warehouse.marts.by_name().values()):
+        name = re.search(r"FROM (\S+)", warehouse.catalog.query_for(table.snapshot()))[1]
+        assert spark.sql(f"SHOW PARTITIONS {name}").count() == 1
+    assert rows_of(first.read(), "total_generation_mw") == {(1,): 1}
+
+
+def test_checking_changed_cells_equals_checking_all_and_shuffles_only_ids(built, factors, monkeypatch):
+    recipe, first = Recipe(factors), built.readings.snapshot()
+    check_layers(built, first, recipe, DECLARED_CHECKS)
+    # A new date gets one reading twice, without a fuel name and with the id of an old reading.
+    moved = {"period": F.col("period") + F.expr("INTERVAL 9 DAYS"), "type_name": F.lit(None)}
+    bad = first.read().where("id = 1").withColumns(moved)
+    second = first.replace(bad.union(bad), cells=())
+
+    plans, keep = [], built.keep
+    monkeypatch.setattr(built, "keep", lambda topic, rows: plans.append(rows) or keep(topic, rows))
+    results = check_layers(built, second, recipe, DECLARED_CHECKS)
+
+    rows = second.read()
+    layers = {"source": rows, "staged": stage(rows), "with_emissions": recipe.emissions(rows)}
+    assert sorted(results) == sorted(run_checks({"factors": factors, **layers}).collect())
+    assert sum(result.status == "fail" for result in results) == 4
+    assert plan_of(plans[0]).count(f"InMemoryFileIndex({len(second.parts)} paths)") == 1

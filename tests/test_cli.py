@@ -37,6 +37,7 @@ def test_refresh_deliver_and_replay(session, feed_path, tmp_path):
 
     assert run("deliver", "--warehouse", home) == 0
     assert database.read_table("marts.fuel_mix", "period_utc").first().generation_share == 1
+    assert session.read.jdbc(database.url, "marts.daily_intensity").first().hours == 1
 
     assert run("replay", "--warehouse", tmp_path / "new", "--archive", home / "archive/pulls") == 0
     assert list(rows_of(Warehouse(session, tmp_path / "new").readings.read(), "value")) == [(10,)]
@@ -50,6 +51,19 @@ def test_restore_and_stream(session, feed_path, tmp_path):
     assert set(rows_of(session.table("marts.fuel_mix"), "generation_mw")) == {(10,), (2,)}
 
 
+def test_gate_release_and_repair(session, feed_path, tmp_path):
+    home, edition = ("--warehouse", tmp_path / "warehouse"), tmp_path / "edition.csv"
+    assert run("refresh", *home, "--feed", feed_path, "--gate") == 1
+    assert run("build", *home, "--gate", "--run-at", "2024-01-11", "--respondents", "ISNE") == 0
+
+    for text, status in (("name,factor\nCoal,2", 1), ("name,factor\nOther,2", 0)):
+        edition.write_text(text)
+        assert run("release", *home, "--factors", edition) == status
+    assert run("build", *home) == run("repair", *home) == 0
+    for mart in ("hourly_intensity", "hourly_intensity_cleaned"):
+        assert session.table(f"marts.{mart}").first().carbon_intensity_g_per_kwh == 2
+
+
 def test_a_failed_check_fails_the_command(session, tmp_path):
     readings_frame(session, [reading(0, 1), reading(0, 2)]).write.parquet(str(tmp_path / "twice"))
     assert run("build", "--warehouse", tmp_path / "warehouse", "--source", tmp_path / "twice") == 1

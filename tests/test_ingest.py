@@ -5,6 +5,7 @@ from itertools import count
 
 import pytest
 
+from gridcarbon.operators.numbering import GREATEST_ID
 from gridcarbon.operators.records import valid_records
 from gridcarbon.plans.audit import NotIdempotentError, audit_idempotency, stop_while_writing
 from gridcarbon.plans.ingest import ingest_pulls, merge_records, sync_pages
@@ -105,3 +106,14 @@ def test_restoring_accounts_for_every_row_and_is_stable(spark, warehouse, tmp_pa
 
     again = restore_export(Warehouse(spark, tmp_path / "again"), restored.select(*READING.names))
     assert rows_of(again, *READING.names) == rows_of(restored, *READING.names)
+
+
+def test_an_export_with_the_greatest_id_and_a_null_one_is_restored(spark, warehouse):
+    export = [reading(0, 1, id=GREATEST_ID), reading(1, 2, id=None), reading(2, None, id=2)]
+    ids = by_key(restore_export(warehouse, readings_frame(spark, export)), "value", "id")
+    assert ids[1] == GREATEST_ID and ids[2] not in (None, 2, GREATEST_ID)
+
+
+def test_the_audit_really_writes_in_both_loads(spark, warehouse):
+    audit_idempotency(warehouse, partial(ingest_pulls, feed=feed_frame(spark, [record(0, "1")])))
+    assert len(warehouse.readings.snapshot().parts) == len(warehouse.readings.unused_folders()) == 1

@@ -8,11 +8,10 @@ from pytest import approx
 
 from gridcarbon import fuel_mix, hourly_intensity, stage, with_emissions
 from gridcarbon.analytics.factors import strict_emissions, strict_totals
-from gridcarbon.analytics.rollups import daily_intensity
 from gridcarbon.operators.browse import fuel_in_hours, newest_pages, region_at_hour
 from gridcarbon.operators.checks import run_checks
 from gridcarbon.operators.emissions import INLINE_LIMIT
-from gridcarbon.operators.marts import grid_hours, hourly_by_fuel
+from gridcarbon.operators.marts import daily_intensity, grid_hours, hourly_by_fuel
 from gridcarbon.schemas import EMISSION_FACTOR, FACTOR, INTENSITY, KEY
 from gridcarbon.session import small_frame
 from tests.support import by_key, reading, readings_frame, rows_of

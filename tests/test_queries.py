@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 import pytest
 
 from gridcarbon.cli import available_queries
-from gridcarbon.monitoring import plausibility
 from gridcarbon.operators import joins
 from gridcarbon.queries import loading
 from tests.awkward_tables import awkward_tables
@@ -26,9 +25,15 @@ SQL = {
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 } | SQL_WITHOUT_IDS
 
-PUBLISHING = ("transform_build", "refresh_end_to_end", "stream_mart_refresh")
 NEEDING_THE_FALLBACK = (
-    *PUBLISHING,
+    "transform_build",
+    "refresh_end_to_end",
+    "stream_mart_refresh",
+    "gated_refresh",
+    "daily_mart_refresh",
+    "scoped_build",
+    "factor_release",
+    "repair_readings",
     "hourly_intensity",
     "quality_report",
     "factor_restatement",
@@ -51,20 +56,16 @@ def data_without_fallback(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, started ahead and a few at a time, since tiny jobs mostly wait.
-
-    Queries that publish views share the catalog, so they take turns.
-    """
+    """The selected cases, started ahead and a few at a time, since tiny jobs mostly wait."""
 
     def run(name, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(5) as side_by_side, ThreadPoolExecutor(1) as in_turn:
+    with ThreadPoolExecutor(5) as pool:
         started = {}
         for item in request.session.items:
             if item.function is test_result_matches_sql:
                 tables, name = item.callspec.params["tables"], item.callspec.params["name"]
-                pool = in_turn if name in PUBLISHING else side_by_side
                 started[tables, name] = pool.submit(run, name, request.getfixturevalue(tables))
         yield started
         for future in started.values():
@@ -105,8 +106,8 @@ def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
     ],
 )
 def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, monkeypatch, name):
-    for module in (joins, plausibility):
-        monkeypatch.setattr(module, "is_small", lambda *_: False)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(QUERIES[name](session, awkward_data).toArrow(), name, awkward_data)

@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from gridcarbon.operators.numbering import GREATEST_ID, fill_ids, with_serials
 from gridcarbon.operators.pulls import recent_readings
 from gridcarbon.operators.records import valid_records
-from gridcarbon.operators.upsert import fill_ids
-from gridcarbon.sources.dated_table import ConcurrentWriteError
+from gridcarbon.plans.warehouse import Warehouse
+from gridcarbon.sources.versions import ConcurrentWriteError
 from tests.support import PULL, at, feed_frame, plan_of, reading, readings_frame, record, rows_of
 
 
@@ -111,6 +112,28 @@ def test_a_window_opens_only_its_dates(table):
 
 def test_ids_are_unique_across_tasks(spark):
     unnumbered = spark.range(0, 5000, numPartitions=13).withColumn("id", F.lit(None).cast("long"))
-    ids = {row.id for row in fill_ids(unnumbered, after=41).collect()}
+    numbered, last_id = fill_ids(with_serials(unnumbered), 41, lambda: spark.range(42))
+    ids = {row.id for row in numbered.collect()}
     assert len(ids) == 5000
-    assert min(ids) == 42
+    assert min(ids) == 42 and max(ids) <= last_id < 5100
+
+
+def test_inserts_find_free_ids_when_the_greatest_is_taken(spark, warehouse):
+    taken = [GREATEST_ID, -1, *range(1, 20)]
+    table = warehouse.readings
+    table.import_rows(readings_frame(spark, [reading(n, 1, id=i) for n, i in enumerate(taken)]))
+    for first in (30, 33):
+        load(table, *(record(first + n, "1") for n in range(3)))
+    assert len({row.id for row in table.read().collect()} - {None, *taken}) == 6
+
+
+def test_the_first_pull_does_not_depend_on_the_order_of_loads(table):
+    load(table, record(5, "2", pull=24))
+    loaded = load(table, record(5, "1")).read().where("id > 900")
+    stamps = rows_of(loaded, "value", "first_pulled_at", "last_pulled_at")
+    assert stamps == {(2, PULL, PULL + timedelta(days=1)): 1}
+
+
+def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, warehouse, table):
+    reopened = Warehouse(spark, warehouse.folder.uri, buckets=3).readings
+    assert load(reopened, record(0, "11")).read().count() == table.read().count() == 3
