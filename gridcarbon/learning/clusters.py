@@ -1,63 +1,55 @@
 """Kinds of fuel mix, for finding comparable grids and the days on which a mix shifted."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.measures import comparable, ratio
 from gridcarbon.functions.time import day_of
+from gridcarbon.operators.joins import join_lookup
+from gridcarbon.operators.numbering import with_position
+from gridcarbon.schemas import schema_of
 from gridcarbon.scratch import materialize
 
-MAX_DIMENSIONS = 256
-
 
 def cluster_fuel_mixes(readings: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
     """Give each operator's UTC day its leading fuel, and a k-means cluster of its fuel shares.
 
-    Only positive readings count, so storage that is charging is no part of a mix.
+    Only positive readings count, so storage that is charging is no part of a mix. Every exact
+    fuel code is a dimension of its own, and a mix is a sparse vector of the fuels that it has.
     """
     generating = readings.where(F.col("value") > 0)
-    fuels = generating.groupBy("respondent", day_of("period").alias("day"), "fueltype").agg(
-        F.sum("value").alias("generation")
-    )
-    days = materialize(
-        fuels.groupBy("respondent", "day").agg(
-            F.min(F.struct(-F.col("generation"), "fueltype"))["fueltype"].alias("leading_fuel"),
-            F.collect_list(F.struct("fueltype", "generation")).alias("fuels"),
-            F.sum("generation").alias("total"),
-        )
+    fuels = generating.groupBy("respondent", day_of("period").alias("day"), "fueltype")
+    fuels = materialize(fuels.agg(F.sum("value").alias("generation")))
+    codes = materialize(with_position(fuels.select("fueltype").distinct(), F.col("fueltype")))
+
+    listed = F.sort_array(F.collect_list(F.struct("position", "generation")))
+    days = (join_lookup(fuels, codes, ["fueltype"]).groupBy("respondent", "day")).agg(
+        F.min(F.struct(-F.col("generation"), "fueltype"))["fueltype"].alias("leading_fuel"),
+        listed.alias("fuels"),
+        F.sum("generation").alias("total"),
     )
-    codes = days.select(F.explode("fuels.fueltype")).distinct().take(MAX_DIMENSIONS + 1)
-    mixes = days.withColumn("shares", _shares(sorted(code for (code,) in codes)))
+    shares = F.transform("fuels.generation", lambda own: comparable(ratio(own, "total")))
+    mix = _sparse_vector_json(codes.count(), F.col("fuels.position"), shares)
+    mixes = materialize(days.select("respondent", "day", "leading_fuel", mix.alias("mix")))
     return _label(mixes, clusters, seed).select("respondent", "day", "leading_fuel", "cluster")
 
 
-def _shares(codes: list[str]) -> Column:
-    """A day's shares as an array: one place per fuel code or, if they are too many, by hash."""
-    size = min(len(codes), MAX_DIMENSIONS)
-
-    def place_of(code: Column) -> Column:
-        if len(codes) > MAX_DIMENSIONS:
-            return F.pmod(F.xxhash64(code), F.lit(size)) + 1
-        return F.array_position(F.lit(codes), code)
-
-    def add(shares: Column, fuel: Column) -> Column:
-        place, share = place_of(fuel["fueltype"]), comparable(ratio(fuel["generation"], "total"))
-        changed = F.array(F.element_at(shares, place.cast("int")) + share)
-        return F.concat(F.slice(shares, 1, place - 1), changed, F.slice(shares, place + 1, size))
-
-    return F.aggregate(F.sort_array("fuels"), F.array_repeat(F.lit(0.0), size), add)
+def _sparse_vector_json(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but `from_json` reads one in its stored form."""
+    kind = F.lit(0).alias("type"), F.lit(size).alias("size")
+    return F.to_json(F.struct(*kind, indices.alias("indices"), values.alias("values")))
 
 
 def _label(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add `cluster`, learned from the distinct mixes weighted by their number of days."""
-    distinct = materialize(mixes.groupBy("shares").count())
+    distinct = materialize(mixes.groupBy("mix").count())
     # KMeans fails unless its seeding finds k different points. Each step finds at least one.
     k = len(distinct.take(clusters))
     if k < 2:
         return mixes.withColumn("cluster", F.lit(0))
     learner = KMeans(k=k, initSteps=k - 1, seed=seed, maxIter=50, tol=1e-3, weightCol="count")
-    features = array_to_vector("shares")
+    features = F.from_json(F.format_string('{"mix": %s}', "mix"), schema_of(mix=VectorUDT()))["mix"]
     model = learner.fit(distinct.withColumn("features", features)).setPredictionCol("cluster")
     return model.transform(mixes.withColumn("features", features))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.measures import clip, ratio
 from gridcarbon.functions.time import epoch_micros, hourly_steps
-from gridcarbon.operators.joins import as_lookup
-from gridcarbon.operators.timeline import along, known_neighbour, with_nearest, with_previous
+from gridcarbon.operators.joins import join_lookup
+from gridcarbon.operators.timeline import with_nearest, with_previous
 from gridcarbon.schemas import SERIES
 from gridcarbon.scratch import materialize
 
@@ -34,7 +34,7 @@ def estimate_missing(
 
     correction = F.coalesce("weight", F.lit(0.0)) * bend * F.col("size")
     wanted = shapes.where((F.col("kind") == "gap") | F.col("baseline").isNotNull())
-    return wanted.join(as_lookup(weights), "fueltype", "left").select(
+    return join_lookup(wanted, weights, ["fueltype"], "left").select(
         *SERIES,
         "period",
         "kind",
@@ -63,11 +63,10 @@ def _local_shapes(timeline: DataFrame) -> DataFrame:
     spikes dominate what is learned.
     """
     near = with_nearest(timeline, SERIES, "period", "point", before="left", after="right")
-    far = near.select(
-        "*",
-        known_neighbour("point", -2).over(along(SERIES, "period")).alias("far_left"),
-        known_neighbour("point", 2).over(along(SERIES, "period")).alias("far_right"),
-    )
+    # The next points out are the outer neighbours of the nearest ones, in whatever block they are.
+    around = F.when(F.col("point").isNotNull(), F.struct("left", "right"))
+    near = materialize(near.withColumn("around", around))
+    far = with_nearest(near, SERIES, "period", "around", before="of_left", after="of_right")
     line, size, one = F.col("line"), F.col("size"), F.lit(1.0)
     lined = far.withColumns(
         {
@@ -75,7 +74,7 @@ def _local_shapes(timeline: DataFrame) -> DataFrame:
             "size": F.greatest(F.abs("left.value"), F.abs("right.value"), one),
         }
     )
-    bend = clip((line - _on_line("far_left", "far_right")) / size, one)
+    bend = clip((line - _on_line("of_left.left", "of_right.right")) / size, one)
     is_held_out = F.col("kind") == "held_out"
     return lined.select(
         *SERIES,

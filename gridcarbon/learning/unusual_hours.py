@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.measures import estimated_quantiles, ratio, totals_and_intensity
+from gridcarbon.operators.joins import join_lookup
 from gridcarbon.schemas import INTENSITY
 from gridcarbon.scratch import materialize
 
@@ -39,7 +40,7 @@ def score_hours(emissions: DataFrame, day_part_hours: int = 3, threshold: float
             F.coalesce(ratio("generation_mw", gross), F.lit(0.0)).alias("share"),
         )
     )
-    fuel_normals = materialize(shares.groupBy(*_DAY_PART, "fuel_type").agg(_normal("share")))
+    fuel_normals = shares.groupBy(*_DAY_PART, "fuel_type").agg(_normal("share"))
     hours = materialize(_describe_hours(shares, fuel_normals))
     normals = hours.groupBy(*_DAY_PART).agg(
         *map(_normal, ("covered", "log_output", INTENSITY, "total_generation_mw"))
@@ -55,7 +56,7 @@ def score_hours(emissions: DataFrame, day_part_hours: int = 3, threshold: float
         intensity=_deviation(INTENSITY, unit=usual_intensity),
         no_generation=F.when(is_dead, 2.0 * threshold),
     )
-    return hours.join(normals, list(_DAY_PART), "left").select(
+    return join_lookup(hours, normals, _DAY_PART, "left").select(
         *_GRID_HOUR,
         worst["score"].alias("score"),
         (worst["score"] >= threshold).alias("is_unusual"),
@@ -69,7 +70,7 @@ def score_hours(emissions: DataFrame, day_part_hours: int = 3, threshold: float
 
 def _describe_hours(shares: DataFrame, fuel_normals: DataFrame) -> DataFrame:
     """Each hour's totals, its `oddest` fuel, and the usual share that its fuels have `covered`."""
-    compared = shares.join(fuel_normals, [*_DAY_PART, "fuel_type"], "left")
+    compared = join_lookup(shares, fuel_normals, [*_DAY_PART, "fuel_type"], "left")
     return compared.groupBy(*_GRID_HOUR, "day_part").agg(
         F.max(F.struct(_deviation("share").alias("deviation"), "fuel_type")).alias("oddest"),
         F.sum(F.abs("normal_share.usual")).alias("covered"),

@@ -13,7 +13,7 @@ from pytest import approx
 from gridcarbon import stage, with_emissions
 from gridcarbon.functions.time import utc_literal
 from gridcarbon.learning.clean_hours import predict_clean_hours
-from gridcarbon.learning.clusters import MAX_DIMENSIONS, cluster_fuel_mixes
+from gridcarbon.learning.clusters import cluster_fuel_mixes
 from gridcarbon.learning.forecast import forecast_day_ahead
 from gridcarbon.learning.imputation import estimate_missing
 from gridcarbon.learning.unusual_hours import score_hours
@@ -130,13 +130,33 @@ def test_clusters_are_tight_and_each_day_is_nearest_its_own(spark, data_dir):
 
 
 def test_equal_mixes_share_a_cluster_however_many_fuels_there_are(spark):
-    fuels = range(MAX_DIMENSIONS + 10)
+    fuels = range(266)
     rows = [reading(0, mw, f"F{fuel}", respondent=f"R{mw}") for mw in (1, 2) for fuel in fuels]
     rows.append(reading(0, 5, "F0", respondent="single"))
     clusters = by_key(cluster_fuel_mixes(readings_frame(spark, rows)), "respondent", "cluster")
     assert clusters["R1"] == clusters["R2"] != clusters["single"]
 
 
+def test_every_one_of_over_a_thousand_fuels_has_its_own_dimension(spark):
+    # These six codes fall together if they are hashed into 256 places.
+    codes = spark.range(9999).select(F.concat(F.lit("M"), "id").alias("code"))
+    leaders = [code for (code,) in codes.where(F.pmod(F.xxhash64("code"), 256) == 0).take(6)]
+    rows = [reading(0, 100, leaders[n % 6], respondent=f"R{n}") for n in range(300)]
+    rows += [reading(0, 1, f"F{n}", respondent=f"R{n % 300}") for n in range(1200)]
+    found = cluster_fuel_mixes(readings_frame(spark, rows))
+    kinds = found.select("leading_fuel", "cluster").distinct().collect()
+    assert sorted(cluster for _, cluster in kinds) == list(range(6))
+
+
+def test_moving_a_series_by_some_days_changes_no_estimate(spark):
+    hours = [hour for hour in range(400) if hour % 5]
+    rows = [
+        reading(hour + 24 * days, hour**2, respondent=str(days)) for days in (0, 3) for hour in hours
+    ]
+    estimates = table_of(estimate_missing(readings_frame(spark, rows)), READING_KEY).estimate
+    assert list(estimates["0"]) == approx(list(estimates["3"]), rel=1e-12)
+
+
 def test_estimates_cover_short_gaps_and_held_out_readings(spark, data_dir):
     expected = {}
     readings = table_of(Inputs(spark, data_dir).readings(), READING_KEY).reset_index()
