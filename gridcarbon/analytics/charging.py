@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.time import MICROS_PER_HOUR, epoch_micros, hours
 from gridcarbon.operators.as_of import join_as_of, versions_in_force
-from gridcarbon.operators.joins import broadcast_if_small
+from gridcarbon.operators.joins import join_lookup
 from gridcarbon.schemas import INTENSITY
 from gridcarbon.scratch import materialize
 
@@ -105,7 +105,7 @@ def _hours_of_stay(sessions: DataFrame, generating_hours: DataFrame, how: str) -
     latest = F.least(end, "last_start")
     has_data = F.col("first_start").isNotNull() & (earliest <= latest)
     slots = F.when(has_data, F.sequence(_slot(earliest), _slot(latest)))
-    spanned = stays.join(broadcast_if_small(spans), "respondent", how)
+    spanned = join_lookup(stays, spans, ["respondent"], how)
     slotted = spanned.withColumn("slot", F.explode_outer(slots))
 
     overlap = F.least(end, hour_start + MICROS_PER_HOUR) - F.greatest(start, hour_start)

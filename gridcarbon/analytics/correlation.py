@@ -1,88 +1,31 @@
 """Which fuels replace each other in each grid."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcarbon.operators.joins import as_lookup
-from gridcarbon.operators.timeline import BLOCK, WEEK_HOURS, block_of
-from gridcarbon.schemas import SERIES
-
-_BLOCK_HOURS = 13 * WEEK_HOURS
-_PAIR = ("respondent", "fuel_a", "fuel_b")
-_MOMENTS = """
-    respondent string, fuel_a string, fuel_b string, hours long, products double,
-    mean_a double, squares_a double, low_a double, high_a double,
-    mean_b double, squares_b double, low_b double, high_b double
-"""
-
 
 def fuel_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     """The Pearson correlation of each two fuels of a grid, over the hours that both report.
 
-    It is null if either is constant there. Readings are never paired up: each quarter of a
-    grid's history becomes an hours-by-fuels matrix, and only its co-moments are shuffled.
+    It is null if either is constant there. The pairs of one hour's fuels exist only inside a
+    task, which folds them into running moments before anything is shuffled.
     """
-    too_short = as_lookup(readings.groupBy(*SERIES).count().where(F.col("count") < min_hours))
-    values = readings.join(too_short, list(SERIES), "left_anti").select(
-        *SERIES,
-        "period",
-        F.col("value").cast("double"),
-        block_of("period", _BLOCK_HOURS).alias(BLOCK),
+    fuel = F.struct("fueltype", F.col("value").cast("double").alias("value"))
+    hours = readings.groupBy("respondent", "period").agg(F.collect_list(fuel).alias("fuels"))
+    pairs = hours.withColumn("a", F.explode("fuels")).withColumn("b", F.explode("fuels"))
+    names = F.col("a.fueltype").alias("fuel_a"), F.col("b.fueltype").alias("fuel_b")
+    covariance = F.covar_pop("a.value", "b.value")
+    return (
+        pairs.where("a.fueltype < b.fueltype")
+        .groupBy("respondent", *names)
+        .agg(
+            F.count("*").alias("hours"),
+            F.try_divide(covariance, _spread("a.value") * _spread("b.value")).alias("correlation"),
+        )
+        .where(F.col("hours") >= min_hours)
     )
-    return _combine(_block_moments(values)).where(F.col("hours") >= min_hours)
-
-
-def _block_moments(values: DataFrame) -> DataFrame:
-    # A nested function is sent to the executors by value, so they need not have this package.
-    def moments(block: pd.DataFrame) -> pd.DataFrame:
-        fuel_no, fuels = pd.factorize(block["fueltype"], sort=True)
-        hour_no, periods = pd.factorize(block["period"])
-        matrix = np.full((len(fuels), len(periods)), np.nan)
-        matrix[fuel_no, hour_no] = block["value"]
-        present = ~np.isnan(matrix)
-
-        found = []
-        for a in range(len(fuels) - 1):
-            partners = a + 1 + np.flatnonzero((present[a + 1 :] & present[a]).any(axis=1))
-            common = present[partners] & present[a]
-            pairs = {"fuel_a": np.full(len(partners), fuels[a], object), "fuel_b": fuels[partners]}
-            deviations = []
-            for side, series in (("a", matrix[a]), ("b", matrix[partners])):
-                shared = np.where(common, series, np.nan)
-                mean = np.nanmean(shared, axis=1)
-                deviations.append(np.where(common, shared - mean[:, None], 0))
-                pairs[f"mean_{side}"] = mean
-                pairs[f"squares_{side}"] = np.square(deviations[-1]).sum(axis=1)
-                pairs[f"low_{side}"] = np.nanmin(shared, axis=1)
-                pairs[f"high_{side}"] = np.nanmax(shared, axis=1)
-            pairs["hours"] = common.sum(axis=1)
-            pairs["products"] = np.multiply(*deviations).sum(axis=1)
-            found.append(pairs)
-        if not found:
-            return pd.DataFrame()
-        columns = {name: np.concatenate([pairs[name] for pairs in found]) for name in found[0]}
-        return pd.DataFrame({"respondent": block["respondent"].iloc[0], **columns})
 
-    return values.groupBy("respondent", BLOCK).applyInPandas(moments, _MOMENTS)
 
-
-def _combine(moments: DataFrame) -> DataFrame:
-    """Merge the blocks' centred moments, which loses no precision to large values (Chan 1979)."""
-    hours, pair = F.col("hours"), Window.partitionBy(*_PAIR)
-
-    def shift(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(hours * mean).over(pair) / F.sum(hours).over(pair)
-
-    def spread(side: str) -> Column:
-        squares = F.sum(F.col(f"squares_{side}") + hours * F.col(f"shift_{side}") ** 2)
-        return F.when(F.min(f"low_{side}") < F.max(f"high_{side}"), F.sqrt(squares))
-
-    shifted = moments.withColumns({"shift_a": shift("a"), "shift_b": shift("b")})
-    products = F.sum(F.col("products") + hours * F.col("shift_a") * F.col("shift_b"))
-    return shifted.groupBy(*_PAIR).agg(
-        F.sum(hours).alias("hours"),
-        F.try_divide(products, spread("a") * spread("b")).alias("correlation"),
-    )
+def _spread(value: str) -> Column:
+    """The standard deviation. Rounding can leave some in a constant series, so that gets null."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))

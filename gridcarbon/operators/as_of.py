@@ -8,7 +8,7 @@ only the few versions of its own slot, and a busy key is spread over its slots.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcarbon.operators.joins import broadcast_if_small
+from gridcarbon.operators.joins import join_lookup
 from gridcarbon.operators.timeline import block_of, with_nearest
 from gridcarbon.scratch import materialize
 
@@ -25,16 +25,15 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, name:
     """Add the column `name`: the key's latest version that began at or before `time`, or null."""
     slots = F.sequence(block_of("since", _SLOT_HOURS), block_of("until", _SLOT_HOURS))
     ended = versions.where(F.col("until").isNotNull()).withColumn("slot", F.explode(slots))
-    lasting = broadcast_if_small(versions.where(F.col("until").isNull()))
+    lasting = versions.where(F.col("until").isNull())
+    lasting = lasting.select(F.col("version_key").alias(key), F.struct("since", "version").alias("last"))
     moment = F.col(time)
 
-    def has_begun(side: str) -> Column:
-        return (F.col(f"{side}.version_key") == F.col(key)) & (F.col(f"{side}.since") <= moment)
-
-    in_slot = F.col("ended.slot") == block_of(moment, _SLOT_HOURS)
-    is_in_force = in_slot & has_begun("ended") & (moment < F.col("ended.until"))
+    in_slot = (F.col("version_key") == F.col(key)) & (F.col("slot") == block_of(moment, _SLOT_HOURS))
+    is_in_force = in_slot & (F.col("ended.since") <= moment) & (moment < F.col("ended.until"))
+    last_version = F.when(F.col("last.since") <= moment, F.col("last.version"))
     return (
-        rows.join(ended.alias("ended"), is_in_force, "left")
-        .join(lasting.alias("lasting"), has_begun("lasting"), "left")
-        .select(*rows.columns, F.coalesce("ended.version", "lasting.version").alias(name))
+        join_lookup(rows, lasting, [key], "left")
+        .join(ended.alias("ended"), is_in_force, "left")
+        .select(*rows.columns, F.coalesce("ended.version", last_version).alias(name))
     )

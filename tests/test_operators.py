@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from gridcarbon.operators import joins, order_statistics
 from gridcarbon.operators.as_of import join_as_of, versions_in_force
 from gridcarbon.operators.components import component_roots
 from gridcarbon.operators.order_statistics import exact_quantiles, value_positions
@@ -128,3 +129,26 @@ def test_a_diff_returns_every_copy_of_a_much_repeated_row(spark):
     one = readings_frame(spark, [reading(0, None)])
     many = one.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(25_000))))
     assert rows_of(snapshot_diff(many, one), "side") == {("before",): 25_000}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    session = spark.newSession()
+    for setting in ("autoBroadcastJoinThreshold=-1", "adaptive.enabled=false"):
+        session.conf.set(*f"spark.sql.{setting}".split("="))
+    rows = session.range(3000).selectExpr("id", "if(id < 2000, 0, nullif(id % 40, 7)) AS key")
+    lookup = session.range(31).selectExpr("id % 30 AS key", "id AS found")
+    joined = joins.salted_join(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_crowded_band_is_split_and_positions_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(order_statistics, "MAX_BAND_VALUES", 20)
+    steady = [1 + n * 1e-10 for n in range(500)] + [1.001, -5.0, 9.0]
+    rows = small_frame(spark, [("a", value) for value in steady], schema_of(key=TEXT, value=DOUBLE))
+    below = by_key(value_positions(rows, ["key"], "value"), "value", "below")
+    assert below == {value: rank for rank, value in enumerate(sorted(steady))}
+    bands = order_statistics._distinct_values(rows, ["key"], "value").groupBy("band").count()
+    assert bands.where("count > 20").isEmpty()

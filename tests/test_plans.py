@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from gridcarbon.monitoring.plausibility import clipped_bounds
 from gridcarbon.operators.joins import broadcast_if_small
 from gridcarbon.queries import browsing, charging, factors, marts, monitoring, reports
+from gridcarbon.schemas import INTENSITY
 from gridcarbon.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from gridcarbon.session import direct_listing
 from tests.support import plan_of
@@ -51,12 +53,18 @@ def test_filters_reach_the_scan(spark, small_data, capsys, query, pushed):
         factors.factor_restatement,
         monitoring.late_arrival_profile,
         reports.daily_respondent_ranking,
+        reports.fuel_pair_correlation,
         reports.rolling_intensity,
     ],
 )
 def test_no_cross_join_single_task_or_python(spark, small_data, query):
     plan = plan_of(query(spark, small_data))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
+
+
+def test_clipping_stops_when_no_operator_drops_an_hour(spark):
+    hours = spark.range(50).selectExpr("'A' AS respondent", f"if(id = 0, 9d, 1d) AS {INTENSITY}")
+    assert plan_of(clipped_bounds(hours)).count("FileScan") == 2
 
 
 def test_only_a_side_of_proven_size_is_marked_for_broadcast(spark):
