@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return f"{root}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
