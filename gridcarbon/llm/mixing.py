@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from gridcarbon.llm.knapsack import fit_budget
 from gridcarbon.llm.texts import WORD, text_or_empty
-from gridcarbon.operators.joins import broadcast_if_small
+from gridcarbon.operators.numbering import with_position
 from gridcarbon.scratch import materialize
 from gridcarbon.shipping import ship_package
 
@@ -29,14 +29,9 @@ _SLICE_KEY = [*_LENGTH_KEY, "slice"]
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight), dealing `cycle` again and again to the sources by code point, null last."""
-    order = F.asc_nulls_last("source")
-    sources = docs.select("source").distinct().repartitionByRange(order)
-    sources = materialize(sources.withColumn("part", F.spark_partition_id()))
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    parts = materialize(sources.groupBy("part").count().select("part", before.alias("before")))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), (rank % len(cycle)).cast("int"))
-    return sources.join(broadcast_if_small(parts), "part").select("source", weight.alias("weight"))
+    sources = with_position(docs.select("source").distinct(), F.asc_nulls_last("source"))
+    turn = (F.col("position") % len(cycle)).cast("int")
+    return sources.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
 def plan_mix(
