@@ -50,7 +50,7 @@ class _Conversions(NamedTuple):
 _STANDARD_CONVERSIONS = _Conversions("CAST({0} AS TIMESTAMP)", "CAST({0} AS VARCHAR(32))")
 # Derby's casts and constants of whole timestamps pass through its JVM's zone. These forms do not.
 _DERBY_CONVERSIONS = _Conversions(
-    "TIMESTAMP({0} || '')",
+    "TIMESTAMP(TRIM({0}))",
     "CAST(CAST({0} AS DATE) AS CHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS CHAR(8))"
     " || SUBSTR(CAST({0} AS VARCHAR(32)), 20)",
 )
