@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
 from gridcarbon.scratch import materialize
 
@@ -64,5 +63,4 @@ def salted_join(
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:
-    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
-    return [field.name for field in plain if not isinstance(field.dataType, VariantType)]
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
