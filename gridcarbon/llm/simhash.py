@@ -98,7 +98,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("row").alias("first"))
     groups = join_lookup(rooted, firsts, ["root"]).select("fingerprint", "first")
-    return join_lookup(rows.withColumn("spread", F.hash("row")), groups, ["fingerprint"])
+    return join_lookup(rows, groups, ["fingerprint"])
 
 
 def _row_key(text: Column) -> Column:
