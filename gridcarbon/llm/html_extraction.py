@@ -8,7 +8,9 @@ threshold for any further part. What a page itself marks as furniture counts as
 
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,10 @@ _MIN_PART_SHARE = 0.5
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 _MENU_TAGS = CONTAINERS | {"ol", "table", "ul"}
+# A story has at least this much prose, and a comment opens with a name or date this short.
+_STORY_CHARS = 300
+_SIGNATURE_CHARS = 40
+_ENTRY_TAGS = ("article", "div", "li")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -173,15 +179,53 @@ def _find_furniture(nodes: list[Node]) -> list[bool]:
         chars[node.parent.number] += chars[node.number]
         holds_article[node.parent.number] |= holds_article[node.number]
 
-    is_furniture, in_article = [False], [False]
+    is_furniture, in_article, threads = [False], [False], _unnamed_threads(nodes, chars)
     for node in nodes[1:]:
         inside = in_article[node.parent.number] or node.tag in _ARTICLE_TAGS
         wraps = holds_article[node.number] and 2 * chars[node.number] > chars[0]
         in_article.append(inside)
-        is_furniture.append(is_furniture[node.parent.number] or _is_marked(node, inside, wraps))
+        is_furniture.append(
+            is_furniture[node.parent.number] or node in threads or _is_marked(node, inside, wraps)
+        )
     return is_furniture
 
 
+def _unnamed_threads(nodes: list[Node], chars: list[int]) -> set[Node]:
+    """Readers' comments by their shape: after the headline's story, a box of signed entries."""
+    story = _story_box(nodes)
+    if story is None:
+        return set()
+    within, first_texts = {story}, {}
+    for node in nodes[story.number + 1 :]:
+        if node.parent in within:
+            within.add(node)
+        elif node.text.strip():
+            unseen = takewhile(lambda above: above not in first_texts, node.path())
+            first_texts.update(dict.fromkeys(unseen, node))
+
+    entries = defaultdict(list)
+    for node, text in first_texts.items():
+        is_signed = chars[text.number] <= _SIGNATURE_CHARS and text.block.tag not in HEADINGS
+        if node.tag in _ENTRY_TAGS and is_signed and chars[text.number] < chars[node.number]:
+            entries[node.parent].append(chars[node.number])
+    return {
+        box
+        for box, sizes in entries.items()
+        if box.number > story.number and len(sizes) > 1 and 2 * sum(sizes) > chars[box.number]
+    }
+
+
+def _story_box(nodes: list[Node]) -> Node | None:
+    """The smallest element that holds the page's last headline and some paragraphs of prose."""
+    headline = next((node for node in reversed(nodes) if node.tag == "h1"), None)
+    if headline is None:
+        return None
+    prose = [len(node.text.strip()) * (node.block.tag == "p") for node in nodes]
+    for node in nodes[:0:-1]:
+        prose[node.parent.number] += prose[node.number]
+    return next((node for node in headline.path() if prose[node.number] >= _STORY_CHARS), None)
+
+
 def _is_marked(node: Node, in_article: bool, wraps_article: bool) -> bool:
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_article):
         return True

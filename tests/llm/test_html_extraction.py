@@ -30,6 +30,7 @@ LAYOUTS = {
         <form><p>{NOTE}<input></form></div><div class=sidebar><p>{NOTE}</div></div>""",
     "unnamed boxes": f"""<div>{MENU}</div><div>{NOTE}</div><div><div>{HEAD}{BODY}{MENU}</div>
         <div><h3>more</h3>{MENU}</div></div><div><p>{NOTE} <a href=/>imprint</a></div>""",
+    "unnamed comments": f"{MENU}<div><div>{HEAD}{BODY}</div><div><h3>8 so far</h3>{TALK}</div>",
     "a layout table": f"<table><tr><td>{MENU}<td>{HEAD}{BODY}<tr><td>{NOTE}</table>",
     "a form around all": f"<form><div>{MENU}</div><div>{HEAD}{BODY}</div></form>",
     "line breaks": f"{MENU}<div>{HEAD}{'<br><br>'.join(PARAGRAPHS)}</div><div>{NOTE}</div>",
@@ -37,7 +38,8 @@ LAYOUTS = {
     "an article in two parts": f"""{MENU}<div class=text>{HEAD}<p>{PARAGRAPHS[0]}</div>{MENU}
         <div class=text><p>{"<p>".join(PARAGRAPHS[1:])}</div><div>{NOTE}</div>""",
     "hidden parts": f"""<title>{NOTE}</title><script>"<p>{NOTE}</p>"</script><div>{HEAD}
-        <!-- <p>{NOTE} --><style>p {{}}</style><p hidden>{NOTE}<div style='display: none'>{TALK}</div>
+        <!-- <p>{NOTE} --><style>p {{}}</style><p hidden>{NOTE}
+        <div style='display: none'>{TALK}</div>
         <![CDATA[x]]><select><option>{NOTE}</select><svg><path/></svg>{BODY}""",
 }
 
@@ -48,7 +50,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_spaces_and_inline_markup():
-    page = """<article><p>  Fish &amp;amp; <b>chi</b>ps,\n\t&lt;p&gt; <a href=x>caf&eacute;</a> &#x1F600;
+    page = """<article><p>  Fish &amp;amp; <b>chi</b>ps,\n\t&lt;p&gt;
+        <a href=x>caf&eacute;</a> &#x1F600;
         <ul><li>one<li><i>two</ul>after<p></p><pre><span class=comment>a\n b</span></pre>"""
     assert main_text(page) == "Fish &amp; chips, <p> café 😀\none\ntwo\nafter\na b"
 
