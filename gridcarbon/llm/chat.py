@@ -83,7 +83,8 @@ def format_conversations(
                 encoded = _splice(encoder_for(definition.value), batch[some], template)
                 yield [*batch[some].select(ROW_ORDER).columns, *encoded]
 
-    return map_batches(rows, assemble, f"{_ROW_KEY}, input_ids array<int>, loss_mask array<boolean>")
+    fields = f"{_ROW_KEY}, input_ids array<int>, loss_mask array<boolean>"
+    return map_batches(rows, assemble, fields)
 
 
 def read_conversations(
@@ -106,7 +107,8 @@ def read_conversations(
             yield [*batch.select(ROW_ORDER).columns, *zip(*decoded, strict=True)]
 
     def as_turn(role: Column, text: Column) -> Column:
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        role, text = template.unescape(role), template.unescape(text)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     fields = "roles array<string>, texts array<string>, loss_text string, formatted string"
     return map_batches(formatted, decode, f"{_ROW_KEY}, {fields}").select(

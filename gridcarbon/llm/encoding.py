@@ -8,6 +8,7 @@ exactly those of encoding each text whole, without added special tokens.
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -97,8 +98,8 @@ class Encoder:
         starts_call[::_FRAGMENTS_PER_CALL] = True
         calls = binary_array(data, offsets[starts_call]).cast(pa.large_string()).to_pylist()
         encode = self.tokenizer.encode_batch_fast
-        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, np.int32) for text in calls]
-        ids = np.concatenate([np.zeros(0, np.int32), *ids])
+        encoded = (encode([text], add_special_tokens=False)[0].ids for text in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.LargeListArray.from_arrays(id_offsets, ids)
 

@@ -81,7 +81,8 @@ def compress(ids: np.ndarray) -> Grammar:
         winners = winners[is_rule[numbers[winners]]]
         replaced = places[winners]
 
-        sequence[replaced] = (np.cumsum(is_rule, dtype=np.int32) + len(widths) - 1)[numbers[winners]]
+        new_symbols = np.cumsum(is_rule, dtype=np.int32) + len(widths) - 1
+        sequence[replaced] = new_symbols[numbers[winners]]
         firsts, seconds = pairs[is_rule].T
         left, right = np.append(left, firsts), np.append(right, seconds)
         widths = np.append(widths, widths[firsts] + widths[seconds])

@@ -231,7 +231,7 @@ def _passages(row: dict, min_words: int, min_similarity: float) -> Iterator[list
 def _outermost(passages: DataFrame) -> DataFrame:
     """Drop what a longer passage covers. Of equal ones, that with the earliest source stays."""
     order = ["start", F.desc("end"), "source_doc_id", "source_start", "source_end", "similarity"]
-    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("doc_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     is_covered = F.coalesce(F.col("end") <= F.max("end").over(earlier), F.lit(False))
     return passages.withColumn("is_covered", is_covered).where("NOT is_covered").drop("is_covered")
 

@@ -142,7 +142,9 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        regex.compile(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b"),
+        regex.compile(
+            r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b"
+        ),
         score=0.8,
         context="account bank compte cuenta iban konto transfer",
         confirms=_is_iban,

@@ -151,7 +151,7 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda run, at: F.struct(run.alias("window"), at.alias("start")))
     count = _let(_let(F.sort_array(placed), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(count)
 

@@ -131,7 +131,8 @@ def format_and_digest(turns: DataFrame) -> DataFrame:
         "loss_text",
         F.length("formatted").alias("formatted_chars"),
     )
-    ordered = rows.repartition("conv_id").sortWithinPartitions(*map(F.asc_nulls_last, chat.ROW_ORDER))
+    order = map(F.asc_nulls_last, chat.ROW_ORDER)
+    ordered = rows.repartition("conv_id").sortWithinPartitions(*order)
     fields = """conv_id long, n_turns long, turns_sha256 string,
         loss_chars long, loss_sha256 string, formatted_chars long"""
     return map_batches(ordered, _conversation_digests, fields)

@@ -40,7 +40,8 @@ def table(spark, fields, rows):
 
 def documents(spark, rows):
     """Documents from (doc_id, text), or from (doc_id, text, source)."""
-    return table(spark, "doc_id long, text string, source string", [(*row, "s")[:3] for row in rows])
+    sourced = [(*row, "s")[:3] for row in rows]
+    return table(spark, "doc_id long, text string, source string", sourced)
 
 
 def odd_rows():

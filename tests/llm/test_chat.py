@@ -36,7 +36,8 @@ def test_ids_and_mask_by_hand(spark, bpe_path, encode, learn_to_stop):
     said = turns(spark, [(1, 1, "assistant", "Hi there"), (1, 0, "user", "Hello")])
     template = chat.Template(learn_to_stop=learn_to_stop)
     (row,) = chat.format_conversations(said, bpe_path, template).collect()
-    prompt = [OPEN, *encode("user"), TEXT, *encode("Hello"), CLOSE, OPEN, *encode("assistant"), TEXT]
+    prompt = [OPEN, *encode("user"), TEXT, *encode("Hello"), CLOSE]
+    prompt += [OPEN, *encode("assistant"), TEXT]
     assert row.input_ids == [*prompt, *encode("Hi there"), CLOSE]
     assert row.loss_mask == [False] * len(prompt) + [True, True, learn_to_stop]
 

@@ -25,7 +25,7 @@ def plain_targets(sizes):
     weights, targets = dict(zip(ordered, cycle((3, 1, 2)))), {}
     while True:
         rest = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
-        shares = {source: rest * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: rest * weights[source] / sum(weights.values()) for source in weights}
         full = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not full:
             return targets | shares
@@ -68,7 +68,8 @@ def test_no_mix_of_the_sample_comes_nearer(spark, medium_data, sample_sql):
     sizes, taken = totals(rows, lambda row: row.size), totals(rows, lambda row: row.taken)
     targets = plain_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
     reachable = dict.fromkeys(sizes, 1)
     for row in rows * 2:
@@ -97,8 +98,8 @@ def test_ties_are_settled_by_the_seed_alone(spark):
 def test_a_source_of_few_documents_repeats_unevenly_to_reach_its_target(spark):
     docs = documents(spark, [(1, "w " * 300), (2, "w " * 100), (3, "w " * 200, "unweighted")])
     weights = table(spark, "source string, weight double", [("s", 1.0), ("absent", 5.0)])
-    plan = mixing.plan_mix(docs, weights)
-    assert rows_of(plan, "doc_id", "target", "copies") == Counter([(1, 600, 2), (2, 600, 0), (3, 0, 0)])
+    plan = mixing.plan_mix(docs, weights).select("doc_id", "target", "copies")
+    assert rows_of(plan) == Counter([(1, 600, 2), (2, 600, 0), (3, 0, 0)])
 
 
 def test_the_mix_holds_odd_rows_as_often_as_planned(spark):

@@ -23,10 +23,11 @@ def digits(found):
 
 
 def is_card(found):
-    weighed = (sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(found)[::-1]))
+    weighed = (sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(digits(found)[::-1]))
     return 13 <= len(digits(found)) <= 19 and sum(weighed) % 10 == 0
 
 
+BITS = [*"a_@.- +(😀07", "x@y.z", "1.2", "255.", "256.", "4111", "1111 1111", "+49 30", " order "]
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
@@ -45,16 +46,10 @@ def plain_spans(text):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(
-    st.lists(
-        st.sampled_from(
-            [*"a_@.- +(😀07", "x@y.z", "1.2", "255.", "256.", "4111", "1111 1111", "+49 30", " order "]
-        ),
-        max_size=25,
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(BITS), max_size=25).map("".join))
 def test_base_spans_equal_the_plain_patterns(text):
-    assert [span[:3] for span in pii.find_spans(text) if span.kind in PLAIN_RULES] == plain_spans(text)
+    found = [span[:3] for span in pii.find_spans(text) if span.kind in PLAIN_RULES]
+    assert found == plain_spans(text)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +65,7 @@ def test_base_spans_equal_the_plain_patterns(text):
         ("to GB83 WEST 1234 5698 7654 32", None),
         ("routing 123456780, not 123456789", "routing [ROUTING_NUMBER], not 123456789"),
         ("just 123456780", None),
-        ("she is 123-45-6789, not 666-45-6789", "she is [SSN], not 666-45-6789"),
+        ("mine is 123-45-6789, not 666-45-6789", "mine is [SSN], not 666-45-6789"),
         ("serial 123-45-6789", None),
         ("DNI 12345678Z, not 12345678A", "DNI [DNI], not 12345678A"),
         ("call (202) 555-0147", "call [LOCAL_PHONE]"),
