@@ -106,7 +106,7 @@ def _release(spark: SparkSession, options: Namespace) -> int:
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
-    """Publish a cleaned copy of the readings and its mart, without wrong units, spikes or stalls."""
+    """Publish a copy of the readings, and its mart, with units, spikes and stuck values mended."""
     warehouse = _warehouse(spark, options)
     cleaned = publish_cleaned(warehouse, warehouse.readings.read(), _factors(spark, options))
     _show(cleaned.groupBy("fault").count())
@@ -120,7 +120,8 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep the stored table and the marts current as feed files arrive in a folder."""
-    job = StreamingLoad(_warehouse(spark, options), _factors(spark, options), options.window_days)
+    warehouse, factors = _warehouse(spark, options), _factors(spark, options)
+    job = StreamingLoad(warehouse, factors, options.window_days, options.respondents)
     feed = read_inbox(Folder(spark, options.inbox), FEED_RECORD)
     if options.every:
         start(job, feed, processingTime=options.every)
@@ -246,6 +247,7 @@ def _parser() -> ArgumentParser:
 
     stream = command(_stream, stored, windowed, rated)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet feed files arrive")
+    stream.add_argument("--respondents", nargs="+", help="operators in the marts; by default all")
     stream.add_argument("--every", help='such as "5 minutes"; by default catch up and stop')
 
     replay = command(_replay, stored)

@@ -25,11 +25,11 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, name:
     """Add the column `name`: the key's latest version that began at or before `time`, or null."""
     slots = F.sequence(block_of("since", _SLOT_HOURS), block_of("until", _SLOT_HOURS))
     ended = versions.where(F.col("until").isNotNull()).withColumn("slot", F.explode(slots))
-    lasting = versions.where(F.col("until").isNull())
-    lasting = lasting.select(F.col("version_key").alias(key), F.struct("since", "version").alias("last"))
-    moment = F.col(time)
+    moment, version_key = F.col(time), F.col("version_key")
+    last = F.struct("since", "version").alias("last")
+    lasting = versions.where(F.col("until").isNull()).select(version_key.alias(key), last)
 
-    in_slot = (F.col("version_key") == F.col(key)) & (F.col("slot") == block_of(moment, _SLOT_HOURS))
+    in_slot = (version_key == F.col(key)) & (F.col("slot") == block_of(moment, _SLOT_HOURS))
     is_in_force = in_slot & (F.col("ended.since") <= moment) & (moment < F.col("ended.until"))
     last_version = F.when(F.col("last.since") <= moment, F.col("last.version"))
     return (

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ DAILY_MART_CHECKS: Checks = {
 
 def run_checks(relations: Mapping[str, DataFrame], checks: Checks = DECLARED_CHECKS) -> DataFrame:
     """One row per check of each relation, with its failures, status and `row_count`."""
-    tallies = [t for model, rows in relations.items() for t in tally_checks(model, rows, checks[model])]
+    tallies = chain(*(tally_checks(name, rows, checks[name]) for name, rows in relations.items()))
     return _with_status(reduce(DataFrame.unionByName, tallies).drop("cell", "condition"))
 
 
@@ -79,7 +80,8 @@ def tally_checks(
     cells = [] if cell is None else [cell.alias("cell")]
     row_checks = [check for check in checks if check.condition]
     tallies = [_count_failing_rows(model, rows, row_checks, cells)] if row_checks else []
-    tallies += [_count_repeats(model, rows, check, cells) for check in checks if not check.condition]
+    uniqueness_checks = [check for check in checks if not check.condition]
+    tallies += [_count_repeats(model, rows, check, cells) for check in uniqueness_checks]
     name = "cell" if cells else F.lit(None).cast("string").alias("cell")
     return [tally.select(name, F.inline("results"), "row_count") for tally in tallies]
 

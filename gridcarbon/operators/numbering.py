@@ -50,7 +50,7 @@ def _free_range(in_use: DataFrame, span: int) -> int:
     """The start of the first block of positive ids, at least `span` long, in which none is used."""
     bits = span.bit_length()
     used = in_use.where("id > 0").select(F.shiftright("id", bits).alias("block")).distinct()
-    candidates = used.select(F.col("block") + 1).union(in_use.sparkSession.range(1, 2)).toDF("block")
+    candidates = used.selectExpr("block + 1 AS block").union(in_use.sparkSession.range(1, 2))
     (block,) = candidates.join(used, "block", "left_anti").agg(F.min("block")).first()
     if block << bits > GREATEST_ID:
         raise OverflowError(f"No {span} ids in a row are free")

@@ -54,7 +54,8 @@ def release_factors(warehouse: Warehouse, file: DataFrame) -> FactorRelease:
         lambda: _changed_names(in_force.factors, factors),
         lambda: _changed_readings(in_force.staged(stored.read()), in_force.factors, factors),
     )
-    if not build_models(warehouse, stored, factors, respondents=in_force.respondents).marts_published:
+    report = build_models(warehouse, stored, factors, respondents=in_force.respondents)
+    if not report.marts_published:
         return FactorRelease("refused", reasons=("failed_checks",))
     return FactorRelease("released", *changes)
 

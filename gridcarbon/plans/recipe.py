@@ -58,7 +58,7 @@ def origin_of(source: Source, method: Any) -> dict[str, Any]:
     return {"method": method, "editions": source.editions if isinstance(source, Snapshot) else None}
 
 
-def outdated_cells(source: Source, method: Any, origin: Mapping[str, Any] | None) -> set[str] | None:
+def outdated_cells(source: Source, method: Any, origin: Mapping | None) -> set[str] | None:
     """The cells in which a result of that `origin` is out of date, or None if all may be."""
     is_comparable = origin and origin["method"] == method and origin["editions"] is not None
     if is_comparable and isinstance(source, Snapshot):

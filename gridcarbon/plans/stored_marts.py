@@ -6,7 +6,7 @@ releases them, so readers never get one mart new and another old.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -100,9 +100,11 @@ class StoredMarts:
         moment = self._releases.latest().get("published_at")
         return datetime.fromisoformat(moment) if moment else None
 
-    def refresh(self, source: Source, factors: DataFrame) -> None:
+    def refresh(
+        self, source: Source, factors: DataFrame, respondents: Collection[str] | None = None
+    ) -> None:
         """Make all marts equal to a full rebuild from `source`."""
-        self.release(self.draft(source, Recipe(factors)))
+        self.release(self.draft(source, Recipe(factors, respondents)))
 
     def draft(self, source: Source, recipe: Recipe) -> Draft:
         """Write what the marts lack in order to equal a full rebuild.
@@ -115,13 +117,15 @@ class StoredMarts:
         is_aligned = isinstance(source, Snapshot) and source.table.buckets == self.hourly.buckets
         method = {**recipe.signature, "aligned": is_aligned}
         cells = outdated_cells(source, method, release.get("origin")) if is_aligned else None
-        facts = {"origin": origin_of(source, method), "factors": self._keep_factors(recipe, release)}
+        factors = self._keep_factors(recipe, release)
+        facts = {"origin": origin_of(source, method), "factors": factors}
         if cells is not None and not cells:
-            marts = (table.snapshot_in(release) for table in (self.hourly, self.fuel_mix, self.daily))
+            marts = (mart.snapshot_in(release) for mart in (self.hourly, self.fuel_mix, self.daily))
             return Draft(*marts, [], release["version"], facts)
 
         def written(table: _MartTable, rows: DataFrame) -> Snapshot:
-            return table.snapshot_in(release).successor(table.write_parts(table.arrange(rows)), cells)
+            parts = table.write_parts(table.arrange(rows))
+            return table.snapshot_in(release).successor(parts, cells)
 
         def intensities() -> tuple[Snapshot, Snapshot, list[Row]]:
             hourly = written(self.hourly, hourly_intensity(emissions))
@@ -150,7 +154,8 @@ class StoredMarts:
 
     def _keep_factors(self, recipe: Recipe, release: Mapping[str, Any]) -> str:
         """The subfolder with a copy of the factors: that of the release, unless they are new."""
-        if release["version"] and release["origin"]["method"]["factors"] == recipe.signature["factors"]:
+        digest = recipe.signature["factors"]
+        if release["version"] and release["origin"]["method"]["factors"] == digest:
             return release["factors"]
         name = f"factors/{uuid4().hex}"
         typed = [recipe.factors[field.name].cast(field.dataType) for field in EMISSION_FACTOR]

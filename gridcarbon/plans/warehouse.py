@@ -27,7 +27,11 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema_prefix: str = "", buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        schema_prefix: str = "",
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
@@ -63,7 +67,7 @@ class Warehouse:
         for name, snapshot in snapshots.items():
             self.catalog.publish("marts", name, queries[snapshot.table.data_uri])
         for snapshot in tables.values():
-            self.catalog.forget_other_versions(snapshot)
+            self.catalog.forget_old_versions(snapshot)
 
 
 def _drop_trial_schemas(spark: SparkSession, prefix: str) -> None:

@@ -1,17 +1,22 @@
 """Publishing models as views in Spark's catalog, with a schema for each layer."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from hashlib import sha256
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from gridcarbon.sources.dated_table import DatedTable, Snapshot
+from gridcarbon.functions.time import utc_now
+from gridcarbon.sources.dated_table import DatedTable, Snapshot, cell_of, load_prefix
 from gridcarbon.sources.folder import Folder
 from gridcarbon.sources.parquet import ParquetTable
 
 Source = Snapshot | ParquetTable
 
 LAYERS = ("files", "staging", "intermediate", "marts")
+# How long a query that was made from a view can still be run after the view has moved on.
+READER_GRACE = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,7 @@ class Catalog:
         return view
 
     def view(self, layer: str, model: str) -> DataFrame:
-        """A published model, as SQL users see it until it is published again."""
+        """A published model, as SQL users see it now."""
         return self.folder.spark.table(f"{self.schema_prefix}{layer}.{model}")
 
     def query_for(self, source: Source) -> str:
@@ -44,11 +49,19 @@ class Catalog:
             FROM {self._register_files(source)} WHERE concat('load=', load, {path}) IN ({parts})
         """
 
-    def forget_other_versions(self, snapshot: Snapshot) -> None:
-        """Take a table's other folders out of the catalog, once no view needs them. Files stay."""
-        name = self._files_table(snapshot.table)
-        registered = {part for (part,) in self._run(f"SHOW PARTITIONS {name}").collect()}
-        if outdated := registered - snapshot.parts:
+    def forget_old_versions(self, snapshot: Snapshot) -> None:
+        """Take folders that were replaced long ago out of the catalog. Their files stay.
+
+        All views of the table must be at `snapshot`.
+        """
+        name, long_ago = self._files_table(snapshot.table), load_prefix(utc_now() - READER_GRACE)
+        registered = [part for (part,) in self._run(f"SHOW PARTITIONS {name}").collect()]
+        replaced = {
+            part
+            for part, following in pairwise(sorted(sorted(registered), key=cell_of))
+            if cell_of(part) == cell_of(following) and following < long_ago
+        }
+        if outdated := replaced - snapshot.parts:
             partitions = ", ".join(map(_partition_clause, sorted(outdated)))
             self._run(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
 
@@ -66,7 +79,8 @@ class Catalog:
 
     def _files_table(self, table: DatedTable) -> str:
         label = table.folder.uri.rpartition("/")[2]
-        return f"{self._schema('files')}.{label}_{sha256(table.data_uri.encode()).hexdigest()[:12]}"
+        layout = f"{table.data_uri} {table.schema.names} {table.levels.names}"
+        return f"{self._schema('files')}.{label}_{sha256(layout.encode()).hexdigest()[:12]}"
 
     def _schema(self, layer: str) -> str:
         name = self.schema_prefix + layer

@@ -27,6 +27,8 @@ BATCH_ROWS = 1000
 
 _WRITE_ATTEMPTS = 3
 _TIME = '"range_time"'
+# Databases may ignore case or trailing spaces when they compare, so Spark filters by itself.
+_READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
 _SQL_TYPES = {
     "string": "VARCHAR(32672)",
     "timestamp_ntz": "TIMESTAMP",
@@ -189,9 +191,7 @@ class Database:
         return received.withColumns({name: F.col(name).cast(UTC_TIME) for name in times})
 
     def _read(self, table: str, ranges: list[str] | None = None) -> DataFrame:
-        # Databases may ignore case or trailing spaces when they compare, so Spark filters itself.
-        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
-        properties = {**defaults, **self.properties}
+        properties = {**_READ_OPTIONS, **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def _cuts(self, start: datetime, end: datetime) -> list[str]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcarbon.functions.time import day_of
+from gridcarbon.functions.time import day_of, utc_now
 from gridcarbon.schemas import DATE, INT, TEXT, schema_of
 from gridcarbon.session import direct_listing
 from gridcarbon.sources.folder import Folder
@@ -84,7 +85,7 @@ class DatedTable:
 
     def write_parts(self, arranged: DataFrame) -> list[str]:
         """Write arranged rows where no reader looks yet, and name the new folders."""
-        load = f"load={uuid4().hex}"
+        load = f"{load_prefix(utc_now())}-{uuid4().hex[:8]}"
         arranged.write.partitionBy(*self.levels.names).parquet(f"{self.data_uri}/{load}")
         return self._parts_in(load)
 
@@ -198,6 +199,11 @@ class Snapshot:
         return frozenset(part for part in self.parts if cells is None or cell_of(part) in cells)
 
 
+def load_prefix(moment: datetime) -> str:
+    """How the parts that were written at a moment begin. They sort by time."""
+    return f"load={moment:%Y%m%dT%H%M%S%f}"
+
+
 def cell_of(part: str) -> str:
     return part.partition("/")[2]
 

@@ -1,5 +1,6 @@
 """Keeping the stored table, and the marts over it, current from a stream of feed records."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from gridcarbon.streaming.runner import saving_progress
 
 @dataclass(frozen=True)
 class StreamingLoad:
-    """Upserts each batch and, given `factors`, republishes the marts for the dates it touched.
+    """Upserts each batch and, given `factors`, republishes the marts where readings changed.
 
     There is no watermark: a revision may come weeks late and must replace the first value, not
     be dropped as its duplicate. The table is the state, and as it keeps the latest record of
@@ -24,6 +25,7 @@ class StreamingLoad:
     warehouse: Warehouse
     factors: DataFrame | None = None
     window_days: int = WINDOW_DAYS
+    respondents: Collection[str] | None = None
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         home = self.warehouse.folder / "streams"
@@ -45,5 +47,5 @@ class StreamingLoad:
     def _load(self, records: DataFrame, _batch_id: int) -> None:
         stored = self.warehouse.readings.upsert(records)
         if self.factors is not None and has_fallback(self.factors):
-            self.warehouse.marts.refresh(stored, self.factors)
+            self.warehouse.marts.refresh(stored, self.factors, self.respondents)
             self.warehouse.publish_marts()

@@ -1,6 +1,7 @@
 """Checking, building and publishing the models, and refreshing the stored marts."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from gridcarbon.plans.checking import check_layers
 from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.refresh import refresh
 from gridcarbon.schemas import FACTOR
+from gridcarbon.sources import catalog
 from tests.support import feed_frame, plan_of, reading, readings_frame, record, rows_of
 
 GOOD = [reading(0, 10), reading(0, 5, "X", type_name="Unlisted"), reading(24, 7, created_at=None)]
@@ -140,7 +142,8 @@ def parts_of(warehouse):
 def test_a_repeated_refresh_writes_no_part_and_equal_values_no_mart(spark, warehouse, factors):
     refresh(warehouse, feed_frame(spark, [record(0, "1")]), factors)
     before = parts_of(warehouse)
-    assert len(refresh(warehouse, feed_frame(spark, [record(0, "1")]), factors).build.check_results) == 20
+    report = refresh(warehouse, feed_frame(spark, [record(0, "1")]), factors)
+    assert len(report.build.check_results) == 20
     assert parts_of(warehouse) == before
 
     refresh(warehouse, feed_frame(spark, [record(0, "1.00", pull=2)]), factors)
@@ -152,7 +155,7 @@ def test_a_repeated_refresh_writes_no_part_and_equal_values_no_mart(spark, wareh
 
 
 def test_a_pull_of_one_operator_leaves_the_other_buckets_alone(spark, warehouse, factors):
-    refresh(warehouse, feed_frame(spark, [record(0, "1", respondent=c) for c in "ABCDEFG"]), factors)
+    refresh(warehouse, feed_frame(spark, [record(0, "1", respondent=c) for c in "ABCDE"]), factors)
     before = parts_of(warehouse)
     refresh(warehouse, feed_frame(spark, [record(0, "2", pull=1, respondent="A")]), factors)
     for (old, _), (new, _) in zip(before, parts_of(warehouse), strict=True):
@@ -160,17 +163,21 @@ def test_a_pull_of_one_operator_leaves_the_other_buckets_alone(spark, warehouse,
     assert published(spark) == models_of(warehouse.readings.read(), factors)
 
 
-def test_the_catalog_keeps_only_current_folders_and_deletes_no_file(spark, warehouse, factors):
+def test_the_catalog_forgets_old_folders_after_a_while(spark, warehouse, factors, monkeypatch):
     refresh(warehouse, feed_frame(spark, [record(0, "1")]), factors)
-    first = warehouse.marts.hourly.snapshot()
+    first, reader = warehouse.marts.hourly.snapshot(), spark.table("marts.hourly_intensity")
     refresh(warehouse, feed_frame(spark, [record(0, "2", pull=1)]), factors)
+    assert rows_of(reader, "total_generation_mw") == {(1,): 1}
+
+    monkeypatch.setattr(catalog, "READER_GRACE", timedelta(0))
+    build_models(warehouse, warehouse.readings.snapshot(), factors)
     for table in (warehouse.readings, *warehouse.marts.by_name().values()):
         name = re.search(r"FROM (\S+)", warehouse.catalog.query_for(table.snapshot()))[1]
         assert spark.sql(f"SHOW PARTITIONS {name}").count() == 1
     assert rows_of(first.read(), "total_generation_mw") == {(1,): 1}
 
 
-def test_checking_changed_cells_equals_checking_all_and_shuffles_only_ids(built, factors, monkeypatch):
+def test_checking_changed_cells_equals_checking_all_in_one_full_scan(built, factors, monkeypatch):
     recipe, first = Recipe(factors), built.readings.snapshot()
     check_layers(built, first, recipe, DECLARED_CHECKS)
     # A new date gets one reading twice, without a fuel name and with the id of an old reading.

@@ -100,7 +100,8 @@ def test_no_zone_shifts_a_timestamp_around_a_daylight_saving_change(spark, datab
     expected = {(time.hour, time.day, time.hour): 1 for time in times}
     assert rows_of(spark.read.jdbc(database.url, held)) == expected
     assert rows_of(database.read_table("zoned", "period")) == rows_of(readings)
-    assert rows_of(database.read_window("zoned", times[2], days=1)) == rows_of(readings.where("id < 3"))
+    window = database.read_window("zoned", times[2], days=1)
+    assert rows_of(window) == rows_of(readings.where("id < 3"))
 
 
 def test_recent_days_of_a_daily_table_are_replaced_whole(database, readings):

@@ -150,9 +150,7 @@ def test_every_one_of_over_a_thousand_fuels_has_its_own_dimension(spark):
 
 def test_moving_a_series_by_some_days_changes_no_estimate(spark):
     hours = [hour for hour in range(400) if hour % 5]
-    rows = [
-        reading(hour + 24 * days, hour**2, respondent=str(days)) for days in (0, 3) for hour in hours
-    ]
+    rows = [reading(h + 24 * days, h**2, respondent=str(days)) for days in (0, 3) for h in hours]
     estimates = table_of(estimate_missing(readings_frame(spark, rows)), READING_KEY).estimate
     assert list(estimates["0"]) == approx(list(estimates["3"]), rel=1e-12)
 

@@ -39,9 +39,9 @@ def wind(hour, value, **others):
     return reading(hour, value, "W", type_name="Wind", **others)
 
 
-def hours_at(percents, **others):
+def hours_at(percents):
     """Hours of 100 MW, with an intensity of a hundredth of the given number."""
-    pairs = ((coal(h, share, **others), wind(h, 100 - share, **others)) for h, share in percents.items())
+    pairs = ((coal(hour, share), wind(hour, 100 - share)) for hour, share in percents.items())
     return [row for pair in pairs for row in pair]
 
 
@@ -65,7 +65,8 @@ def stay(number, start, end=None, kwh=None, kw=None, respondent=GRID):
 
 
 def page(fetch, total, hours=(0,), status=200):
-    body = f'{{"response": {{"total": {total}, "data": {json.dumps(list(map(api_record, hours)))}}}}}'
+    records = json.dumps(list(map(api_record, hours)))
+    body = f'{{"response": {{"total": {total}, "data": {records}}}}}'
     return {"page_id": fetch, "fetch_id": fetch, "http_status": status, "body": body}
 
 
@@ -151,7 +152,11 @@ example(
 )
 example(
     "respondent_scope",
-    raw=[coal(0, 1, respondent="NGL00X"), wind(0, 3, respondent="CVN00"), coal(0, 9, respondent="cvn00")],
+    raw=[
+        coal(0, 1, respondent="NGL00X"),
+        wind(0, 3, respondent="CVN00"),
+        coal(0, 9, respondent="cvn00"),
+    ],
     expected=[(at(0), 2, 1000, 4, 0.25)],
 )
 example(
@@ -196,7 +201,7 @@ example(
         *(wind(0, 1, respondent="A"), wind(0, 2, respondent="B")),
         *(coal(0, 1, respondent="C"), coal(0, 0, respondent="D")),
     ],
-    expected=[(DAY_1, "A", 0, 1, 3, 0.25), (DAY_1, "B", 0, 1, 3, 0.25), (DAY_1, "C", 1, 3, 3, 0.25)],
+    expected=[*((DAY_1, code, 0, 1, 3, 0.25) for code in "AB"), (DAY_1, "C", 1, 3, 3, 0.25)],
 )
 example(
     "gap_filled_intensity",
@@ -221,7 +226,10 @@ example(
 example(
     "leading_fuel_spells",
     raw=[*hours_at({70: 60, 71: 50, 72: 70, 73: 10, 75: 10, 77: 10}), wind(76, 0)],
-    expected=[(GRID, at(70), at(72), "C", 3, 180), *((GRID, at(h), at(h), "W", 1, 90) for h in (73, 75, 77))],
+    expected=[
+        (GRID, at(70), at(72), "C", 3, 180),
+        *((GRID, at(hour), at(hour), "W", 1, 90) for hour in (73, 75, 77)),
+    ],
 )
 example(
     "fuel_pair_correlation",
@@ -241,7 +249,12 @@ example(
     "daily_coverage",
     raw=[coal(20, 1), coal(23, 1), reading(23, 1), wind(71, 1), wind(75, 1)],
     columns="day readings hours_reported expected coverage",
-    expected=[(DAY_1, 3, 2, 5, 0.6), (DAY_2, 0, 0, 0, None), (DAY_3, 1, 1, 1, 1), (DAY_4, 1, 1, 4, 0.25)],
+    expected=[
+        (DAY_1, 3, 2, 5, 0.6),
+        (DAY_2, 0, 0, 0, None),
+        (DAY_3, 1, 1, 1, 1),
+        (DAY_4, 1, 1, 4, 0.25),
+    ],
 )
 example(
     "late_arrival_profile",
@@ -285,7 +298,10 @@ example(
 )
 example(
     "revision_history",
-    feed=[record(0, *row) for row in [("1", 3), ("9", 0), ("1", 0), ("1.004", 1), ("2", 2), ("x", 4)]],
+    feed=[
+        record(0, value, number)
+        for value, number in [("1", 3), ("9", 0), ("1", 0), ("1.004", 1), ("2", 2), ("x", 4)]
+    ],
     columns="version_no value valid_from valid_to pulls",
     expected=[(1, 1, pull(0), pull(2), 2), (2, 2, pull(2), pull(3), 1), (3, 1, pull(3), None, 1)],
 )
@@ -298,7 +314,7 @@ example(
 example(
     "paging_audit",
     api_pages=[
-        *(page(n, total) for n, total in enumerate(["1", "1.0", "1e0", '"01"', '"1.0"', "1.5", "-1"])),
+        *(page(*each) for each in enumerate(["1", "1.0", "1e0", '"01"', '"1.0"', "1.5", "-1"])),
         *(page(7, 2, hours=(0, 0)), page(8, 1, status=500)),
     ],
     columns="fetch_id declared_total verdict",
@@ -411,7 +427,11 @@ example(
     raw=[reading(0, 1), reading(1, 1), reading(9, 1)],
     feed=[record(0, "5"), record(0, "1.004"), record(1, "1", value_units="mw"), record(2, "3")],
     columns="period action stored_id old_value new_value record_id",
-    expected=[(at(0), "same", 1, 1, 1, 2), (at(1), "update", 2, 1, 1, 3), (at(2), "insert", None, None, 3, 4)],
+    expected=[
+        (at(0), "same", 1, 1, 1, 2),
+        (at(1), "update", 2, 1, 1, 3),
+        (at(2), "insert", None, None, 3, 4),
+    ],
 )
 example(
     "daily_mart_refresh",
