@@ -77,7 +77,7 @@ def chain_scores(anchors: Sequence[Run]) -> list[tuple[float, int]]:
 
 def chains(seeds: Iterable[Run], max_gap: int) -> Iterator[list[Run]]:
     """Part the seeds into chains that advance in both texts, best first, with no longer gap."""
-    anchors = _merge_on_diagonals(seeds)
+    anchors = _merge_on_diagonals(_tile_repeats(seeds))
     scores = chain_scores(anchors)
     unused = set(range(len(anchors)))
     for number in sorted(unused, key=lambda number: -scores[number][0]):
@@ -138,6 +138,16 @@ def _edits(run: Run, following: Run) -> int:
     return max(following.x - run.x_end, following.y - run.y_end)
 
 
+def _tile_repeats(seeds: Iterable[Run]) -> list[Run]:
+    """Of a seed that overlaps itself, as in periodic text, the fewest that cover the same words."""
+    kept = []
+    for y, length, x in sorted((y, length, x) for x, y, length in seeds):
+        if len(kept) > 1 and kept[-2][1:] == (y, length) and x <= kept[-2].x_end:
+            kept.pop()
+        kept.append(Run(x, y, length))
+    return kept
+
+
 def _merge_on_diagonals(seeds: Iterable[Run]) -> list[Run]:
     spans = []
     for diagonal, start, end in sorted((y - x, x, x + length) for x, y, length in seeds):
@@ -163,7 +173,8 @@ def _wavefront(ours: np.ndarray, theirs: np.ndarray, to_end: bool) -> tuple[Run,
             while x < len(ours) and y < len(theirs) and ours[x] == theirs[y]:
                 x, y = x + 1, y + 1
             if x > start:
-                matched, runs = matched + x - start, (*runs, Run(start, start + diagonal, x - start))
+                matched += x - start
+                runs += (Run(start, start + diagonal, x - start),)
             if to_end and (x, y) == (len(ours), len(theirs)):
                 return runs
             score = matched - _EDIT_COST * edits

@@ -126,7 +126,9 @@ def test_cutting_leaves_first_occurrences_and_odd_rows_alone(spark):
     untouched = [*odd_rows(), (10, shared), (None, shared), (11, "ha " * 5000)]
     copies = [*[(12, f"é\t {shared}\n😀")] * 2, (13, f"{long} end"), (14, "so " + "ha " * 5000)]
     docs = with_clashing_columns(documents(spark, untouched + copies))
-    cut = cut_passages(docs, repeated_passages(docs))
+    found = repeated_passages(docs)
+    assert found.where("doc_id = 14").count() <= 5000 / 50
+    cut = cut_passages(docs, found)
     expected = [*untouched, *[(12, "é\t 😀")] * 2, (13, "end"), (14, "so ")]
     assert rows_of(cut, "doc_id", "text") == Counter(expected)
     assert_columns_pass_through(cut, docs)
