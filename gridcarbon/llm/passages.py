@@ -134,7 +134,10 @@ def _seed_rows(
     doc_ids: np.ndarray, hashes: np.ndarray, first_words: np.ndarray, shape: SeedShape
 ) -> list:
     runs = _run_hashes(hashes, shape.words)
-    places = _minimizers(runs, first_words, shape)
+    ends = np.repeat(first_words[1:], np.diff(first_words))
+    words_left = ends[: len(runs)] - np.arange(len(runs))
+    chosen = _minimizers(runs, words_left, shape) | _periodic(hashes, words_left, shape)
+    places = np.flatnonzero(chosen)
     owners = np.searchsorted(first_words, places, "right") - 1
     seeds = runs[places].view(np.int64)
     same = np.unique_all(seeds)
@@ -159,18 +162,31 @@ def _run_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
     return (runs ^ runs >> 31) * np.uint64(_BASE)
 
 
-def _minimizers(runs: np.ndarray, first_words: np.ndarray, shape: SeedShape) -> np.ndarray:
-    """The places whose hash is least among some `spacing` neighbours inside one document."""
+def _minimizers(runs: np.ndarray, words_left: np.ndarray, shape: SeedShape) -> np.ndarray:
+    """Whether each run's hash is least among some `spacing` neighbours inside one document."""
     n_windows = max(len(runs) - shape.spacing + 1, 0)
     least = runs[:n_windows].copy()
     for shift in range(1, shape.spacing):
         np.minimum(least, runs[shift : shift + n_windows], out=least)
-    document_ends = np.repeat(first_words[1:], np.diff(first_words))[:n_windows]
-    is_inside = np.arange(n_windows) + shape.spacing + shape.words - 1 <= document_ends
+    is_inside = words_left[:n_windows] >= shape.spacing + shape.words - 1
     chosen = np.zeros(len(runs), bool)
     for shift in range(shape.spacing):
         chosen[shift : shift + n_windows] |= is_inside & (runs[shift : shift + n_windows] == least)
-    return np.flatnonzero(chosen)
+    return chosen
+
+
+def _periodic(hashes: np.ndarray, words_left: np.ndarray, shape: SeedShape) -> np.ndarray:
+    """Whether each run soon repeats its first three words.
+
+    The short seeds of such text lead to wherever it first occurs, however briefly, so all of its
+    long runs are seeds.
+    """
+    repeats = np.zeros(len(words_left), bool)
+    if shape.words >= shape.spacing + 3:
+        openings = _run_hashes(hashes, 3)
+        for period in range(1, shape.spacing + 1):
+            repeats |= openings[: len(repeats)] == openings[period : period + len(repeats)]
+    return repeats & (words_left >= shape.words)
 
 
 def _chains(anchors: DataFrame, min_words: int) -> DataFrame:

@@ -94,6 +94,11 @@ def test_a_passage_is_found_though_its_short_seeds_all_occur_earlier(spark):
     assert rows_of(repeated_passages(documents(spark, rows))) == {(10, 9, 30, 95, 30, 95, 1.0): 1}
 
 
+def test_periodic_text_is_found_though_a_shorter_stretch_of_it_comes_first(spark):
+    rows = [framed(n, ["la", "di"] * repeats) for n, repeats in enumerate([20, 25, 25])]
+    assert rows_of(repeated_passages(documents(spark, rows))) == {(2, 1, 30, 80, 30, 80, 1.0): 1}
+
+
 def test_a_hot_passage_links_each_copy_to_the_first_only(spark, nothing_is_small):
     chance, passage = random.Random(0), unique_words(150, "p")
     noisy = [[word if chance.random() > 0.05 else f"x{n}" for word in passage] for n in range(300)]
