@@ -20,7 +20,9 @@ from gridcarbon.llm.texts import map_texts, text_or_empty
 
 # Tags, and words in a class, id or role, with which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
-_FOREIGN_WORDS = frozenset("comment comments disqus related replies reply respond sponsored".split())
+_FOREIGN_WORDS = frozenset(
+    "comment comments disqus related replies reply respond sponsored".split()
+)
 _LAYOUT_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies dialog foot footer gdpr login menu modal nav

@@ -19,8 +19,6 @@ from gridcarbon.operators.numbering import with_position
 from gridcarbon.scratch import materialize
 from gridcarbon.shipping import ship_package
 
-# Documents of one source and length are ranked in this many slices, so that no task gets them all.
-_SLICES = 1024
 # A source whose even repeats miss its target by more than this share may repeat unevenly.
 _TOLERANCE = 0.01
 _LENGTH_KEY = ["source_key", "size"]
@@ -77,7 +75,12 @@ def _measures(seed: int) -> list[Column]:
 def _with_copies(
     sized: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int
 ) -> DataFrame:
-    sliced = sized.withColumn("slice", F.pmod("draw", F.lit(_SLICES)))
+    """Rank the documents of each source and length by their draws, and take the first.
+
+    They are ranked in slices of the draws' range, more than there are tasks, so no task gets many.
+    """
+    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = sized.withColumn("slice", F.shiftright("draw", 63 - tasks.bit_length()))
     slices = materialize(sliced.groupBy(*_SLICE_KEY).agg(F.count("*").alias("in_slice")))
     lengths = slices.groupBy(*_LENGTH_KEY).agg(F.sum("in_slice").alias("available"))
     targets = _targets(lengths, weights, budget, max_copies)

@@ -91,7 +91,11 @@ def test_ties_are_settled_by_the_seed_alone(spark):
     targets = plain_targets(totals(plan, lambda row: row.size))
     taken = totals(plan, lambda row: row.size * row.copies)
     assert all(abs(taken[source] - target) <= 2.5 for source, target in targets.items())
-    assert rows_of(mixing.plan_mix(docs.repartition(5), weights, 1.5)) == Counter(plan)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    moved = documents(other, rows[::-1])
+    again = mixing.plan_mix(moved, mixing.cycling_weights(moved, (3, 1, 2)), 1.5)
+    assert rows_of(again) == Counter(plan)
     assert rows_of(mixing.plan_mix(docs, weights, 1.5, seed=1)) != Counter(plan)
 
 
