@@ -1,12 +1,15 @@
 """Connected components of a graph, by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow
-in number, and a chain of n nodes takes about log n passes.
+in number, and a chain of n nodes takes about log n passes. Joins are salted once a node is hot.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridcarbon.operators import joins
 from gridcarbon.scratch import materialize
 
 
@@ -18,28 +21,31 @@ def component_roots(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(links.where("node != root").distinct())
-    while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    while True:
+        unsettled, greatest_degree = _measure(links)
+        if not unsettled:
+            return links
+        join = joins.salted_join if greatest_degree > joins.HOT_KEY_ROWS else DataFrame.join
+        links = materialize(_small_star(_large_star(links, join), join))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = links.join(onward, "root", "left")
+    moved = join(links, onward, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Point each node, and its lesser neighbours, at its least neighbour."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     follower = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(least, "node")
+    moved = join(links, least, ["node"])
     return moved.select(follower.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node that points at a root has no other link."""
+def _measure(links: DataFrame) -> Row:
+    """How many nodes point at a root and have another link too, and the most links of any node."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
     degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("links"))
-    return degrees.where("points = 1 AND links > 1").isEmpty()
+    return degrees.agg(F.count_if(F.expr("points = 1 AND links > 1")), F.max("links")).first()

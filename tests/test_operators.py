@@ -116,7 +116,9 @@ def test_positions_count_the_smaller_values(groups, values):
     }
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("hot_key_rows", [10, joins.HOT_KEY_ROWS])
+def test_components_follow_long_chains_stars_and_cycles(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
     chain = Random(5).sample(range(200), 200)
     star = [(1050, leaf) for leaf in range(1000, 1100)]
     cycle = [(2001, 2000), (2001, 2002), (2002, 2000), (2002, 2000)]
