@@ -51,6 +51,11 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         yield pa.concat_batches(held)
 
 
+def release_spare_memory() -> None:
+    """Arrow keeps the memory of its hash tables for itself, while NumPy is about to need it."""
+    pa.default_memory_pool().release_unused()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the offsets of the texts in them. Null is empty."""
     binary = texts.cast(pa.large_binary()).fill_null(b"")
@@ -82,4 +87,5 @@ def split_words(
     letters = data[inside]
     word_offsets = np.append(np.flatnonzero(is_first[inside]), len(letters))
     words = binary_array(letters, word_offsets).dictionary_encode()
+    release_spare_memory()
     return words, np.searchsorted(np.flatnonzero(is_first), offsets)

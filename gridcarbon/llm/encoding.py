@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gridcarbon.llm.arrays import binary_array, flat_bytes, offsets_of
+from gridcarbon.llm.arrays import binary_array, flat_bytes, offsets_of, release_spare_memory
 
 MAX_VOCABULARY_BYTES = 64 << 20
 _REMEMBERED_FRAGMENTS = 600_000
@@ -78,18 +78,30 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(binary_array(data, cuts))
+        release_spare_memory()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def _look_up(self, fragments: pa.Array) -> pa.LargeListArray:
         self._forget_rare_fragments()
-        known = len(self._fragments)
-        numbered = pa.concat_arrays([self._fragments, fragments]).dictionary_encode()
-        numbers = numbered.indices[known:]
-        ids = pa.concat_arrays([self._ids, self._encode_each(numbered.dictionary[known:])])
-        uses = np.bincount(numbers.to_numpy(), minlength=len(ids))
-        uses[:known] += self._uses
-        self._fragments, self._ids, self._uses = numbered.dictionary, ids, uses
-        return ids.take(numbers)
+        numbered = fragments.dictionary_encode()
+        different, numbers = numbered.dictionary, numbered.indices.to_numpy()
+        # The memory is looked up in the block, so the hash table is only as large as the block.
+        met = pc.index_in(self._fragments, different).fill_null(-1).to_numpy()
+        slots = np.full(len(different), -1, np.int32)
+        slots[met[met >= 0]] = np.flatnonzero(met >= 0)
+
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._fragments) + np.arange(len(new))
+        self._remember(different.take(new))
+        self._uses[slots] += np.bincount(numbers)
+        return self._ids.take(slots[numbers])
+
+    def _remember(self, fragments: pa.Array) -> None:
+        self._fragments, self._ids, self._uses = (
+            pa.concat_arrays([self._fragments, fragments]),
+            pa.concat_arrays([self._ids, self._encode_each(fragments)]),
+            np.pad(self._uses, (0, len(fragments))),
+        )
 
     def _encode_each(self, fragments: pa.Array) -> pa.LargeListArray:
         """Encode many fragments in a call, and part their ids again by counting bytes."""
