@@ -92,13 +92,18 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     texts = id_and_text(docs).select(_row_key(F.col("text")), "text")
     rows = map_texts(texts, lambda text: [fingerprint(text, shingle_words)], "fingerprint long")
     rows = materialize(rows)
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("row")))
+    copies = F.min("row").alias("row"), F.count("*").alias("copies")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*copies))
     roots = component_roots(close_pairs(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = rooted.groupBy("root").agg(F.min("row").alias("first"))
-    groups = join_lookup(rooted, firsts, ["root"]).select("fingerprint", "first")
-    return join_lookup(rows, groups, ["fingerprint"])
+    linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+
+    # Most rows are alone in their group, and need not be looked up.
+    shared = distinct.join(linked, "fingerprint", "left").where("copies > 1 OR root IS NOT NULL")
+    shared = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")))
+    firsts = shared.groupBy("root").agg(F.min("row").alias("first"))
+    groups = join_lookup(shared, firsts, ["root"]).select("fingerprint", "first")
+    found = join_lookup(rows, groups, ["fingerprint"], "left")
+    return found.withColumn("first", F.coalesce("first", "row"))
 
 
 def _row_key(text: Column) -> Column:
