@@ -43,8 +43,10 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         """Double each backslash, and put one after the first character of each control string."""
-        inside = (rf"(?<=\Q{control[0]}\E)(?=\Q{control[1:]}\E)" for control in self._controls)
-        return F.regexp_replace(text, "|".join([r"\\", *inside]), r"\\$0")
+        guarded = ("\\", *self._controls)
+        firsts = "".join(rf"\x{{{ord(control[0]):x}}}" for control in guarded)
+        rests = (rf"(?<=\x{{{ord(control[0]):x}}})(?=\Q{control[1:]}\E)" for control in guarded)
+        return F.regexp_replace(text, f"[{firsts}](?:{'|'.join(rests)})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
