@@ -95,8 +95,8 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse.marts.refresh(warehouse.readings.upsert(valid_records(inputs.feed())), factors)
     after = warehouse.marts.hourly.snapshot()
-    dates = after.dates_changed_from(before.parts)
-    return decimals_as_doubles(hourly_changes(before.read(dates), after.read(dates)))
+    cells = after.cells_changed_from(before.editions)
+    return decimals_as_doubles(hourly_changes(before.read(cells), after.read(cells)))
 
 
 INCREMENTAL_MART_REFRESH_SQL = f"""

@@ -50,7 +50,7 @@ class RevisionAlerts:
         first, latest = F.least("first", "batch_first"), F.greatest("latest", "batch_latest")
         is_alert = F.abs(latest["value"] - first["value"]) > F.abs(first["value"]) * self._tolerance
         with cached(records.groupBy(*KEY).agg(*extremes)) as batch:
-            base, dates = self.table.snapshot(), self.table.cells_of(batch)
-            joined = base.read(dates).join(batch, list(KEY), "full_outer")
+            base, cells = self.table.snapshot(), self.table.cells_of(batch)
+            joined = base.read(cells).join(batch, list(KEY), "full_outer")
             merged = joined.withColumns({"first": first, "latest": latest, "is_alert": is_alert})
-            base.replace(merged, dates)
+            base.replace(merged, cells)

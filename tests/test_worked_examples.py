@@ -433,6 +433,16 @@ example(
         (at(2), "insert", None, None, 3, 4),
     ],
 )
+example(
+    "incremental_mart_refresh",
+    raw=[reading(0, 2), reading(24, 2), reading(48, 2)],
+    feed=[record(0, "2", respondent_name="x"), record(24, "0"), record(48, "2")],
+    expected=[
+        (at(0), GRID, NAME, "removed", 2, None, 0.5, None),
+        (at(0), GRID, "x", "added", None, 2, None, 0.5),
+        (at(24), GRID, NAME, "changed", 2, 0, 0.5, None),
+    ],
+)
 example(
     "daily_mart_refresh",
     raw=[reading(0, 2), reading(24, 2)],
