@@ -19,7 +19,7 @@ from gridcarbon.operators.checks import DAILY_MART_CHECKS, run_checks
 from gridcarbon.operators.marts import daily_intensity, fuel_mix, hourly_intensity
 from gridcarbon.plans.recipe import Recipe, origin_of, outdated_cells, read_cells
 from gridcarbon.schemas import DAILY_INTENSITY, EMISSION_FACTOR, FUEL_MIX, HOURLY_INTENSITY
-from gridcarbon.session import run_together
+from gridcarbon.session import cached, run_together
 from gridcarbon.sources.catalog import Source
 from gridcarbon.sources.dated_table import DatedTable, Snapshot
 from gridcarbon.sources.folder import Folder
@@ -127,17 +127,17 @@ class StoredMarts:
             parts = table.write_parts(table.arrange(rows))
             return table.snapshot_in(release).successor(parts, cells)
 
-        def intensities() -> tuple[Snapshot, Snapshot, list[Row]]:
-            hourly = written(self.hourly, hourly_intensity(emissions))
-            days = daily_intensity(hourly.read(cells))
-            checked = run_checks({"daily_intensity": days}, DAILY_MART_CHECKS)
-            return hourly, *run_together(spark, lambda: written(self.daily, days), checked.collect)
-
-        spark, emissions = self.folder.spark, recipe.emissions(read_cells(source, cells))
-        (hourly, daily, results), mix = run_together(
-            spark, intensities, lambda: written(self.fuel_mix, fuel_mix(emissions))
-        )
-        return Draft(hourly, mix, daily, results, release["version"], facts)
+        emissions = recipe.emissions(read_cells(source, cells))
+        with cached(hourly_intensity(emissions)) as hours:
+            days = daily_intensity(hours)
+            made = run_together(
+                self.folder.spark,
+                lambda: written(self.hourly, hours),
+                lambda: written(self.fuel_mix, fuel_mix(emissions)),
+                lambda: written(self.daily, days),
+                lambda: run_checks({"daily_intensity": days}, DAILY_MART_CHECKS).collect(),
+            )
+        return Draft(*made, release["version"], facts)
 
     def release(self, draft: Draft, run_at: datetime | None = None) -> None:
         """Make a draft the current version of all marts in one step."""
