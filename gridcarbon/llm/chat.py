@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridcarbon.llm.arrays import offsets_of, slices_by_weight
 from gridcarbon.llm.encoding import Encoder, broadcast_tokenizer, encoder_for
 from gridcarbon.llm.texts import BLOCK_BYTES, Batches, map_batches, text_or_empty
+from gridcarbon.operators.joins import as_lookup
 
 # A longer conversation continues in further rows, so that none has to fit into one task.
 TURNS_PER_ROW = 1024
@@ -121,6 +122,19 @@ def read_conversations(
     )
 
 
+def in_reading_order(formatted: DataFrame) -> DataFrame:
+    """Saved formatted rows, with those of a conversation next to each other and in `ROW_ORDER`.
+
+    Most conversations are one row and stay where they are. Only those that continue are shuffled.
+    """
+    sizes = formatted.groupBy(F.col("conv_id").alias("continued_id")).count()
+    continued = as_lookup(sizes.where("count > 1").drop("count"))
+    continues = formatted["conv_id"].eqNullSafe(continued["continued_id"])
+    pieces = formatted.join(continued, continues, "left_semi").repartition("conv_id")
+    ordered = pieces.sortWithinPartitions(*map(F.asc_nulls_last, ROW_ORDER))
+    return formatted.join(continued, continues, "left_anti").union(ordered)
+
+
 def _gather_turns(turns: DataFrame) -> DataFrame:
     """Each conversation's turns in order, in lists of at most `TURNS_PER_ROW`."""
     rows = turns.select(

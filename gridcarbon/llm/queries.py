@@ -124,18 +124,16 @@ def format_and_digest(turns: DataFrame) -> DataFrame:
     saved = materialize(chat.format_conversations(turns, tokenizer))
     newline = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    rows = chat.read_conversations(saved, tokenizer).select(
-        *chat.ROW_ORDER,
+    rows = chat.read_conversations(chat.in_reading_order(saved), tokenizer).select(
+        "conv_id",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
         "loss_text",
         F.length("formatted").alias("formatted_chars"),
     )
-    order = map(F.asc_nulls_last, chat.ROW_ORDER)
-    ordered = rows.repartition("conv_id").sortWithinPartitions(*order)
     fields = """conv_id long, n_turns long, turns_sha256 string,
         loss_chars long, loss_sha256 string, formatted_chars long"""
-    return map_batches(ordered, _conversation_digests, fields)
+    return map_batches(rows, _conversation_digests, fields)
 
 
 def _conversation_digests(batches: Batches) -> Iterator[list]:
