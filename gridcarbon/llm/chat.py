@@ -122,17 +122,13 @@ def read_conversations(
     )
 
 
-def in_reading_order(formatted: DataFrame) -> DataFrame:
-    """Saved formatted rows, with those of a conversation next to each other and in `ROW_ORDER`.
-
-    Most conversations are one row and stay where they are. Only those that continue are shuffled.
-    """
+def split_off_continued(formatted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part saved rows into those that are a whole conversation, as most are, and all others."""
     sizes = formatted.groupBy(F.col("conv_id").alias("continued_id")).count()
     continued = as_lookup(sizes.where("count > 1").drop("count"))
     continues = formatted["conv_id"].eqNullSafe(continued["continued_id"])
-    pieces = formatted.join(continued, continues, "left_semi").repartition("conv_id")
-    ordered = pieces.sortWithinPartitions(*map(F.asc_nulls_last, ROW_ORDER))
-    return formatted.join(continued, continues, "left_anti").union(ordered)
+    whole = formatted.join(continued, continues, "left_anti")
+    return whole, formatted.join(continued, continues, "left_semi")
 
 
 def _gather_turns(turns: DataFrame) -> DataFrame:

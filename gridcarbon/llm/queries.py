@@ -25,6 +25,8 @@ WORD_PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SETTINGS = {"budget": 1.5, "max_copies": 2, "seed": 42}
+_CONVERSATION_DIGEST = """conv_id long, n_turns long, turns_sha256 string,
+    loss_chars long, loss_sha256 string, formatted_chars long"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,22 +120,35 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_and_digest(turns: DataFrame) -> DataFrame:
     """Format conversations, save them, and report what their ids and masks decode to.
 
-    A digest has to take a conversation's rows in order, but holds only one of them at a time.
+    A conversation of one row is digested where it lies. The digest of a longer one has to take its
+    rows in order, but holds only one of them at a time.
     """
     tokenizer = tokenizer_file(BPE_FILE)
     saved = materialize(chat.format_conversations(turns, tokenizer))
+    whole, pieces = (_transcripts(rows, tokenizer) for rows in chat.split_off_continued(saved))
+    digests = whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    order = map(F.asc_nulls_last, chat.ROW_ORDER)
+    ordered = pieces.repartition("conv_id").sortWithinPartitions(*order)
+    return digests.union(map_batches(ordered, _conversation_digests, _CONVERSATION_DIGEST))
+
+
+def _transcripts(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     newline = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    rows = chat.read_conversations(chat.in_reading_order(saved), tokenizer).select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
+    return chat.read_conversations(formatted, tokenizer_path).select(
+        *chat.ROW_ORDER,
+        F.size("turns").cast("long").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
         "loss_text",
-        F.length("formatted").alias("formatted_chars"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    fields = """conv_id long, n_turns long, turns_sha256 string,
-        loss_chars long, loss_sha256 string, formatted_chars long"""
-    return map_batches(rows, _conversation_digests, fields)
 
 
 def _conversation_digests(batches: Batches) -> Iterator[list]:

@@ -3,14 +3,12 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridcarbon.llm import chat, queries
 from gridcarbon.operators import joins
-from gridcarbon.scratch import materialize
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import rows_of
 
@@ -80,17 +78,15 @@ def test_odd_and_endless_conversations_survive_the_round_trip(spark, bpe_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_scattered_rows_of_a_conversation_meet_in_order(spark, monkeypatch, broadcast_limit):
+def test_conversations_of_one_row_and_of_several_are_digested_alike(
+    spark, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
-    places = [(-5, 0), (0, 0), (0, 1), (1024, 0), (None, 0)]
-    expected = {None: places, 1: places, 2: places[:2], **{n: [(0, 0)] for n in range(3, 40)}}
-    keys = [(conv_id, *place) for conv_id, own in expected.items() for place in own[::-1]]
-    scattered = table(spark, "conv_id long, first_turn long, piece long", keys).repartition(5)
-    ordered = chat.in_reading_order(materialize(scattered))
-    rows = ordered.withColumn("task", F.spark_partition_id()).collect()
-    runs = groupby(rows, key=lambda row: (row.task, row.conv_id))
-    assert len(rows) == len(keys)
-    assert {conv_id: [row[1:3] for row in run] for (_, conv_id), run in runs} == expected
+    far_apart = [None, 5000, 1024, 0, -2000]
+    numbers = {None: far_apart, 1: far_apart, 2: [1023, 1024], 3: [2, 1, 0], 4: [None]}
+    rows = [(conv_id, n, "assistant", f"😀 {n}") for conv_id, own in numbers.items() for n in own]
+    digests = queries.format_and_digest(turns(spark, rows).repartition(5))
+    assert rows_of(digests.drop("formatted_chars")) == Counter(plain_digests(rows))
 
 
 def test_the_sample_survives_the_round_trip(spark, medium_data, sample_sql):
