@@ -140,8 +140,9 @@ def _edits(run: Run, following: Run) -> int:
 
 def _tile_repeats(seeds: Iterable[Run]) -> list[Run]:
     """Of a seed that overlaps itself, as in periodic text, the fewest that cover the same words."""
+    longest = {(x, y): length for x, y, length in sorted(seeds)}
     kept = []
-    for y, length, x in sorted((y, length, x) for x, y, length in seeds):
+    for y, length, x in sorted((y, length, x) for (x, y), length in longest.items()):
         if len(kept) > 1 and kept[-2][1:] == (y, length) and x <= kept[-2].x_end:
             kept.pop()
         kept.append(Run(x, y, length))

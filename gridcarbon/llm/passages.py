@@ -61,13 +61,14 @@ def repeated_passages(
     row is verified by alignment. A document's passages may overlap, but none lies within another.
 
     By default, seeds of 5 words find changed passages, unless nearly all of those seeds first occur
-    in unrelated documents. Seeds of `min_words` words make sure that an exact repeat 15 words
-    longer than that is found, whatever else the corpus holds.
+    in unrelated documents. Seeds of about two thirds of `min_words` find an exact repeat of the
+    least length, unless that much of it first occurs somewhere without the rest. Seeds of
+    `min_words` words make sure that one 15 words longer is found, whatever else the corpus holds.
 
     Null and empty texts, rows without an id, and repeats inside one document give no passage. Rows
     that share an id are not compared with each other, and equal findings are reported once.
     """
-    shapes = shapes or (SeedShape(5, 8), SeedShape(min_words, 16))
+    shapes = shapes or _default_shapes(min_words)
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     chains = materialize(_chains(_anchors(texts, shapes), min_words))
 
@@ -94,6 +95,12 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.select(F.inline(F.array(F.col("document").withField("text", shortened))))
 
 
+def _default_shapes(min_words: int) -> list[SeedShape]:
+    spacing = min(16, min_words // 3 + 1)
+    by_words = {min_words: 16, 5: 8, min_words - spacing + 1: spacing}
+    return [SeedShape(*shape) for shape in sorted(by_words.items())]
+
+
 def _anchors(texts: DataFrame, shapes: Sequence[SeedShape]) -> DataFrame:
     """Each occurrence of a seed beside its first one, if that is in another document.
 

@@ -94,6 +94,16 @@ def test_a_passage_is_found_though_its_short_seeds_all_occur_earlier(spark):
     assert rows_of(repeated_passages(documents(spark, rows))) == {(10, 9, 30, 95, 30, 95, 1.0): 1}
 
 
+def test_the_shortest_passages_are_found_though_their_short_seeds_all_occur_earlier(spark):
+    rows, expected = [], Counter()
+    for length in range(50, 65):
+        passage = unique_words(length, f"p{length}")
+        scraps = [passage[at : at + 24] for at in range(0, 50, 6)]
+        rows += [framed(*row) for row in enumerate([*scraps, passage, passage], len(rows))]
+        expected[len(rows) - 1, len(rows) - 2, 30, 30 + length, 30, 30 + length, 1.0] = 1
+    assert rows_of(repeated_passages(documents(spark, rows))) == expected
+
+
 def test_periodic_text_is_found_though_a_shorter_stretch_of_it_comes_first(spark):
     rows = [framed(n, ["la", "di"] * repeats) for n, repeats in enumerate([20, 25, 25])]
     assert rows_of(repeated_passages(documents(spark, rows))) == {(2, 1, 30, 80, 30, 80, 1.0): 1}
