@@ -61,9 +61,8 @@ def repeated_passages(
     row is verified by alignment. A document's passages may overlap, but none lies within another.
 
     By default, seeds of 5 words find changed passages, unless nearly all of those seeds first occur
-    in unrelated documents. Seeds of about two thirds of `min_words` find an exact repeat of the
-    least length, unless that much of it first occurs somewhere without the rest. Seeds of
-    `min_words` words make sure that one 15 words longer is found, whatever else the corpus holds.
+    in unrelated documents. Every run of `min_words` words is a seed too, so every word of an exact
+    repeat is found, whatever else the corpus holds.
 
     Null and empty texts, rows without an id, and repeats inside one document give no passage. Rows
     that share an id are not compared with each other, and equal findings are reported once.
@@ -96,8 +95,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _default_shapes(min_words: int) -> list[SeedShape]:
-    spacing = min(16, min_words // 3 + 1)
-    by_words = {min_words: 16, 5: 8, min_words - spacing + 1: spacing}
+    by_words = {5: 8, min_words: 1}
     return [SeedShape(*shape) for shape in sorted(by_words.items())]
 
 
@@ -143,8 +141,7 @@ def _seed_rows(
     runs = _run_hashes(hashes, shape.words)
     ends = np.repeat(first_words[1:], np.diff(first_words))
     words_left = ends[: len(runs)] - np.arange(len(runs))
-    chosen = _minimizers(runs, words_left, shape) | _periodic(hashes, words_left, shape)
-    places = np.flatnonzero(chosen)
+    places = np.flatnonzero(_minimizers(runs, words_left, shape))
     owners = np.searchsorted(first_words, places, "right") - 1
     seeds = runs[places].view(np.int64)
     same = np.unique_all(seeds)
@@ -182,20 +179,6 @@ def _minimizers(runs: np.ndarray, words_left: np.ndarray, shape: SeedShape) -> n
     return chosen
 
 
-def _periodic(hashes: np.ndarray, words_left: np.ndarray, shape: SeedShape) -> np.ndarray:
-    """Whether each run soon repeats its first three words.
-
-    The short seeds of such text lead to wherever it first occurs, however briefly, so all of its
-    long runs are seeds.
-    """
-    repeats = np.zeros(len(words_left), bool)
-    if shape.words >= shape.spacing + 3:
-        openings = _run_hashes(hashes, 3)
-        for period in range(1, shape.spacing + 1):
-            repeats |= openings[: len(repeats)] == openings[period : period + len(repeats)]
-    return repeats & (words_left >= shape.words)
-
-
 def _chains(anchors: DataFrame, min_words: int) -> DataFrame:
     """The promising chains of each pair, with the words to fetch: `min_words` more at each end."""
     min_span = _MIN_CHAIN_SHARE * min_words

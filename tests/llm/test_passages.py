@@ -104,6 +104,18 @@ def test_the_shortest_passages_are_found_though_their_short_seeds_all_occur_earl
     assert rows_of(repeated_passages(documents(spark, rows))) == expected
 
 
+def test_exact_repeats_are_found_though_most_of_their_words_are_quoted_earlier(spark):
+    rows, expected = [], Counter()
+    for length in range(50, 65):
+        passage = unique_words(length, f"p{length}")
+        quotes = [passage[at : at + 49] for at in range(length - 48)]
+        rows += [framed(*row) for row in enumerate(quotes, len(rows))]
+        first = len(rows)
+        rows += [(first + copy, " ".join(passage)) for copy in range(3)]
+        expected.update((first + copy, first, 0, length, 0, length, 1.0) for copy in (1, 2))
+    assert rows_of(repeated_passages(documents(spark, rows))) == expected
+
+
 def test_periodic_text_is_found_though_a_shorter_stretch_of_it_comes_first(spark):
     rows = [framed(n, ["la", "di"] * repeats) for n, repeats in enumerate([20, 25, 25])]
     assert rows_of(repeated_passages(documents(spark, rows))) == {(2, 1, 30, 80, 30, 80, 1.0): 1}
