@@ -162,11 +162,12 @@ def _merge_on_diagonals(seeds: Iterable[Run]) -> list[Run]:
 def _wavefront(ours: np.ndarray, theirs: np.ndarray, to_end: bool) -> tuple[Run, ...]:
     """The equal runs of an alignment from the start of both: to their ends, or while it pays.
 
-    After each further edit, only the point furthest along each diagonal is kept.
+    After each further edit, only the point furthest along each diagonal is kept. An open end is
+    the last point at which the equal words outnumber the edits by most.
     """
     ours, theirs = ours.tolist(), theirs.tolist()
     front = {0: (0, 0, ())}
-    best_score, best_runs = 0, ()
+    best_score, best_end, best_runs = 0, (0, 0), ()
     for edits in count():
         reached = {}
         for diagonal, (start, matched, runs) in front.items():
@@ -179,8 +180,9 @@ def _wavefront(ours: np.ndarray, theirs: np.ndarray, to_end: bool) -> tuple[Run,
             if to_end and (x, y) == (len(ours), len(theirs)):
                 return runs
             score = matched - _EDIT_COST * edits
-            if score > best_score:
-                best_score, best_runs = score, runs
+            best_score = max(best_score, score)
+            if (end := (matched - edits, matched)) > best_end:
+                best_end, best_runs = end, runs
             if to_end or score > best_score - _GIVE_UP_AT:
                 for next_x, next_y in ((x + 1, y + 1), (x + 1, y), (x, y + 1)):
                     if next_x <= len(ours) and next_y <= len(theirs):

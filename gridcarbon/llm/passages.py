@@ -5,6 +5,8 @@
    n - 1 pairs of documents and not all pairs.
 3. The seeds of a pair are chained where they advance in both documents.
 4. Chains are aligned word by word, which finds a passage's true ends and its similarity.
+5. That settles most repeated text cheaply. Every short run that is still outside the passages is
+   then tried against all its earlier holders, at a cost that grows with the pairs of holders.
 
 Words are parted by ASCII white space, with A to Z in lower case, and compared by 32-bit hashes.
 """
@@ -21,13 +23,16 @@ from xxhash import xxh32_intdigest
 
 from gridcarbon.llm import arrays, chaining
 from gridcarbon.llm.chaining import Run
+from gridcarbon.llm.extension import Holders, Occurrence, Rule
 from gridcarbon.llm.texts import BLOCK_BYTES, WORD, Batches, id_and_text, map_batches
 from gridcarbon.operators.joins import as_lookup, salted_join
 from gridcarbon.scratch import materialize
 from gridcarbon.shipping import ship_package
 
-# A chain is aligned if it spans this share of the shortest passage.
+# A chain is aligned if it spans this share of the shortest passage. Else its seeds stay open.
 _MIN_CHAIN_SHARE = 0.3
+# A seed with more holders than this is dealt over several tasks, and tried in each of them.
+_TASK_HOLDERS = 10_000
 _HASH_BYTES = 4
 _BASE = 0x9E3779B97F4A7C15
 # NUL is part of a word, and stands there as a byte that UTF-8 never uses.
@@ -60,25 +65,23 @@ def repeated_passages(
     positions with the ends excluded. Similarity is equal words over equal words and edits. Every
     row is verified by alignment. A document's passages may overlap, but none lies within another.
 
-    By default, seeds of 5 words find changed passages, unless nearly all of those seeds first occur
-    in unrelated documents. Every run of `min_words` words is a seed too, so every word of an exact
-    repeat is found, whatever else the corpus holds.
+    Every word of an exact repeat is found, whatever else the corpus holds. Any other passage within
+    the rule overlaps a row; its ends can stay out where a row already covers the runs it shares.
+    A shorter repeat is never brought up to `min_words` by edits that gain no equal word.
+    `shapes` are the seeds that are chained, which spare the search of all holders most of its work.
 
     Null and empty texts, rows without an id, and repeats inside one document give no passage. Rows
     that share an id are not compared with each other, and equal findings are reported once.
     """
-    shapes = shapes or _default_shapes(min_words)
+    rule = Rule.of(min_words, min_similarity)
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
-    chains = materialize(_chains(_anchors(texts, shapes), min_words))
-
-    def align(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            rows = (row.as_py() for row in batch.to_struct_array())
-            found = [one for row in rows for one in _passages(row, min_words, min_similarity)]
-            yield list(zip(*found, strict=True))
-
-    fields = f"{_PAIR}, {_BOUNDS}, similarity double"
-    return _outermost(map_batches(_with_words(chains, texts), align, fields))
+    anchors = _anchors(texts, shapes or _default_shapes(min_words))
+    chained = materialize(_outermost(_aligned(anchors, texts, min_words, min_similarity)))
+    extended = materialize(_extended(_open_seeds(texts, chained, rule), texts, rule))
+    # A seed is extended only as far as its reach, so the seeds of a longer passage are chained too.
+    anchors = extended.withColumn("length", F.lit(rule.seed_words))
+    joined = _aligned(anchors, texts, min_words, min_similarity)
+    return _outermost(chained.unionByName(extended.drop("x", "y")).unionByName(joined))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -205,24 +208,45 @@ def _chains(anchors: DataFrame, min_words: int) -> DataFrame:
     return map_batches(pairs.where(F.col("span") >= min_span), chain_all, fields)
 
 
-def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the hashes of the words around each chain, as `ours` and `theirs`."""
+def _aligned(
+    anchors: DataFrame, texts: DataFrame, min_words: int, min_similarity: float
+) -> DataFrame:
+    """The passages along the chains of the anchors."""
+
+    def align(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            rows = (row.as_py() for row in batch.to_struct_array())
+            found = [one for row in rows for one in _passages(row, min_words, min_similarity)]
+            yield list(zip(*found, strict=True))
+
+    chains = materialize(_chains(anchors, min_words))
+    return map_batches(_with_words(chains, texts), align, f"{_PAIR}, {_BOUNDS}, similarity double")
+
+
+def _hashed_texts(texts: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """The hashes of the `words` of some documents."""
 
     def to_hashes(batches: Batches) -> Iterator[list]:
         for block in arrays.text_blocks(batches, BLOCK_BYTES):
             hashes, first_words = _word_hashes(block["text"])
             yield [block["doc_id"], arrays.binary_array(hashes, _HASH_BYTES * first_words)]
 
-    def stretch(start: str, end: str) -> Column:
-        size = _HASH_BYTES * (F.col(end) - F.col(start))
-        return F.substring("words", (_HASH_BYTES * F.col(start) + 1).cast("int"), size.cast("int"))
+    needed = texts.join(as_lookup(doc_ids.distinct()), "doc_id", "left_semi")
+    return map_batches(needed, to_hashes, "doc_id long, words binary")
+
+
+def _stretch(start: str, end: str) -> Column:
+    size = _HASH_BYTES * (F.col(end) - F.col(start))
+    return F.substring("words", (_HASH_BYTES * F.col(start) + 1).cast("int"), size.cast("int"))
 
+
+def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the hashes of the words around each chain, as `ours` and `theirs`."""
     involved = chains.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    needed = texts.join(as_lookup(involved.distinct()), "doc_id", "left_semi")
-    words = materialize(map_batches(needed, to_hashes, "doc_id long, words binary"))
+    words = materialize(_hashed_texts(texts, involved))
     sourced = salted_join(chains, words.toDF("source_doc_id", "words"), ["source_doc_id"])
-    sourced = sourced.withColumn("theirs", stretch("source_start", "source_end")).drop("words")
-    return sourced.join(words, "doc_id").withColumn("ours", stretch("start", "end")).drop("words")
+    sourced = sourced.withColumn("theirs", _stretch("source_start", "source_end")).drop("words")
+    return sourced.join(words, "doc_id").withColumn("ours", _stretch("start", "end")).drop("words")
 
 
 def _passages(row: dict, min_words: int, min_similarity: float) -> Iterator[list]:
@@ -234,6 +258,69 @@ def _passages(row: dict, min_words: int, min_similarity: float) -> Iterator[list
         yield [row["doc_id"], row["source_doc_id"], *bounds, similarity]
 
 
+def _open_seeds(texts: DataFrame, passages: DataFrame, rule: Rule) -> DataFrame:
+    """The short runs outside `passages` that an earlier document holds, and all such holders."""
+
+    def to_seeds(batches: Batches) -> Iterator[list]:
+        for block in arrays.text_blocks(batches, BLOCK_BYTES):
+            hashes, first_words = _word_hashes(block["text"])
+            runs, lengths = _run_hashes(hashes, rule.seed_words), np.diff(first_words)
+            is_open = np.repeat(lengths >= rule.min_words, lengths)
+            by_text = np.split(is_open, first_words[1:-1])
+            for own, spans in zip(by_text, block["spans"].to_pylist(), strict=True):
+                for start, end in spans or ():
+                    own[start : end - rule.seed_words + 1] = False
+            xs = np.arange(len(hashes)) - np.repeat(first_words[:-1], lengths)
+            follows = np.roll(is_open, 1) & (xs > 0)
+            doc_ids = np.repeat(block["doc_id"].to_numpy(), lengths)
+            places = np.flatnonzero(xs + rule.seed_words <= np.repeat(lengths, lengths))
+            yield [column[places] for column in (runs.view("i8"), doc_ids, xs, is_open, follows)]
+
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    fields = "seed long, doc_id long, x int, is_open boolean, follows boolean"
+    seeds = materialize(map_batches(texts.join(spans, "doc_id", "left"), to_seeds, fields))
+    shared = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("first_holder"),
+        F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open"),
+        F.ceil(F.count("*") / _TASK_HOLDERS).alias("ways"),
+    )
+    seeds = seeds.join(shared.where("first_holder < last_open"), "seed")
+    return seeds.where("is_open OR doc_id < last_open").drop("first_holder", "last_open")
+
+
+def _extended(seeds: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
+    """The passages through each open seed, with the seed's places `x` and `y`."""
+
+    def extend(batches: Batches) -> Iterator[list]:
+        current = holders = None
+        for batch in batches:
+            found = []
+            for seed, part, *place, is_open, follows, is_holder in zip(
+                *batch.to_pydict().values(), strict=True
+            ):
+                if current != (seed, part):
+                    current, holders = (seed, part), Holders(rule)
+                if is_open:
+                    found += holders.passages(Occurrence(*place), follows)
+                if is_holder:
+                    holders.add(Occurrence(*place))
+            yield list(zip(*found, strict=True))
+
+    own = F.collect_list(F.struct(*seeds.drop("doc_id").columns)).alias("seeds")
+    by_text = materialize(seeds.groupBy("doc_id").agg(own))
+    by_text = by_text.join(_hashed_texts(texts, by_text.select("doc_id")).hint("merge"), "doc_id")
+    x = F.col("x")
+    around = {"start": F.greatest(x - rule.reach, F.lit(0)), "end": x + rule.reach}
+    rows = by_text.select("doc_id", "words", F.inline("seeds")).withColumns(around)
+    rows = rows.withColumn("words", _stretch("start", "end"))
+    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)))
+    rows = rows.withColumn("is_holder", F.col("part") == F.pmod(F.xxhash64("doc_id", x), "ways"))
+    rows = rows.select("seed", "part", *Occurrence._fields, "is_open", "follows", "is_holder")
+    rows = rows.where("is_open OR is_holder").repartition("seed", "part")
+    fields = f"{_PAIR}, {_BOUNDS}, similarity double, x int, y int"
+    return map_batches(rows.sortWithinPartitions("seed", "part", "doc_id", x), extend, fields)
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Drop what a longer passage covers. Of equal ones, that with the earliest source stays."""
     order = ["start", F.desc("end"), "source_doc_id", "source_start", "source_end", "similarity"]

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridcarbon.llm import chaining, queries
+from gridcarbon.llm import chaining, passages, queries
 from gridcarbon.llm.chaining import Run
+from gridcarbon.llm.extension import Holders, Occurrence, Rule
 from gridcarbon.llm.passages import cut_passages, repeated_passages
 from tests.llm.support import (
     assert_columns_pass_through,
@@ -116,6 +117,46 @@ def test_exact_repeats_are_found_though_most_of_their_words_are_quoted_earlier(s
     assert rows_of(repeated_passages(documents(spark, rows))) == expected
 
 
+def test_evenly_changed_passages_are_found(spark):
+    rows, expected = [], Counter()
+    for step, length in [(5, 54), (6, 55), (7, 55), (5, 604)] * 5:
+        passage = unique_words(length, f"p{len(rows)}")
+        changed = [word if n % step else "other" for n, word in enumerate(passage, 1)]
+        rows += [framed(*row) for row in enumerate([passage, changed], len(rows))]
+        bounds = 30, 30 + length, 30, 30 + length
+        expected[len(rows) - 1, len(rows) - 2, *bounds, (length - length // step) / length] = 1
+    assert rows_of(repeated_passages(documents(spark, rows))) == expected
+
+
+def test_a_passage_is_found_though_its_seeds_lie_close_together(spark):
+    passage = unique_words(50, "p")
+    changed = [word if n < 10 or n % 4 != 2 else "other" for n, word in enumerate(passage)]
+    too_changed = [word if n < 6 or n % 4 != 2 else "another" for n, word in enumerate(passage)]
+    rows = [framed(*row) for row in enumerate([passage, changed, too_changed])]
+    assert rows_of(repeated_passages(documents(spark, rows))) == {(1, 0, 30, 80, 30, 80, 0.8): 1}
+
+
+@pytest.mark.parametrize("task_holders", [3, 10_000])
+def test_a_changed_passage_is_found_in_a_later_holder(spark, monkeypatch, task_holders):
+    monkeypatch.setattr(passages, "_TASK_HOLDERS", task_holders)
+    passage = unique_words(60, "p")
+    changed = [word if n % 8 else "other" for n, word in enumerate(passage, 1)]
+    scraps = [passage[at : at + 20] for at in range(0, 41, 2)]
+    rows = [framed(*row) for row in enumerate([*scraps, passage, changed])]
+    found = repeated_passages(documents(spark, rows))
+    assert rows_of(found) == {(22, 21, 30, 90, 30, 90, 53 / 60): 1}
+
+
+def test_a_passage_does_not_reach_over_unrelated_words_for_a_chance_match():
+    theirs = np.arange(1, 71, dtype="<u4")
+    ours = theirs.copy()
+    ours[60:69] += 100
+    holders = Holders(Rule.of(50, 0.8))
+    holders.add(Occurrence(1, 0, theirs.tobytes()))
+    found = holders.passages(Occurrence(2, 0, ours.tobytes()), follows=False)
+    assert list(found) == [[2, 1, 0, 60, 0, 60, 1.0, 0, 0]]
+
+
 def test_periodic_text_is_found_though_a_shorter_stretch_of_it_comes_first(spark):
     rows = [framed(n, ["la", "di"] * repeats) for n, repeats in enumerate([20, 25, 25])]
     assert rows_of(repeated_passages(documents(spark, rows))) == {(2, 1, 30, 80, 30, 80, 1.0): 1}
