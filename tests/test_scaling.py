@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridcarbon import tasks
+from gridcarbon.operators import slices
+from gridcarbon.operators.records import valid_records
+from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.scratch import materialize
-from tests.support import feed_frame, plan_of, record, rows_of
+from tests.support import feed_frame, plan_of, reading, readings_frame, record, rows_of
 
 
 @pytest.fixture
@@ -60,3 +63,16 @@ def test_the_archive_shuffles_new_pulls_once_and_completes_partial_ones(spark, w
     assert "LeftAnti" not in writes("/archive/pulls")
     archive.add(feed.union(feed))
     assert rows_of(archive.records(), *feed.columns) == rows_of(feed)
+
+
+def test_an_upsert_shuffles_each_side_once_and_splits_crowded_dates(spark, writes, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 2)
+    table = Warehouse.temporary(spark).readings
+    table.import_rows(readings_frame(spark, [reading(0, 1, respondent=name) for name in "ABCC"]))
+    feed = feed_frame(spark, [record(0, "2", respondent=name) for name in "BCDD"])
+    stored = table.upsert(valid_records(feed)).read()
+    expected = {("A", 1): 1, ("B", 2): 1, ("C", 2): 2, ("D", 2): 1}
+    assert rows_of(stored, "respondent", "value") == expected
+    assert len(rows_of(stored, "id")) == 5
+    assert "InMemoryRelation" not in writes()
+    assert len(shuffles(writes())) == 3
