@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcarbon.functions.time import day_of
 from gridcarbon.schemas import FIELDS, KEY
 
 _COPIES_PER_CHUNK = 10_000
@@ -12,18 +13,27 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that one `side` has more often than the other, once for each extra copy."""
     surplus = F.col("surplus")
     side = F.when(surplus > 0, "after").otherwise("before").alias("side")
-    return _repeat(_net_changes(before, after), F.abs(surplus)).select(side, *FIELDS)
+    return _repeat(_net_changes(_signed(before, after)), F.abs(surplus)).select(side, *FIELDS)
 
 
 def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The keys that are new, gone or different in any field."""
-    return _net_changes(before, after).select(*KEY).distinct()
+    """The keys that are new, gone or different in any field.
 
+    One shuffle serves both groupings. It keeps an operator's day together, which compresses well.
+    """
+    signed = _signed(before, after).withColumn("day", day_of("period"))
+    changes = _net_changes(signed.repartition("day", "respondent"))
+    return changes.select(*KEY, "day").distinct().drop("day")
 
-def _net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+
+def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.select(*FIELDS, F.lit(-1).alias("sign")).union(after.select(*FIELDS, F.lit(1)))
+
+
+def _net_changes(signed: DataFrame) -> DataFrame:
     """Both directions of a multiset difference from a single shuffle."""
-    signed = before.select(*FIELDS, F.lit(-1).alias("sign")).union(after.select(*FIELDS, F.lit(1)))
-    return signed.groupBy(*FIELDS).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+    equal_rows = signed.groupBy(*signed.drop("sign").columns)
+    return equal_rows.agg(F.sum("sign").alias("surplus")).where("surplus != 0")
 
 
 def _repeat(rows: DataFrame, copies: Column) -> DataFrame:

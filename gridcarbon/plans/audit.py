@@ -14,6 +14,7 @@ from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.schemas import INT, LONG, schema_of
 from gridcarbon.session import run_together, small_frame
 from gridcarbon.sources.readings_table import ReadingsTable
+from gridcarbon.tasks import bounded_tasks
 
 Load = Callable[[Warehouse], object]
 
@@ -86,4 +87,5 @@ def _effect_of(warehouse: Warehouse, load: Load) -> _Effect:
     # Dates that kept their files cannot differ.
     rewritten = F.col("period_date").cast("string").isin(after.dates_changed_from(before.parts))
     changed = changed_keys(old.where(rewritten), new.where(rewritten))
-    return _Effect(*run_together(warehouse.spark, old.count, new.count, changed.count))
+    with bounded_tasks(old, new):
+        return _Effect(*run_together(warehouse.spark, old.count, new.count, changed.count))

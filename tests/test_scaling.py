@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter
 from gridcarbon import tasks
 from gridcarbon.operators import slices
 from gridcarbon.operators.records import valid_records
+from gridcarbon.operators.snapshots import changed_keys
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.scratch import materialize
-from tests.support import feed_frame, plan_of, reading, readings_frame, record, rows_of
+from tests.support import at, feed_frame, plan_of, reading, readings_frame, record, rows_of
 
 
 @pytest.fixture
@@ -76,3 +77,11 @@ def test_an_upsert_shuffles_each_side_once_and_splits_crowded_dates(spark, write
     assert len(rows_of(stored, "id")) == 5
     assert "InMemoryRelation" not in writes()
     assert len(shuffles(writes())) == 3
+
+
+def test_changed_keys_take_one_shuffle(spark):
+    before = readings_frame(spark, [reading(0, 1), reading(1, 2), reading(2, 3)])
+    after = readings_frame(spark, [reading(0, 1), reading(1, 9), reading(3, 3)])
+    changed = changed_keys(before, after)
+    assert len(shuffles(plan_of(changed))) == 1
+    assert rows_of(changed) == {(at(hour), "ISNE", "NG"): 1 for hour in (1, 2, 3)}
