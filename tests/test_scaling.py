@@ -1,6 +1,7 @@
 """Loads and reports shuffle rows as seldom as they can, in tasks that stay small at any size."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +10,8 @@ from gridcarbon import tasks
 from gridcarbon.operators import slices
 from gridcarbon.operators.records import valid_records
 from gridcarbon.operators.snapshots import changed_keys
+from gridcarbon.plans.audit import stop_while_writing
+from gridcarbon.plans.ingest import ingest_pulls
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.scratch import materialize
 from tests.support import at, feed_frame, plan_of, reading, readings_frame, record, rows_of
@@ -85,3 +88,11 @@ def test_changed_keys_take_one_shuffle(spark):
     changed = changed_keys(before, after)
     assert len(shuffles(plan_of(changed))) == 1
     assert rows_of(changed) == {(at(hour), "ISNE", "NG"): 1 for hour in (1, 2, 3)}
+
+
+def test_a_stopped_and_a_resumed_write_need_no_join_or_shuffle(spark, warehouse, writes):
+    load = partial(ingest_pulls, feed=feed_frame(spark, [record(0, "3"), record(24, "4")]))
+    assert stop_while_writing(warehouse, load)
+    load(warehouse)
+    assert rows_of(warehouse.readings.read(), "value") == {(3,): 1, (4,): 1}
+    assert re.findall("Join|Exchange|FileScan", writes("/raw/generation")) == ["FileScan"] * 2
