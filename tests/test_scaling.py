@@ -14,7 +14,7 @@ from gridcarbon.plans.audit import stop_while_writing
 from gridcarbon.plans.ingest import ingest_pulls
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.scratch import materialize
-from tests.support import at, feed_frame, plan_of, reading, readings_frame, record, rows_of
+from tests.support import at, by_key, feed_frame, plan_of, reading, readings_frame, record, rows_of
 
 
 @pytest.fixture
@@ -96,3 +96,12 @@ def test_a_stopped_and_a_resumed_write_need_no_join_or_shuffle(spark, warehouse,
     load(warehouse)
     assert rows_of(warehouse.readings.read(), "value") == {(3,): 1, (4,): 1}
     assert re.findall("Join|Exchange|FileScan", writes("/raw/generation")) == ["FileScan"] * 2
+
+
+def test_the_stored_fuel_mix_takes_one_shuffle(spark, warehouse, factors, writes, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 1)
+    rows = [reading(0, 1), reading(0, 3, "COL"), reading(0, 5, respondent="PJM")]
+    warehouse.marts.refresh(warehouse.readings.import_rows(readings_frame(spark, rows)), factors)
+    mix = warehouse.marts.fuel_mix.read()
+    assert by_key(mix, "generation_mw", "generation_share") == {1: 0.25, 3: 0.75, 5: 1}
+    assert len(shuffles(writes("/marts/fuel_mix"))) == 1
