@@ -14,6 +14,8 @@ from gridcarbon.plans.audit import stop_while_writing
 from gridcarbon.plans.ingest import ingest_pulls
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.scratch import materialize
+from gridcarbon.streaming.loading import StreamingLoad
+from gridcarbon.streaming.runner import replay
 from tests.support import at, by_key, feed_frame, plan_of, reading, readings_frame, record, rows_of
 
 
@@ -105,3 +107,11 @@ def test_the_stored_fuel_mix_takes_one_shuffle(spark, warehouse, factors, writes
     mix = warehouse.marts.fuel_mix.read()
     assert by_key(mix, "generation_mw", "generation_share") == {1: 0.25, 3: 0.75, 5: 1}
     assert len(shuffles(writes("/marts/fuel_mix"))) == 1
+
+
+def test_streamed_marts_cache_no_rows(spark, factors, writes):
+    warehouse = Warehouse.temporary(spark)
+    replay(StreamingLoad(warehouse, factors), feed_frame(spark, [record(0, "2")]))
+    assert rows_of(warehouse.marts.daily.read(), "total_generation_mw") == {(2,): 1}
+    assert "InMemoryRelation" not in writes()
+    assert len(shuffles(writes("/marts/fuel_mix"))) == 1
