@@ -8,10 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from gridcarbon import tasks
 from gridcarbon.operators import slices
+from gridcarbon.operators.checks import DECLARED_CHECKS
 from gridcarbon.operators.records import valid_records
 from gridcarbon.operators.snapshots import changed_keys
 from gridcarbon.plans.audit import stop_while_writing
+from gridcarbon.plans.checking import check_layers
 from gridcarbon.plans.ingest import ingest_pulls
+from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.scratch import materialize
 from gridcarbon.streaming.loading import StreamingLoad
@@ -115,3 +118,9 @@ def test_streamed_marts_cache_no_rows(spark, factors, writes):
     assert rows_of(warehouse.marts.daily.read(), "total_generation_mw") == {(2,): 1}
     assert "InMemoryRelation" not in writes()
     assert len(shuffles(writes("/marts/fuel_mix"))) == 1
+
+
+def test_the_checks_of_a_build_get_tasks_by_size(spark, warehouse, factors, writes, tiny_tasks):
+    stored = warehouse.readings.import_rows(readings_frame(spark, [reading(0, 1)]))
+    check_layers(warehouse, stored, Recipe(factors), DECLARED_CHECKS)
+    assert set(shuffles(writes("/checks/tallies"))) == {tiny_tasks}
