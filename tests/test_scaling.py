@@ -5,10 +5,11 @@ from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gridcarbon import tasks
 from gridcarbon.operators import slices
-from gridcarbon.operators.checks import DECLARED_CHECKS
+from gridcarbon.operators.checks import DECLARED_CHECKS, run_checks
 from gridcarbon.operators.records import valid_records
 from gridcarbon.operators.snapshots import changed_keys
 from gridcarbon.plans.audit import stop_while_writing
@@ -16,6 +17,7 @@ from gridcarbon.plans.checking import check_layers
 from gridcarbon.plans.ingest import ingest_pulls
 from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.warehouse import Warehouse
+from gridcarbon.schemas import FACTOR
 from gridcarbon.scratch import materialize
 from gridcarbon.streaming.loading import StreamingLoad
 from gridcarbon.streaming.runner import replay
@@ -124,3 +126,21 @@ def test_the_checks_of_a_build_get_tasks_by_size(spark, warehouse, factors, writ
     stored = warehouse.readings.import_rows(readings_frame(spark, [reading(0, 1)]))
     check_layers(warehouse, stored, Recipe(factors), DECLARED_CHECKS)
     assert set(shuffles(writes("/checks/tallies"))) == {tiny_tasks}
+
+
+def test_new_factors_are_checked_without_shuffling_readings(spark, warehouse, factors, writes):
+    stored = warehouse.readings.import_rows(readings_frame(spark, [reading(0, 1, id=7)] * 2))
+    rows = stored.read()
+
+    def shuffles_of_ids_after(listed):
+        recipe = Recipe(listed)
+        results = check_layers(warehouse, stored, recipe, DECLARED_CHECKS)
+        layers = {"staged": recipe.staged(rows), "with_emissions": recipe.emissions(rows)}
+        expected = run_checks({"source": rows, "factors": listed, **layers})
+        assert sorted(results) == sorted(expected.collect())
+        return writes("/checks/tallies").count("hashpartitioning(energy_data_id")
+
+    assert shuffles_of_ids_after(factors) == 1
+    assert shuffles_of_ids_after(factors.withColumn(FACTOR, F.col(FACTOR) * 2)) == 1
+    # A list that repeats its names doubles the rated rows, so their ids are counted anew.
+    assert shuffles_of_ids_after(factors.union(factors)) == 2
