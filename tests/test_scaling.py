@@ -21,7 +21,17 @@ from gridcarbon.schemas import FACTOR
 from gridcarbon.scratch import materialize
 from gridcarbon.streaming.loading import StreamingLoad
 from gridcarbon.streaming.runner import replay
-from tests.support import at, by_key, feed_frame, plan_of, reading, readings_frame, record, rows_of
+from tests.support import (
+    PULL,
+    at,
+    by_key,
+    feed_frame,
+    plan_of,
+    reading,
+    readings_frame,
+    record,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -144,3 +154,10 @@ def test_new_factors_are_checked_without_shuffling_readings(spark, warehouse, fa
     assert shuffles_of_ids_after(factors.withColumn(FACTOR, F.col(FACTOR) * 2)) == 1
     # A list that repeats its names doubles the rated rows, so their ids are counted anew.
     assert shuffles_of_ids_after(factors.union(factors)) == 2
+
+
+def test_a_streamed_batch_is_stored_without_a_further_shuffle(spark, warehouse, writes):
+    feed = feed_frame(spark, [record(0, "2", pull=1), record(0, "1")])
+    replay(StreamingLoad(warehouse), feed.coalesce(1))
+    assert rows_of(warehouse.readings.read(), "value", "first_pulled_at") == {(2, PULL): 1}
+    assert re.findall("Join|Exchange|FileScan", writes("/raw/generation")) == ["FileScan"] * 2
