@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from gridcarbon.functions.columns import ColumnOrName, as_column
 from gridcarbon.functions.time import hours
 from gridcarbon.operators.timeline import BLOCK, along, block_of
+from gridcarbon.tasks import spread
 
 
 def hourly_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, label: ColumnOrName, amount: ColumnOrName
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    label: ColumnOrName,
+    amount: ColumnOrName,
+    min_hours: int = 1,
 ) -> DataFrame:
     """The longest runs of rows that are each one hour after the last and have the same label.
 
     Returns the keys, `label`, `run_start`, `run_end`, `hours` and the total `amount`. A row with
     a null label ends a run and is part of none. Runs are found week by week, and only the first
-    and the last of each week are then joined up along the series.
+    and the last of each week are then joined up along the series. Runs of fewer than `min_hours`
+    are left out.
     """
     single_hours = rows.select(
         *keys,
@@ -28,14 +35,16 @@ def hourly_runs(
         F.lit(1).alias("hours"),
         as_column(amount).alias("amount"),
     )
-    pieces = _join_up(single_hours, [*keys, BLOCK], origin="run_start")
+    pieces = _join_up(spread(single_hours, *keys, BLOCK), [*keys, BLOCK], origin="run_start")
 
     week = along(keys, "run_start")
     is_inner = F.lag("hours").over(week).isNotNull() & F.lead("hours").over(week).isNotNull()
     # An inner piece is complete and gets a group of its own. The outer ones share one per series.
     grouped = pieces.withColumn("inner_start", F.when(is_inner, F.col("run_start")))
-    runs = _join_up(grouped, [*keys, "inner_start"], origin=BLOCK)
-    return runs.where(F.col("label").isNotNull()).drop("inner_start")
+    is_wanted = F.col("label").isNotNull() & (F.col("hours") >= min_hours)
+    candidates = grouped.where(F.isnull("inner_start") | is_wanted)
+    runs = _join_up(candidates, [*keys, "inner_start"], origin=BLOCK)
+    return runs.where(is_wanted).drop("inner_start")
 
 
 def _join_up(pieces: DataFrame, keys: Sequence[str], origin: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridcarbon import tasks
+from gridcarbon.monitoring.plausibility import stuck_values
 from gridcarbon.operators import slices
 from gridcarbon.operators.checks import DECLARED_CHECKS, run_checks
 from gridcarbon.operators.records import valid_records
@@ -161,3 +162,12 @@ def test_a_streamed_batch_is_stored_without_a_further_shuffle(spark, warehouse,
     replay(StreamingLoad(warehouse), feed.coalesce(1))
     assert rows_of(warehouse.readings.read(), "value", "first_pulled_at") == {(2, PULL): 1}
     assert re.findall("Join|Exchange|FileScan", writes("/raw/generation")) == ["FileScan"] * 2
+
+
+def test_runs_get_tasks_by_size_and_short_pieces_still_join_up(spark, tiny_tasks):
+    # A block of a week ends between hours 71 and 72.
+    values = {**dict.fromkeys(range(60, 63), 4), **dict.fromkeys(range(69, 75), 5)}
+    rows = readings_frame(spark, [reading(hour, values.get(hour, hour)) for hour in range(58, 80)])
+    runs = stuck_values(materialize(rows), min_hours=6)
+    assert shuffles(plan_of(runs))[-1] == tiny_tasks
+    assert rows_of(runs, "run_start", "hours", "value") == {(at(69), 6, 5): 1}
