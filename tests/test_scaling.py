@@ -171,3 +171,10 @@ def test_runs_get_tasks_by_size_and_short_pieces_still_join_up(spark, tiny_tasks
     runs = stuck_values(materialize(rows), min_hours=6)
     assert shuffles(plan_of(runs))[-1] == tiny_tasks
     assert rows_of(runs, "run_start", "hours", "value") == {(at(69), 6, 5): 1}
+
+
+def test_a_load_puts_series_together_before_it_shuffles_them(spark, warehouse, writes):
+    warehouse.readings.import_rows(readings_frame(spark, [reading(0, 1), reading(1, 1)]))
+    ingest_pulls(warehouse, feed_frame(spark, [record(0, "2"), record(1, "3")]))
+    assert by_key(warehouse.readings.read(), "id", "value") == {1: 2, 2: 3}
+    assert writes().count("Sort [(shiftleft(hash(respondent") == 3
