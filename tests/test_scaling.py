@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -178,3 +179,14 @@ def test_a_load_puts_series_together_before_it_shuffles_them(spark, warehouse, w
     ingest_pulls(warehouse, feed_frame(spark, [record(0, "2"), record(1, "3")]))
     assert by_key(warehouse.readings.read(), "id", "value") == {1: 2, 2: 3}
     assert writes().count("Sort [(shiftleft(hash(respondent") == 3
+
+
+def test_a_table_is_dealt_into_deliveries_in_small_tasks(spark, monkeypatch):
+    splits = []
+
+    def note_split(*_):
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_split)
+    replay(SimpleNamespace(writers=lambda _: []), spark.range(3))
+    assert splits == [str(tasks.SCAN_BYTES)]
