@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridcarbon.operators.records import valid_records
 from gridcarbon.schemas import BOOLEAN, KEY, LONG, MEGAWATTS, TEXT, UTC_TIME, schema_of
-from gridcarbon.session import cached
+from gridcarbon.scratch import materialize
 from gridcarbon.sources.dated_table import DatedTable
 from gridcarbon.sources.folder import Folder
 from gridcarbon.streaming.runner import saving_progress
+from gridcarbon.tasks import bounded_tasks
 
 _RECORD = schema_of(pulled_at=UTC_TIME, record_id=LONG, value=MEGAWATTS)
 _WATCHED = schema_of(
@@ -49,8 +50,10 @@ class RevisionAlerts:
         extremes = F.min("record").alias("batch_first"), F.max("record").alias("batch_latest")
         first, latest = F.least("first", "batch_first"), F.greatest("latest", "batch_latest")
         is_alert = F.abs(latest["value"] - first["value"]) > F.abs(first["value"]) * self._tolerance
-        with cached(records.groupBy(*KEY).agg(*extremes)) as batch:
-            base, cells = self.table.snapshot(), self.table.cells_of(batch)
-            joined = base.read(cells).join(batch, list(KEY), "full_outer")
-            merged = joined.withColumns({"first": first, "latest": latest, "is_alert": is_alert})
+        with bounded_tasks(records):
+            batch = materialize(records.groupBy(*KEY).agg(*extremes))
+        base, cells = self.table.snapshot(), self.table.cells_of(batch)
+        joined = base.read(cells).join(batch, list(KEY), "full_outer")
+        merged = joined.withColumns({"first": first, "latest": latest, "is_alert": is_alert})
+        with bounded_tasks(merged):
             base.replace(merged, cells)

@@ -21,6 +21,7 @@ from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.schemas import FACTOR
 from gridcarbon.scratch import materialize
+from gridcarbon.streaming.alerts import RevisionAlerts
 from gridcarbon.streaming.loading import StreamingLoad
 from gridcarbon.streaming.runner import replay
 from tests.support import (
@@ -190,3 +191,10 @@ def test_a_table_is_dealt_into_deliveries_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", note_split)
     replay(SimpleNamespace(writers=lambda _: []), spark.range(3))
     assert splits == [str(tasks.SCAN_BYTES)]
+
+
+def test_revision_alerts_get_tasks_by_size(spark, folder, writes, tiny_tasks):
+    alerts = RevisionAlerts(folder / "watched")
+    replay(alerts, feed_frame(spark, [record(0, "20", pull=1), record(0, "10")]).coalesce(1))
+    assert rows_of(alerts.result(), "first_value", "latest_value") == {(10, 20): 1}
+    assert set(shuffles(writes())) == {tiny_tasks}
