@@ -23,7 +23,7 @@ from gridcarbon.schemas import FACTOR
 from gridcarbon.scratch import materialize
 from gridcarbon.streaming.alerts import RevisionAlerts
 from gridcarbon.streaming.loading import StreamingLoad
-from gridcarbon.streaming.runner import replay
+from gridcarbon.streaming.runner import catch_up, read_inbox, replay, saving_progress
 from tests.support import (
     PULL,
     at,
@@ -198,3 +198,19 @@ def test_revision_alerts_get_tasks_by_size(spark, folder, writes, tiny_tasks):
     replay(alerts, feed_frame(spark, [record(0, "20", pull=1), record(0, "10")]).coalesce(1))
     assert rows_of(alerts.result(), "first_value", "latest_value") == {(10, 20): 1}
     assert set(shuffles(writes())) == {tiny_tasks}
+
+
+def test_a_stream_scans_its_batches_in_small_tasks(spark, folder, monkeypatch):
+    files, counts = spark.sparkContext.defaultParallelism * 3, []
+    rows = spark.range(0, files, numPartitions=files)
+    rows.write.parquet((folder / "inbox").uri)
+
+    def count_tasks(batch, _batch_id):
+        counts.append(batch.rdd.getNumPartitions())
+
+    def writers(stream):
+        return [saving_progress(stream, folder).foreachBatch(count_tasks)]
+
+    monkeypatch.setattr(tasks, "SCAN_BYTES", (folder / "inbox").size() // files * 3 // 2)
+    catch_up(SimpleNamespace(writers=writers), read_inbox(folder / "inbox", rows.schema))
+    assert counts == [files]
