@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.parsing import is_number, parse_decimal, parse_hour
 from gridcarbon.schemas import FIELDS, MEGAWATTS
+from gridcarbon.tasks import spread
 
 # The most characters that the stored table takes in each text column.
 MAX_LENGTHS = {
@@ -39,6 +40,11 @@ def valid_records(records: DataFrame) -> DataFrame:
     return parse_records(records).where("is_valid").drop("is_valid")
 
 
+def distinct_valid_records(feed: DataFrame) -> DataFrame:
+    """The `valid_records` of a feed, each once however often it was delivered."""
+    return spread(valid_records(feed), "record_id").distinct()
+
+
 def invalid_records(records: DataFrame) -> DataFrame:
     """The records that the stored table refuses, as received, with their `problems`."""
     return records.where(is_invalid()).withColumn("problems", problems())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcarbon.functions.columns import decimals_as_doubles
 from gridcarbon.operators.marts import hourly_changes
 from gridcarbon.operators.pulls import WINDOW_DAYS, pull_metrics
-from gridcarbon.operators.records import valid_records
+from gridcarbon.operators.records import distinct_valid_records, valid_records
 from gridcarbon.operators.upsert import load_summary
 from gridcarbon.plans.audit import audit_idempotency, stop_while_writing
 from gridcarbon.plans.ingest import ingest_pulls, merge_records, sync_pages
@@ -185,7 +185,7 @@ QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY created_at DESC NULLS
 
 def record_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid feed records with a typed period and value, each record once."""
-    return decimals_as_doubles(valid_records(Inputs(spark, data_dir).feed()).distinct())
+    return decimals_as_doubles(distinct_valid_records(Inputs(spark, data_dir).feed()))
 
 
 RECORD_NORMALIZE_SQL = f"""

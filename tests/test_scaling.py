@@ -19,6 +19,7 @@ from gridcarbon.plans.checking import check_layers
 from gridcarbon.plans.ingest import ingest_pulls
 from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.warehouse import Warehouse
+from gridcarbon.queries.loading import record_normalize
 from gridcarbon.schemas import FACTOR
 from gridcarbon.scratch import materialize
 from gridcarbon.streaming.alerts import RevisionAlerts
@@ -34,6 +35,7 @@ from tests.support import (
     readings_frame,
     record,
     rows_of,
+    write_tables,
 )
 
 
@@ -214,3 +216,11 @@ def test_a_stream_scans_its_batches_in_small_tasks(spark, folder, monkeypatch):
     monkeypatch.setattr(tasks, "SCAN_BYTES", (folder / "inbox").size() // files * 3 // 2)
     catch_up(SimpleNamespace(writers=writers), read_inbox(folder / "inbox", rows.schema))
     assert counts == [files]
+
+
+def test_records_are_made_distinct_in_tasks_by_size(spark, tmp_path, tiny_tasks):
+    feed = [record(0, "1", record_id=number) for number in (1, 1, 2)]
+    records = record_normalize(spark, write_tables(tmp_path, {"generation_feed": feed}))
+    assert shuffles(plan_of(records)) == [tiny_tasks]
+    assert "Aggregate" not in plan_of(records).partition("Exchange")[2]
+    assert rows_of(records, "record_id") == {(1,): 1, (2,): 1}
