@@ -16,7 +16,7 @@ from gridcarbon.operators.records import valid_records
 from gridcarbon.operators.snapshots import changed_keys
 from gridcarbon.plans.audit import stop_while_writing
 from gridcarbon.plans.checking import check_layers
-from gridcarbon.plans.ingest import ingest_pulls
+from gridcarbon.plans.ingest import ingest_pulls, merge_records
 from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.queries.loading import record_normalize
@@ -224,3 +224,12 @@ def test_records_are_made_distinct_in_tasks_by_size(spark, tmp_path, tiny_tasks)
     assert shuffles(plan_of(records)) == [tiny_tasks]
     assert "Aggregate" not in plan_of(records).partition("Exchange")[2]
     assert rows_of(records, "record_id") == {(1,): 1, (2,): 1}
+
+
+def test_a_merge_lists_only_its_own_keys_from_one_comparison(spark, warehouse, writes):
+    warehouse.readings.import_rows(readings_frame(spark, [reading(hour, 1) for hour in range(3)]))
+    feed = feed_frame(spark, [record(1, "1"), record(2, "5"), record(3, "6")])
+    actions = by_key(merge_records(warehouse, feed), "period", "action")
+    assert actions == {at(1): "same", at(2): "update", at(3): "insert"}
+    assert warehouse.readings.read().count() == 4
+    assert writes().count("Join") == 1
