@@ -33,16 +33,15 @@ def release_shared_ids(kept: DataFrame) -> DataFrame:
 def set_aside(export: DataFrame, kept: DataFrame) -> DataFrame:
     """The distinct rows that were not kept, with their `reason` and their number of `copies`."""
     contested = kept.where("source_rows > 1").select(*KEY, F.struct(*PRECEDENCE).alias("best"))
-    distinct = export.groupBy(*READING.names).count()
-    reason = (
-        F.when(~_is_complete(), "incomplete")
-        .when(F.struct(*PRECEDENCE) == F.col("best"), "repeated")
-        .when(F.col("best").isNotNull(), "superseded")
-    )
-    copies = F.col("count") - (reason == "repeated").cast("int")
+    is_best = F.struct(*PRECEDENCE) == F.col("best")
+    rivals = export.where(_is_complete()).join(broadcast_if_small(contested), list(KEY))
+    rivals = rivals.withColumn("reason", F.when(is_best, "repeated").otherwise("superseded"))
+    incomplete = export.where(~_is_complete()).withColumn("reason", F.lit("incomplete"))
+    copies = F.count("*") - (F.col("reason") == "repeated").cast("int")
     return (
-        distinct.join(broadcast_if_small(contested), list(KEY), "left")
-        .select(*READING.names, reason.alias("reason"), copies.alias("copies"))
+        incomplete.unionByName(rivals.drop("best"))
+        .groupBy(*READING.names, "reason")
+        .agg(copies.alias("copies"))
         .where("copies > 0")
     )
 

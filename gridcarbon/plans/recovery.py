@@ -16,6 +16,7 @@ from gridcarbon.session import run_together
 from gridcarbon.sources.archive import PullArchive
 from gridcarbon.sources.dated_table import Snapshot
 from gridcarbon.sources.readings_table import ReadingsTable
+from gridcarbon.tasks import bounded_tasks
 
 
 def replay_archive(archive: PullArchive, table: ReadingsTable, as_of: datetime) -> Snapshot:
@@ -36,12 +37,13 @@ def restore_export(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     'superseded' or merely 'repeated' go to quarantine. Returns the stored rows, each with the
     number of `source_rows` that competed for its key.
     """
-    kept = materialize(best_per_key(export))
-    _, stored = run_together(
-        warehouse.spark,
-        lambda: warehouse.keep("quarantine/export_rows", set_aside(export, kept)),
-        lambda: warehouse.readings.import_rows(release_shared_ids(kept), reserved=export),
-    )
+    with bounded_tasks(export):
+        kept = materialize(best_per_key(export))
+        _, stored = run_together(
+            warehouse.spark,
+            lambda: warehouse.keep("quarantine/export_rows", set_aside(export, kept)),
+            lambda: warehouse.readings.import_rows(release_shared_ids(kept), reserved=export),
+        )
     contested = broadcast_if_small(kept.where("source_rows > 1").select(*KEY, "source_rows"))
     counted = stored.read().join(contested, list(KEY), "left").fillna({"source_rows": 1})
     return counted.select(*READING.names, "source_rows")

@@ -13,6 +13,7 @@ from gridcarbon.monitoring.plausibility import stuck_values
 from gridcarbon.operators import slices
 from gridcarbon.operators.checks import DECLARED_CHECKS, run_checks
 from gridcarbon.operators.records import valid_records
+from gridcarbon.operators.restore import best_per_key, set_aside
 from gridcarbon.operators.snapshots import changed_keys
 from gridcarbon.plans.audit import stop_while_writing
 from gridcarbon.plans.checking import check_layers
@@ -233,3 +234,10 @@ def test_a_merge_lists_only_its_own_keys_from_one_comparison(spark, warehouse, w
     assert actions == {at(1): "same", at(2): "update", at(3): "insert"}
     assert warehouse.readings.read().count() == 4
     assert writes().count("Join") == 1
+
+
+def test_only_contested_and_incomplete_rows_are_shuffled_for_quarantine(spark):
+    export = readings_frame(spark, [reading(0, 1), reading(0, 2), reading(1, 3), reading(2, None)])
+    aside = set_aside(export, materialize(best_per_key(export)))
+    assert "Join" in plan_of(aside).rpartition("Exchange hashpartitioning")[2]
+    assert by_key(aside, "reason", "value") == {"superseded": 1, "incomplete": None}
