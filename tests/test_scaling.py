@@ -19,6 +19,7 @@ from gridcarbon.plans.audit import stop_while_writing
 from gridcarbon.plans.checking import check_layers
 from gridcarbon.plans.ingest import ingest_pulls, merge_records
 from gridcarbon.plans.recipe import Recipe
+from gridcarbon.plans.recovery import replay_archive
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.queries.loading import record_normalize
 from gridcarbon.schemas import FACTOR
@@ -241,3 +242,10 @@ def test_only_contested_and_incomplete_rows_are_shuffled_for_quarantine(spark):
     aside = set_aside(export, materialize(best_per_key(export)))
     assert "Join" in plan_of(aside).rpartition("Exchange hashpartitioning")[2]
     assert by_key(aside, "reason", "value") == {"superseded": 1, "incomplete": None}
+
+
+def test_the_archive_is_replayed_from_one_scan_without_a_cache(spark, warehouse, writes):
+    warehouse.pull_archive.add(feed_frame(spark, [record(0, "1"), record(0, "2", pull=1)]))
+    rebuilt = replay_archive(warehouse.pull_archive, warehouse.readings, PULL)
+    assert rows_of(rebuilt.read(), "value") == {(1,): 1}
+    assert re.findall("FileScan json|InMemoryRelation", writes()) == ["FileScan json"]
