@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridcarbon import tasks
 from gridcarbon.monitoring.plausibility import stuck_values
 from gridcarbon.operators import slices
-from gridcarbon.operators.checks import DECLARED_CHECKS, run_checks
+from gridcarbon.operators.checks import DECLARED_CHECKS, repeated_keys, run_checks
 from gridcarbon.operators.records import valid_records
 from gridcarbon.operators.restore import best_per_key, set_aside
 from gridcarbon.operators.snapshots import changed_keys
@@ -22,7 +22,7 @@ from gridcarbon.plans.recipe import Recipe
 from gridcarbon.plans.recovery import replay_archive
 from gridcarbon.plans.warehouse import Warehouse
 from gridcarbon.queries.loading import record_normalize
-from gridcarbon.schemas import FACTOR
+from gridcarbon.schemas import FACTOR, KEY
 from gridcarbon.scratch import materialize
 from gridcarbon.streaming.alerts import RevisionAlerts
 from gridcarbon.streaming.loading import StreamingLoad
@@ -249,3 +249,10 @@ def test_the_archive_is_replayed_from_one_scan_without_a_cache(spark, warehouse,
     rebuilt = replay_archive(warehouse.pull_archive, warehouse.readings, PULL)
     assert rows_of(rebuilt.read(), "value") == {(1,): 1}
     assert re.findall("FileScan json|InMemoryRelation", writes()) == ["FileScan json"]
+
+
+def test_repeated_keys_are_counted_in_tasks_by_size(spark, writes, tiny_tasks):
+    rows = [reading(0, 1, None), reading(0, 1, None), reading(0, 2, None), reading(1, 1)]
+    repeated = repeated_keys(materialize(readings_frame(spark, rows)), KEY, "value")
+    assert rows_of(repeated) == {(at(0), "ISNE", None, 3, 2): 1}
+    assert set(shuffles(writes())) == {tiny_tasks}
