@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.schemas import KEY
+from gridcarbon.tasks import spread
 
 
 def revision_history(records: DataFrame) -> DataFrame:
     """Every value that each reading has had, from when to when, and in how many pulls."""
     in_order = Window.partitionBy(*KEY).orderBy("pulled_at")
     every_pull = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pulls = _value_per_pull(records).withColumns(
+    pulls = _value_per_pull(spread(records, *KEY)).withColumns(
         {
             "pull_no": F.row_number().over(in_order),
             "pull_count": F.count("*").over(every_pull),
@@ -40,7 +41,8 @@ def pull_change_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
     """
     # Stored values have no pull, so they sort first and a single window replaces a join.
     known = stored.select(*KEY, "value")
-    values = _value_per_pull(records).unionByName(known, allowMissingColumns=True)
+    pulls = _value_per_pull(spread(records, *KEY))
+    values = spread(pulls.unionByName(known, allowMissingColumns=True), *KEY)
     in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("pulled_at"))
     compared = values.withColumn("is_revised", F.col("value") != F.lag("value").over(in_order))
     is_revised = F.col("is_revised")

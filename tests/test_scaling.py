@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcarbon import tasks
 from gridcarbon.monitoring.plausibility import stuck_values
+from gridcarbon.monitoring.revisions import revision_history
 from gridcarbon.operators import slices
 from gridcarbon.operators.checks import DECLARED_CHECKS, repeated_keys, run_checks
 from gridcarbon.operators.records import valid_records
@@ -256,3 +257,10 @@ def test_repeated_keys_are_counted_in_tasks_by_size(spark, writes, tiny_tasks):
     repeated = repeated_keys(materialize(readings_frame(spark, rows)), KEY, "value")
     assert rows_of(repeated) == {(at(0), "ISNE", None, 3, 2): 1}
     assert set(shuffles(writes())) == {tiny_tasks}
+
+
+def test_revision_history_takes_one_shuffle_with_tasks_by_size(spark, tiny_tasks):
+    feed = feed_frame(spark, [record(0, value, pull) for pull, value in enumerate("112")])
+    history = revision_history(valid_records(materialize(feed)))
+    assert shuffles(plan_of(history)) == [tiny_tasks]
+    assert rows_of(history, "version_no", "value", "pulls") == {(1, 1, 2): 1, (2, 2, 1): 1}
