@@ -3,7 +3,9 @@
 import re
 from functools import partial
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -72,6 +74,12 @@ def shuffles(plan):
     return [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)]
 
 
+def codecs(rows):
+    """How the files behind some rows are compressed."""
+    footers = [pq.read_metadata(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def test_settings_follow_the_largest_open_block_and_are_given_back(spark, tiny_tasks):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
@@ -264,3 +272,19 @@ def test_revision_history_takes_one_shuffle_with_tasks_by_size(spark, tiny_tasks
     history = revision_history(valid_records(materialize(feed)))
     assert shuffles(plan_of(history)) == [tiny_tasks]
     assert rows_of(history, "version_no", "value", "pulls") == {(1, 1, 2): 1, (2, 2, 1): 1}
+
+
+def test_a_resumed_load_and_its_comparison_are_saved_compactly(spark, warehouse):
+    feed = feed_frame(spark, [record(0, "3"), record(24, "4")])
+    assert stop_while_writing(warehouse, partial(ingest_pulls, feed=feed))
+    stored, compared = warehouse.readings.merge(valid_records(feed))
+    assert rows_of(stored.read(), "value") == {(3,): 1, (4,): 1}
+    assert codecs(stored.read()) == codecs(compared) == {"ZSTD"}
+
+
+def test_a_task_gets_fewer_bytes_of_compact_files(spark):
+    rows, split = spark.range(9), "spark.sql.files.maxPartitionBytes"
+    with tasks.bounded_tasks(rows):
+        with tasks.bounded_tasks(rows, compact=True):
+            assert int(spark.conf.get(split)) == tasks.SCAN_BYTES // 2
+        assert int(spark.conf.get(split)) == tasks.SCAN_BYTES
