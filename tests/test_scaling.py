@@ -288,3 +288,16 @@ def test_a_task_gets_fewer_bytes_of_compact_files(spark):
         with tasks.bounded_tasks(rows, compact=True):
             assert int(spark.conf.get(split)) == tasks.SCAN_BYTES // 2
         assert int(spark.conf.get(split)) == tasks.SCAN_BYTES
+
+
+def test_marts_work_out_emissions_after_their_one_shuffle(spark, factors, writes, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 1)
+    warehouse = Warehouse.temporary(spark)
+    rows = [reading(0, 1), reading(0, 3, "COL"), reading(1, 2), reading(0, 5, respondent="PJM")]
+    warehouse.marts.refresh(warehouse.readings.import_rows(readings_frame(spark, rows)), factors)
+    hourly, daily = warehouse.marts.hourly.read(), warehouse.marts.daily.read()
+    assert rows_of(hourly, "total_generation_mw") == {(4,): 1, (2,): 1, (5,): 1}
+    assert rows_of(daily, "hours", "total_generation_mw") == {(2, 6): 1, (1, 5): 1}
+    for plan in map(writes, ["/marts/hourly_intensity", "/marts/fuel_mix"]):
+        assert len(shuffles(plan)) == 1
+        assert "co2_grams" not in plan.partition("Exchange")[2]
