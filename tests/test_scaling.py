@@ -301,3 +301,19 @@ def test_marts_work_out_emissions_after_their_one_shuffle(spark, factors, writes
     for plan in map(writes, ["/marts/hourly_intensity", "/marts/fuel_mix"]):
         assert len(shuffles(plan)) == 1
         assert "co2_grams" not in plan.partition("Exchange")[2]
+
+
+def test_deliveries_are_compact_and_scanned_in_smaller_splits(spark, folder):
+    files, splits = [], []
+
+    def note(batch, _batch_id):
+        files.extend(row.file for row in batch.collect())
+        splits.append(int(batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")))
+
+    def writers(stream):
+        named = stream.select(F.input_file_name().alias("file"))
+        return [saving_progress(named, folder).foreachBatch(note)]
+
+    replay(SimpleNamespace(writers=writers), spark.range(0, 3, numPartitions=1))
+    assert codecs(spark.read.parquet(*files)) == {"ZSTD"}
+    assert splits == [tasks.SCAN_BYTES // 2] * 3
