@@ -74,6 +74,12 @@ def shuffles(plan):
     return [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)]
 
 
+def shuffled_columns(plan):
+    """The columns that go into each shuffle by key, in their order."""
+    listings = re.findall(r"Exchange hashpartitioning.*\n.*Project \[(.*)\]", plan)
+    return [re.findall(r"(\w+)#\d+L?(?=, \w+#|, \w*\(|, null|$)", one) for one in listings]
+
+
 def codecs(rows):
     """How the files behind some rows are compressed."""
     footers = [pq.read_metadata(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]
@@ -317,3 +323,11 @@ def test_deliveries_are_compact_and_scanned_in_smaller_splits(spark, folder):
     replay(SimpleNamespace(writers=writers), spark.range(0, 3, numPartitions=1))
     assert codecs(spark.read.parquet(*files)) == {"ZSTD"}
     assert splits == [tasks.SCAN_BYTES // 2] * 3
+
+
+def test_a_merge_shuffles_the_labels_of_a_series_in_one_stretch(spark, warehouse, writes):
+    warehouse.readings.import_rows(readings_frame(spark, [reading(0, 1), reading(1, 1)]))
+    changes = merge_records(warehouse, feed_frame(spark, [record(0, "1"), record(1, "5")]))
+    assert by_key(changes, "stored_id", "action") == {1: "same", 2: "update"}
+    labels = ["respondent", "respondent_name", "value_units", "fueltype", "type_name"]
+    assert [columns[-5:] for columns in shuffled_columns(writes())] == [labels] * 3
