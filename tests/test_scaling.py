@@ -1,5 +1,6 @@
 """Loads and reports shuffle rows as seldom as they can, in tasks that stay small at any size."""
 
+import gzip
 import re
 from functools import partial
 from types import SimpleNamespace
@@ -331,3 +332,12 @@ def test_a_merge_shuffles_the_labels_of_a_series_in_one_stretch(spark, warehouse
     assert by_key(changes, "stored_id", "action") == {1: "same", 2: "update"}
     labels = ["respondent", "respondent_name", "value_units", "fueltype", "type_name"]
     assert [columns[-5:] for columns in shuffled_columns(writes())] == [labels] * 3
+
+
+def test_archive_files_are_smaller_than_the_fastest_gzip_makes_them(spark, warehouse, tmp_path):
+    rows = [record(n // 9, str(n * n % 997), fueltype=f"F{n % 9}") for n in range(900)]
+    feed = feed_frame(spark, rows)
+    warehouse.pull_archive.add(feed)
+    assert rows_of(warehouse.pull_archive.records(), *feed.columns) == rows_of(feed)
+    (content,) = [file.read_bytes() for file in tmp_path.rglob("part-*.json.gz")]
+    assert len(content) < 0.9 * len(gzip.compress(gzip.decompress(content), compresslevel=1))
