@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridcarbon.llm import chaining, passages, queries
+from gridcarbon.llm import chaining, extension, passages, queries, seeding
 from gridcarbon.llm.chaining import Run
 from gridcarbon.llm.extension import Holders, Occurrence, Rule
 from gridcarbon.llm.passages import cut_passages, repeated_passages
@@ -171,6 +171,68 @@ def test_a_hot_passage_links_each_copy_to_the_first_only(spark, nothing_is_small
     assert rows_of(repeated_passages(docs.coalesce(1))) == found
 
 
+def test_holders_that_share_only_a_short_line_are_not_compared_word_by_word(monkeypatch):
+    monkeypatch.setattr(Holders, "_most_surplus", lambda *_: pytest.fail("compared word by word"))
+    texts = np.random.default_rng(0).integers(1, 1 << 32, (200, 130), np.uint32)
+    texts[:, 60:73] = texts[0, 60:73]
+    holders = Holders(Rule.of(50, 0.8))
+    for doc_id, words in enumerate(texts):
+        seed = Occurrence(doc_id, 60, words.tobytes())
+        assert not list(holders.passages(seed, follows=False))
+        holders.add(seed)
+
+
+def test_only_the_runs_that_can_start_a_passage_are_sent_to_their_holders(spark, monkeypatch):
+    sent, extended = set(), passages._extended
+
+    def noting_seeds(seeds, *others):
+        sent.update(rows_of(seeds, "doc_id", "x"))
+        return extended(seeds, *others)
+
+    monkeypatch.setattr(passages, "_extended", noting_seeds)
+    phrase, line = unique_words(9, "phrase"), unique_words(20, "line")
+    rows = [framed(*row) for row in enumerate([phrase, phrase, line, line])]
+    assert repeated_passages(documents(spark, rows)).count() == 0
+    assert sent == {(2, 30), (3, 30)}
+
+
+def test_a_search_in_several_passes_finds_every_passage(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_PASS_BYTES_PER_BLOCK", 2000)
+    rows, expected = [], Counter()
+    for first in range(0, 12, 2):
+        passage = unique_words(54, f"p{first}")
+        changed = [word if n % 5 else "other" for n, word in enumerate(passage, 1)]
+        rows += [framed(*row) for row in enumerate([passage, changed], first)]
+        expected[first + 1, first, 30, 84, 30, 84, 44 / 54] = 1
+    assert rows_of(repeated_passages(documents(spark, rows))) == expected
+
+
+@pytest.mark.parametrize("period", [1, 20, 30, 70, 400])
+def test_joining_neighbouring_seeds_changes_no_chain(period):
+    seeds = [[x, x % period, 50] for x in range(400)]
+    joined = seeding._joined(np.array(seeds)).tolist()
+    assert list(chaining.chains(joined, 50)) == list(chaining.chains(seeds, 50))
+
+
+def test_passages_with_the_fewest_shared_runs_are_found(spark):
+    source = unique_words(40, "p")
+    pieces = [source[start:end] for start, end in pairwise([0, 3, 6, *range(9, 38, 4), 40])]
+    longer = " added ".join(map(" ".join, pieces))
+    found = repeated_passages(documents(spark, [(-1, " ".join(source)), (0, longer)]))
+    assert rows_of(found) == {(0, -1, 0, 50, 0, 40, 0.8): 1}
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.integers(1, 3), max_size=125), st.integers(0, 1000))
+def test_the_words_in_order_never_promise_less_than_the_alignment_finds(words, seed):
+    rule, ours = Rule.of(50, 0.8), np.array(words, np.uint32)
+    theirs = np.random.default_rng(seed).integers(1, 4, (3, rule.reach), np.uint32)
+    scores = extension._extend(ours, theirs, rule).scores
+    (bound,) = extension._most_in_order(ours, theirs, rule)
+    is_aligned = scores > extension._NEVER // 2
+    assert (bound >= scores // extension._scale(rule))[is_aligned].all()
+
+
 def test_the_sample_against_all_runs_of_fifty_words(spark, medium_data, sample_sql):
     texts = sample_sql("SELECT doc_id, text FROM documents ORDER BY 1")
     words = {doc_id: text.encode().lower().split() for doc_id, text in texts}
